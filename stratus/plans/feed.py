@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import aggregates, hypothesis, timeseries
+from stratus.operators import aggregates, approx, hypothesis, models, timeseries
 from stratus.operators.dedup import latest_per_key
 from stratus.operators.gold import city_day_table, enrich
 from stratus.sources import tables
@@ -135,3 +135,18 @@ def ttest_weekend_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ttest_weekend_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hypothesis.welch_t_test_by(_dated(spark, tables_dir), "temp_min_celsius", "is_weekend", "city")
+
+
+def next_day_min_temp_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city, a linear forecast of tomorrow's minimum from today's measures."""
+    return models.next_day_min_temp_model(feed_gold(spark, tables_dir))
+
+
+def temperature_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
+    """Per city, daily maximum and minimum forecasts for the days after the history."""
+    return models.ar1_forecast(feed_gold(spark, tables_dir), horizon)
+
+
+def approx_min_temp_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of each city's daily minimum temperature."""
+    return approx.quartiles_by(feed_gold(spark, tables_dir), "temp_min_celsius", "city")

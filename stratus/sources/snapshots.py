@@ -59,7 +59,10 @@ def parse_payload(files: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Adds ``doc`` (the payload under the declared schema) and ``parsed`` (1 when
     the payload is one valid JSON object, else 0; then ``doc`` is NULL).
 
-    The payload is parsed once; later columns read fields of ``doc``.
+    The payload is parsed once; later columns read fields of ``doc``. Callers keep
+    conditions on ``doc`` inside expressions (``when``, generators over a NULL
+    array, aggregates that skip NULL) rather than in a ``where``: the optimizer
+    pushes a filter below this projection and would repeat the parse in it.
     """
     p = F.col(payload_col)
     doc = F.from_json(p, PAYLOAD, {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE"})
@@ -123,7 +126,9 @@ def flatten_days(parsed_files: DataFrame) -> DataFrame:
         fields += [F.get(arr, i).alias(f"{col}_text") for col, arr in measures.items()]
         return F.struct(*fields)
 
-    rows = parsed_files.where(F.col("parsed") == 1).select(
+    # No filter on ``parsed``: a filter would be pushed below the parse and repeat it
+    # per reference. An unparsed file has a NULL ``doc``, which generates no rows.
+    rows = parsed_files.select(
         "source_file",
         "city",
         F.col("doc")["latitude"].alias("latitude"),
