@@ -184,3 +184,167 @@ SELECT city, count(b)::BIGINT AS n_pairs,
        CASE WHEN count(b) >= 3 AND var_pop(a) FILTER (WHERE b IS NOT NULL) > 0 AND var_pop(b) > 0
             THEN corr(a, b) END AS autocorrelation
 FROM p GROUP BY city"""
+
+
+# ------------------------------------------------------------- snapshots ----
+
+_CITY = r"split_part(regexp_replace(source_file, '\.json$', ''), '_weather_', 1)"
+
+FILES_CTE = f"""
+files AS (
+  SELECT source_file, min(location_id) AS location_id, min(run_ts) AS run_ts,
+         any_value(payload) AS payload, min(landed_at) AS landed_at, {_CITY} AS city
+  FROM snapshots WHERE http_status = 200 AND payload IS NOT NULL GROUP BY source_file
+),
+parsed AS (
+  SELECT *, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN 1 ELSE 0 END AS ok FROM files
+)"""
+
+ATTEMPTS_CTE = f"""
+attempts AS (
+  SELECT source_file, min(location_id) AS location_id, min(run_ts) AS run_ts,
+         min(http_status) AS http_status, min(error) AS error, min(landed_at) AS landed_at, {_CITY} AS city
+  FROM snapshots GROUP BY source_file
+)"""
+
+
+def _elem(arr: str) -> str:
+    return f"json_extract_string(payload, '$.daily.{arr}[' || pos || ']')"
+
+
+SNAPSHOT_ROWS_CTE = f"""
+positions AS (
+  SELECT source_file, city, payload, unnest(range(json_array_length(payload, '$.daily.time')::BIGINT)) AS pos
+  FROM parsed WHERE ok = 1 AND json_type(payload, '$.daily.time') = 'ARRAY'
+),
+snap_rows AS (
+  SELECT {_elem('time')} AS date_text, city,
+         TRY_CAST(json_extract_string(payload, '$.latitude') AS DOUBLE) AS latitude,
+         TRY_CAST(json_extract_string(payload, '$.longitude') AS DOUBLE) AS longitude,
+         json_extract_string(payload, '$.timezone') AS timezone,
+         {_measure(_elem('temperature_2m_max'))} AS temp_max_celsius,
+         {_measure(_elem('temperature_2m_min'))} AS temp_min_celsius,
+         {_measure(_elem('precipitation_sum'))} AS precipitation_mm,
+         {_measure(_elem('wind_speed_10m_max'))} AS wind_speed_max_kmh,
+         source_file
+  FROM positions
+),
+snap_silver AS (
+  SELECT {_date('date_text')} AS date, city, latitude, longitude, timezone, temp_max_celsius, temp_min_celsius,
+         precipitation_mm, wind_speed_max_kmh, source_file,
+         temp_max_celsius - temp_min_celsius AS temp_range_celsius
+  FROM snap_rows
+  WHERE date_text IS NULL OR date_text = '' OR {_date('date_text')} IS NOT NULL
+)"""
+
+BRONZE_TO_SILVER_SQL = f"WITH {FILES_CTE}, {SNAPSHOT_ROWS_CTE} SELECT * FROM snap_silver"
+
+_SNAP_GOLD = (
+    f"WITH {FILES_CTE}, {SNAPSHOT_ROWS_CTE}, "
+    + LATEST_CTE.replace("FROM silver)", "FROM snap_silver)")
+    + ", "
+    + GOLD_CTE
+)
+
+FULL_REFRESH_SQL = f"{_SNAP_GOLD} SELECT * FROM gold"
+
+REFRESH_DATE_RANGE_SQL = (
+    f"{_SNAP_GOLD} SELECT * FROM gold WHERE date BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'"
+)
+
+STREAMING_DAILY_SUMMARY_SQL = f"""{_SNAP_GOLD}
+SELECT date, avg(temp_max_celsius) AS avg_temp_max_celsius, avg(temp_min_celsius) AS avg_temp_min_celsius,
+       coalesce(sum(precipitation_mm), 0.0) AS total_precipitation_mm,
+       max(wind_speed_max_kmh) AS max_wind_speed_kmh,
+       max(is_rainy_day)::INTEGER AS any_city_rainy, max(is_cold_day)::INTEGER AS any_city_cold
+FROM gold WHERE date IS NOT NULL GROUP BY date"""
+
+COMBINED_GOLD_SQL = (
+    f"WITH {FILES_CTE}, {SNAPSHOT_ROWS_CTE}, {FEED_TYPED_CTE}, {SILVER_CTE}, "
+    + LATEST_CTE.replace("FROM silver)", "FROM (SELECT * FROM snap_silver UNION ALL SELECT * FROM silver))")
+    + ", "
+    + GOLD_CTE
+    + " SELECT * FROM gold"
+)
+
+BRONZE_SCAN_SQL = f"""WITH {FILES_CTE}
+SELECT source_file, city, ok::INTEGER AS parsed,
+       CASE WHEN ok = 1 THEN TRY_CAST(json_extract_string(payload, '$.latitude') AS DOUBLE) END AS latitude,
+       CASE WHEN ok = 1 THEN TRY_CAST(json_extract_string(payload, '$.longitude') AS DOUBLE) END AS longitude,
+       CASE WHEN ok = 1 THEN TRY_CAST(json_extract_string(payload, '$.elevation') AS DOUBLE) END AS elevation,
+       CASE WHEN ok = 1 THEN TRY_CAST(json_extract_string(payload, '$.utc_offset_seconds') AS INTEGER) END AS utc_offset_seconds,
+       CASE WHEN ok = 1 THEN json_extract_string(payload, '$.timezone') END AS timezone,
+       CASE WHEN ok = 1 AND json_type(payload, '$.daily.time') = 'ARRAY'
+            THEN json_array_length(payload, '$.daily.time')::INTEGER END AS n_days,
+       CASE WHEN ok = 1 THEN (coalesce(json_extract_string(payload, '$.daily_units.temperature_2m_max') = '°C', false)
+                          AND coalesce(json_extract_string(payload, '$.daily_units.temperature_2m_min') = '°C', false)
+                          AND coalesce(json_extract_string(payload, '$.daily_units.precipitation_sum') = 'mm', false)
+                          AND coalesce(json_extract_string(payload, '$.daily_units.wind_speed_10m_max') = 'km/h', false))::INTEGER
+       END AS units_ok
+FROM parsed"""
+
+UNIT_CONSISTENCY_SQL = f"""WITH {FILES_CTE},
+u AS (SELECT payload FROM parsed WHERE ok = 1),
+names(measure) AS (VALUES ('time'), ('temperature_2m_max'), ('temperature_2m_min'), ('precipitation_sum'), ('wind_speed_10m_max'))
+SELECT measure, json_extract_string(payload, '$.daily_units.' || measure) AS unit, count(*)::BIGINT AS files
+FROM u, names GROUP BY 1, 2"""
+
+SNAPSHOT_REVISIONS_SQL = f"""WITH {FILES_CTE}, {SNAPSHOT_ROWS_CTE}
+SELECT date, city, count(DISTINCT source_file)::BIGINT AS n_files,
+       count(DISTINCT (temp_max_celsius, temp_min_celsius, precipitation_mm, wind_speed_max_kmh))::BIGINT AS n_versions,
+       min(source_file) AS first_file, max(source_file) AS last_file,
+       CASE WHEN count(DISTINCT (temp_max_celsius, temp_min_celsius, precipitation_mm, wind_speed_max_kmh)) > 1
+            THEN 1 ELSE 0 END::INTEGER AS revised
+FROM snap_silver WHERE date IS NOT NULL GROUP BY date, city"""
+
+INGEST_BRONZE_SQL = f"""WITH {FILES_CTE}
+SELECT source_file, location_id, city, run_ts, payload FROM files"""
+
+FETCH_ERRORS_SQL = f"""WITH {ATTEMPTS_CTE}
+SELECT source_file, location_id, city, run_ts, http_status, error FROM attempts
+WHERE http_status IS NULL OR http_status <> 200"""
+
+FETCH_OUTCOMES_BY_RUN_SQL = f"""WITH {ATTEMPTS_CTE}
+SELECT run_ts, count(*)::BIGINT AS attempts,
+       count(*) FILTER (WHERE http_status = 200)::BIGINT AS succeeded,
+       count(*) FILTER (WHERE http_status IS NULL OR http_status <> 200)::BIGINT AS failed,
+       count(DISTINCT location_id)::BIGINT AS locations
+FROM attempts GROUP BY run_ts"""
+
+LOCATION_FETCH_HEALTH_SQL = f"""WITH {ATTEMPTS_CTE},
+a AS (SELECT location_id, count(*)::BIGINT AS attempts,
+             count(*) FILTER (WHERE http_status IS NULL OR http_status <> 200)::BIGINT AS failures,
+             max(run_ts) FILTER (WHERE http_status = 200) AS last_success_run
+      FROM attempts GROUP BY location_id)
+SELECT a.location_id, l.city, a.attempts, a.failures, a.last_success_run,
+       (SELECT count(*) FROM attempts t WHERE t.location_id = a.location_id
+          AND (t.http_status IS NULL OR t.http_status <> 200)
+          AND (a.last_success_run IS NULL OR t.run_ts > a.last_success_run))::BIGINT AS failure_streak
+FROM a LEFT JOIN locations l ON l.location_id = a.location_id"""
+
+COORDINATE_DRIFT_SQL = f"""WITH {FILES_CTE},
+g AS (SELECT location_id, source_file,
+             TRY_CAST(json_extract_string(payload, '$.latitude') AS DOUBLE) AS rlat,
+             TRY_CAST(json_extract_string(payload, '$.longitude') AS DOUBLE) AS rlon
+      FROM parsed WHERE ok = 1),
+n AS (SELECT location_id, arg_max(rlat, source_file) AS rlat, arg_max(rlon, source_file) AS rlon
+      FROM g WHERE rlat IS NOT NULL AND rlon IS NOT NULL GROUP BY location_id)
+SELECT l.location_id, l.lat AS requested_lat, l.lon AS requested_lon, n.rlat AS returned_lat, n.rlon AS returned_lon,
+       2 * 6371.0 * asin(sqrt(pow(sin((radians(n.rlat) - radians(l.lat)) / 2), 2)
+         + cos(radians(l.lat)) * cos(radians(n.rlat)) * pow(sin((radians(n.rlon) - radians(l.lon)) / 2), 2))) AS distance_km
+FROM locations l JOIN n ON n.location_id = l.location_id
+WHERE l.lat IS NOT NULL AND l.lon IS NOT NULL"""
+
+REQUEST_PLAN_SQL = """
+SELECT location_id, city, lat AS latitude, lon AS longitude,
+       strftime(DATE '2025-07-01' - 7, '%Y-%m-%d') AS start_date, '2025-07-01' AS end_date,
+       'temperature_2m_max,temperature_2m_min,precipitation_sum,wind_speed_10m_max' AS daily,
+       'auto' AS timezone
+FROM locations"""
+
+OUT_OF_ORDER_LANDINGS_SQL = f"""WITH {ATTEMPTS_CTE},
+f AS (SELECT source_file, city, landed_at FROM attempts WHERE http_status = 200)
+SELECT a.source_file, a.city, a.landed_at, count(*)::BIGINT AS newer_landed_before,
+       floor(epoch_us(a.landed_at - min(b.landed_at)) / 1000000)::BIGINT AS lateness_seconds
+FROM f a JOIN f b ON a.city = b.city AND b.source_file > a.source_file AND b.landed_at < a.landed_at
+GROUP BY 1, 2, 3"""
