@@ -48,7 +48,8 @@ def write_csv(df: DataFrame, path: str, order_by: list) -> None:
     rows globally sorted by ``order_by`` (range partitions keep the order across parts).
 
     NULL is written as an empty field and an empty string as ``""``, so the two
-    stay apart on read; doubles are written in Java's shortest round-trip form.
+    stay apart on read; white space around text is kept; doubles are written in
+    Java's shortest round-trip form.
     """
     (
         df.orderBy(*order_by)
@@ -58,19 +59,29 @@ def write_csv(df: DataFrame, path: str, order_by: list) -> None:
         .option("emptyValue", '""')
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
+# An unquoted empty field is NULL and a quoted one ("") is empty text. The CSV
+# reader reports an unquoted empty field as its null marker, so the marker is a
+# control character that text fields never hold, and a quoted empty field stays "".
+_UNQUOTED_EMPTY = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
-        .option("nullValue", "")
+        .option("nullValue", _UNQUOTED_EMPTY)
         .option("emptyValue", "")
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
