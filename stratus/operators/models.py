@@ -74,7 +74,12 @@ def next_day_min_temp_model(gold: DataFrame) -> DataFrame:
     return stats.mapInPandas(_solve, _MODEL_SCHEMA)
 
 
-def ar1_forecast(gold: DataFrame, horizon: int = 7, measures=("temp_max_celsius", "temp_min_celsius")) -> DataFrame:
+def ar1_forecast(
+    gold: DataFrame,
+    horizon: int = 7,
+    measures=("temp_max_celsius", "temp_min_celsius"),
+    fit_days: int | None = 30,
+) -> DataFrame:
     """Forecasts each city's daily maximum and minimum ``horizon`` days past its
     last complete day with a first-order autoregression per measure.
 
@@ -82,8 +87,14 @@ def ar1_forecast(gold: DataFrame, horizon: int = 7, measures=("temp_max_celsius"
     consecutive-day pairs (closed form from per-city sums); the h-step forecast
     from the last value y_T is a * (1 + phi + ... + phi^(h-1)) + phi^h * y_T.
     With fewer than three pairs, or no variance in y[d], the forecast is NULL.
+
+    With ``fit_days`` only each city's last ``fit_days`` days are fitted, so the
+    level the forecast reverts to follows the season instead of the yearly mean.
     """
     dated = gold.where(F.col("date").isNotNull())
+    if fit_days is not None:
+        recent = dated.groupBy("city").agg(F.date_sub(F.max("date"), fit_days).alias("_from"))
+        dated = dated.join(recent, "city").where(F.col("date") > F.col("_from")).drop("_from")
     fits = None
     for m in measures:
         pairs = next_day_pairs(dated.where(F.col(m).isNotNull()), (m,), m)
@@ -123,3 +134,44 @@ def ar1_forecast(gold: DataFrame, horizon: int = 7, measures=("temp_max_celsius"
         out.append((a * geometric + phi_h * y_t).alias(f"{m.replace('_celsius', '')}_forecast"))
         out.append(F.coalesce(F.col(f"n_{m}"), F.lit(0)).cast("long").alias(f"n_pairs_{m.replace('_celsius', '')}"))
     return base.select(*out)
+
+
+def forecast_backtest(gold: DataFrame, horizon: int = 7, fit_days: int | None = 30) -> DataFrame:
+    """Held-out accuracy of :func:`ar1_forecast`, per city.
+
+    Each city's last ``horizon`` calendar days are held out: the model is fitted
+    on the days up to the cut-off, forecasts the held-out days, and is scored
+    against the observed values beside a persistence forecast (the last observed
+    value carried forward). Errors are mean absolute errors over the held-out
+    days that have an observation; NULL when none can be scored.
+    """
+    dated = gold.where(F.col("date").isNotNull())
+    cutoff = dated.groupBy("city").agg(F.date_sub(F.max("date"), horizon).alias("_cutoff"))
+    train = dated.join(cutoff, "city").where(F.col("date") <= F.col("_cutoff")).drop("_cutoff")
+    fc = ar1_forecast(train, horizon, fit_days=fit_days)
+    actual = dated.select(
+        "city",
+        F.col("date").alias("forecast_date"),
+        F.col("temp_max_celsius").alias("_obs_max"),
+        F.col("temp_min_celsius").alias("_obs_min"),
+    )
+    scored = fc.join(actual, ["city", "forecast_date"])
+    # The base day's values are the persistence forecast.
+    base = dated.select(
+        "city",
+        F.col("date").alias("base_date"),
+        F.col("temp_max_celsius").alias("_base_max"),
+        F.col("temp_min_celsius").alias("_base_min"),
+    )
+    scored = scored.join(base, ["city", "base_date"])
+
+    def mae(pred: str, obs: str) -> F.Column:
+        return F.avg(F.abs(F.col(pred) - F.col(obs)))
+
+    return scored.groupBy("city").agg(
+        F.count(F.lit(1)).cast("long").alias("n_scored"),
+        mae("temp_min_forecast", "_obs_min").alias("mae_min_model"),
+        mae("_base_min", "_obs_min").alias("mae_min_persistence"),
+        mae("temp_max_forecast", "_obs_max").alias("mae_max_model"),
+        mae("_base_max", "_obs_max").alias("mae_max_persistence"),
+    )

@@ -150,3 +150,8 @@ def temperature_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7)
 def approx_min_temp_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles of each city's daily minimum temperature."""
     return approx.quartiles_by(feed_gold(spark, tables_dir), "temp_min_celsius", "city")
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
+    """Held-out accuracy of the forecast per city, beside a persistence baseline."""
+    return models.forecast_backtest(feed_gold(spark, tables_dir), horizon)

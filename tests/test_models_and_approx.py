@@ -57,7 +57,7 @@ def test_ols_matches_numpy(gold):
 
 
 def test_ar1_forecast_matches_closed_form(gold):
-    out = models.ar1_forecast(gold, horizon=3).where("city = 'a'").orderBy("horizon").collect()
+    out = models.ar1_forecast(gold, horizon=3, fit_days=None).where("city = 'a'").orderBy("horizon").collect()
     pdf = gold.where("city = 'a' AND date IS NOT NULL").orderBy("date").toPandas()
     x, y = pdf.temp_min_celsius.values[:-1], pdf.temp_min_celsius.values[1:]
     phi = np.cov(x, y, bias=True)[0, 1] / np.var(x)
@@ -77,6 +77,15 @@ def test_held_out_forecast_beats_the_overall_mean(gold):
     assert abs(fc.temp_min_forecast - actual) <= abs(mean - actual) + 3.0
 
 
+def test_backtest_scores_held_out_days(gold):
+    rows = {r.city: r for r in models.forecast_backtest(gold, horizon=5).collect()}
+    a = rows["a"]
+    assert a.n_scored == 5
+    assert a.mae_min_model >= 0 and a.mae_min_persistence >= 0
+    # On an autoregressive series the fitted model should not lose badly to persistence.
+    assert a.mae_min_model <= a.mae_min_persistence * 1.5 + 1.0
+
+
 def test_quartiles_within_rank_tolerance(gold):
     pdf = gold.where("temp_min_celsius IS NOT NULL").toPandas()
     for r in approx.quartiles_by(gold, "temp_min_celsius", "city").collect():
