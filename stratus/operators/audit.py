@@ -49,7 +49,9 @@ def validation_problems(parsed_files: DataFrame) -> DataFrame:
         "nonstandard_unit": (F.col("parsed") == 1) & (units_ok(doc) == 0),
     }
     found = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(name)) for name, c in checks.items()]))
-    return parsed_files.select("source_file", "city", F.explode(found).alias("problem"))
+    # Copies of a file report the same problems; only the small problem rows are
+    # de-duplicated.
+    return parsed_files.select("source_file", "city", F.explode(found).alias("problem")).distinct()
 
 
 def assert_valid(problems: DataFrame) -> None:
@@ -60,12 +62,18 @@ def assert_valid(problems: DataFrame) -> None:
 
 
 def unit_counts(parsed_files: DataFrame) -> DataFrame:
-    """Files per (measure, unit) over parsed files; the unit is NULL when absent."""
+    """Files per (measure, unit) over parsed files; the unit is NULL when absent.
+    Each copy is reduced to its units first, and those small rows are made unique
+    per file."""
     names = ("time", *DAILY_VARIABLES)
     units = F.col("doc")["daily_units"]
-    pairs = F.array(*[F.struct(F.lit(n).alias("measure"), units[n].alias("unit")) for n in names])
+    per_file = parsed_files.select(
+        "source_file", *[F.when(F.col("parsed") == 1, units[n]).alias(n) for n in names],
+        F.col("parsed"),
+    ).dropDuplicates(["source_file"])
+    pairs = F.array(*[F.struct(F.lit(n).alias("measure"), F.col(n).alias("unit")) for n in names])
     return (
-        parsed_files.select(F.inline(F.when(F.col("parsed") == 1, pairs)))
+        per_file.select(F.inline(F.when(F.col("parsed") == 1, pairs)))
         .groupBy("measure", "unit")
         .agg(F.count(F.lit(1)).cast("long").alias("files"))
     )
@@ -96,7 +104,8 @@ def coercion_audit(parsed_files: DataFrame, payload_col: str = "payload") -> Dat
 
     Telling a JSON number from a quoted numeral needs the JSON types, so these
     files are read a second time as variants. Each file is reduced to per-measure
-    counts with array functions, then one partial aggregation sums the files.
+    counts with array functions; those count rows are made unique per file (so a
+    re-delivered copy counts once) and summed.
     """
     v = F.try_parse_json(F.col(payload_col))
     time = F.col("doc")["daily"]["time"]
@@ -109,7 +118,7 @@ def coercion_audit(parsed_files: DataFrame, payload_col: str = "payload") -> Dat
         for k in ("number", "numeric_text", "junk_text", "null"):
             per_file.append(F.size(F.filter(kinds, _is_kind(k))).alias(f"{m}__{k}"))
         per_file.append((n - F.size(kinds)).alias(f"{m}__missing"))
-    counts = parsed_files.select(*per_file).agg(*[F.sum(c).cast("long").alias(c) for c in
+    counts = parsed_files.select("source_file", *per_file).dropDuplicates(["source_file"]).agg(*[F.sum(c).cast("long").alias(c) for c in
                                             [f"{m}__{k}" for m in DAILY_VARIABLES
                                              for k in ("number", "numeric_text", "junk_text", "null", "missing")]])
     rows = ", ".join(
@@ -143,7 +152,11 @@ def revisions(silver: DataFrame) -> DataFrame:
 def approx_monthly_counts(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per month, exact silver rows and HyperLogLog++ estimates of distinct
     place-days and files. Sketches merge map-side, so cost does not grow with the
-    number of distinct values."""
+    number of distinct values. When ``silver`` carries ``pos`` (flattened copies of
+    re-delivered files), rows are first made unique by (file, position) on the
+    four narrow columns the counts need."""
+    if "pos" in silver.columns:
+        silver = silver.select("source_file", "pos", "date", "city").dropDuplicates(["source_file", "pos"])
     return (
         silver.where(F.col("date").isNotNull())
         .groupBy(F.trunc("date", "month").alias("month"))
@@ -163,10 +176,16 @@ def quality_metrics(
 ) -> DataFrame:
     """Completeness, unit consistency, rejects and timeliness as (metric, subject, value).
 
-    ``silver_rows`` are the flattened rows with their ``date_status``; rejected rows
-    count toward ``rejected_rows`` only.
+    ``silver_rows`` are the flattened rows with their ``date_status`` and ``pos``;
+    rejected rows count toward ``rejected_rows`` only. Inputs may hold copies of a
+    file: rows are made unique by (file, position) and files by name after being
+    narrowed to the few columns the metrics need, so no body is shuffled.
     """
     accepted = F.col("date_status") != "malformed"
+    measures = ("temp_max_celsius", "temp_min_celsius", "precipitation_mm", "wind_speed_max_kmh")
+    silver_rows = silver_rows.select("source_file", "pos", "date_status", "date", *measures).dropDuplicates(
+        ["source_file", "pos"]
+    )
     row_metrics = silver_rows.agg(
         F.count_if(accepted).alias("_rows"),
         *[F.count_if(accepted & F.col(c).isNull()).alias(f"_null_{c}") for c in
@@ -175,10 +194,15 @@ def quality_metrics(
         F.max(F.when(accepted, F.col("date"))).alias("_max_date"),
     )
     units = F.col("doc")["daily_units"]
-    file_metrics = parsed_files.agg(
-        F.count_if(F.col("parsed") == 0).alias("_unparsable"),
-        *[F.count_if((F.col("parsed") == 1) & ~F.coalesce(units[m] == F.lit(u), F.lit(False))).alias(f"_units_{m}")
+    per_file = parsed_files.select(
+        "source_file",
+        F.col("parsed"),
+        *[((F.col("parsed") == 1) & ~F.coalesce(units[m] == F.lit(u), F.lit(False))).alias(f"_odd_{m}")
           for m, u in EXPECTED_UNITS.items()],
+    ).dropDuplicates(["source_file"])
+    file_metrics = per_file.agg(
+        F.count_if(F.col("parsed") == 0).alias("_unparsable"),
+        *[F.count_if(F.col(f"_odd_{m}")).alias(f"_units_{m}") for m in EXPECTED_UNITS],
     )
     failed = failed_attempts.select(F.count(F.lit(1)).alias("_failed"))
     as_of_day = F.lit(str(as_of)).cast("date")

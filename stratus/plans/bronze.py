@@ -14,27 +14,40 @@ from stratus.operators import audit, fetch, landings
 from stratus.operators.gold import city_day_table
 from stratus.sources import tables
 from stratus.sources.reports import silver_from_reports
-from stratus.sources.snapshots import envelope, fetch_attempts, flatten_days, parse_payload, stored_files
+from stratus.sources.snapshots import (
+    envelope, fetch_attempts, flatten_days, parse_payload, stored_copies, stored_files,
+)
 
 
 def parsed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored reply once (bodies de-duplicated by file name), parsed."""
     return parse_payload(stored_files(tables.snapshots(spark, tables_dir)))
 
 
-def flattened(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All flattened rows of the parsed files, with ``date_status``."""
-    return flatten_days(parsed_files(spark, tables_dir))
+def parsed_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored reply, re-delivered copies included, parsed where it was read;
+    no body crosses the network."""
+    return parse_payload(stored_copies(tables.snapshots(spark, tables_dir)))
 
 
 def snapshot_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver rows of every stored snapshot; malformed dates are left out."""
-    rows = flattened(spark, tables_dir)
+    """Silver rows of every stored snapshot, each file once; malformed dates are
+    left out."""
+    rows = flatten_days(parsed_files(spark, tables_dir))
     return rows.where(F.col("date_status") != "malformed").select(*SILVER_COLUMNS)
 
 
+def _copies_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows of every copy with their position: for consumers that copies
+    cannot change or that de-duplicate narrow rows themselves."""
+    rows = flatten_days(parsed_copies(spark, tables_dir))
+    return rows.where(F.col("date_status") != "malformed").select(*SILVER_COLUMNS, "pos")
+
+
 def bronze_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each stored snapshot once: whether it parses, and its envelope."""
-    return envelope(parsed_files(spark, tables_dir))
+    """Each stored snapshot once: whether it parses, and its envelope. Copies are
+    parsed where they are read and only the envelope rows are de-duplicated."""
+    return envelope(parsed_copies(spark, tables_dir)).dropDuplicates(["source_file"])
 
 
 def request_plan(spark: SparkSession, tables_dir: str, as_of: str = "2025-07-01") -> DataFrame:
@@ -59,43 +72,47 @@ def location_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coordinate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fetch.coordinate_drift(tables.locations(spark, tables_dir), parsed_files(spark, tables_dir))
+    return fetch.coordinate_drift(tables.locations(spark, tables_dir), parsed_copies(spark, tables_dir))
 
 
 def unit_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.unit_counts(parsed_files(spark, tables_dir))
+    return audit.unit_counts(parsed_copies(spark, tables_dir))
 
 
 def measure_coercion_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.coercion_audit(parsed_files(spark, tables_dir))
+    return audit.coercion_audit(parsed_copies(spark, tables_dir))
 
 
 def validate_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every problem of every stored snapshot, the checks a strict run aborts on."""
-    return audit.validation_problems(parsed_files(spark, tables_dir))
+    return audit.validation_problems(parsed_copies(spark, tables_dir))
 
 
 def quality_report(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-01") -> DataFrame:
     snaps = tables.snapshots(spark, tables_dir)
-    files = parse_payload(stored_files(snaps))
+    files = parse_payload(stored_copies(snaps))
     return audit.quality_metrics(
         flatten_days(files), files, audit.failed(fetch_attempts(snaps)), as_of
     )
 
 
 def snapshot_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.revisions(snapshot_silver(spark, tables_dir))
+    """Copies cannot change distinct counts, minima or maxima, so they are kept."""
+    return audit.revisions(_copies_silver(spark, tables_dir))
 
 
 def approx_dedup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.approx_monthly_counts(snapshot_silver(spark, tables_dir))
+    return audit.approx_monthly_counts(_copies_silver(spark, tables_dir))
 
 
 def combined_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One city-day table from both channels: every silver row of the snapshots and
-    of the flat feed, newest file winning across them."""
+    of the flat feed, newest file winning across them. Copies of a reply tie
+    completely under the newest-version rule, so they need no shuffle of their
+    own."""
     feed = silver_from_reports(tables.daily_reports(spark, tables_dir))
-    return city_day_table(snapshot_silver(spark, tables_dir).unionByName(feed))
+    snap = _copies_silver(spark, tables_dir).drop("pos")
+    return city_day_table(snap.unionByName(feed))
 
 
 def out_of_order_landings(spark: SparkSession, tables_dir: str) -> DataFrame:

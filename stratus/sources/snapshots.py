@@ -40,8 +40,21 @@ def fetch_attempts(snapshots: DataFrame) -> DataFrame:
     ).withColumn("city", city_from_file("source_file"))
 
 
+def stored_copies(snapshots: DataFrame) -> DataFrame:
+    """Successful replies with a body, re-delivered copies included, without a
+    shuffle. For consumers that copies cannot change (newest version, distinct
+    counts, minima and maxima) or that de-duplicate a small per-file summary
+    instead of the body."""
+    return snapshots.where(succeeded() & F.col("payload").isNotNull()).select(
+        "source_file", "location_id", "run_ts", "payload", "landed_at", city_from_file("source_file").alias("city")
+    )
+
+
 def stored_files(snapshots: DataFrame) -> DataFrame:
-    """Successful replies with a body, one row per file: the bronze layer's rows."""
+    """Successful replies with a body, one row per file: the bronze layer's rows.
+
+    This shuffles the bodies once; the ingest job does it when it stores bronze,
+    so jobs reading stored bronze start from unique files."""
     return (
         snapshots.where(succeeded() & F.col("payload").isNotNull())
         .groupBy("source_file")
