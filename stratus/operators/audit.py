@@ -204,17 +204,17 @@ def quality_metrics(
         F.count_if(F.col("parsed") == 0).alias("_unparsable"),
         *[F.count_if(F.col(f"_odd_{m}")).alias(f"_units_{m}") for m in EXPECTED_UNITS],
     )
-    failed = failed_attempts.select(F.count(F.lit(1)).alias("_failed"))
+    # One scalar subquery carries every file-level figure, so the files are read once.
+    files = file_metrics.select(F.struct(*file_metrics.columns)).scalar()
+    failed = failed_attempts.select(F.count(F.lit(1))).scalar()
     as_of_day = F.lit(str(as_of)).cast("date")
     one = row_metrics.select(
-        *[(F.col(f"_null_{c}") / F.col("_rows")).alias(f"null_fraction|{c}") for c in
-          ("temp_max_celsius", "temp_min_celsius", "precipitation_mm", "wind_speed_max_kmh")],
+        *[(F.col(f"_null_{c}") / F.col("_rows")).alias(f"null_fraction|{c}") for c in measures],
         F.col("_rejected").cast("double").alias("rejected_rows|all"),
         F.datediff(as_of_day, F.col("_max_date")).cast("double").alias("days_behind|all"),
-        *[file_metrics.select(F.col(f"_units_{m}").cast("double")).scalar().alias(f"nonstandard_units|{m}")
-          for m in EXPECTED_UNITS],
-        file_metrics.select(F.col("_unparsable").cast("double")).scalar().alias("unparsable_files|all"),
-        failed.select(F.col("_failed").cast("double")).scalar().alias("failed_fetches|all"),
+        *[files[f"_units_{m}"].cast("double").alias(f"nonstandard_units|{m}") for m in EXPECTED_UNITS],
+        files["_unparsable"].cast("double").alias("unparsable_files|all"),
+        failed.cast("double").alias("failed_fetches|all"),
     )
     pairs = ", ".join(f"'{c}', `{c}`" for c in one.columns)
     return one.select(F.expr(f"stack({len(one.columns)}, {pairs}) as (_name, value)")).select(

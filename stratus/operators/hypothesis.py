@@ -92,27 +92,33 @@ def rate_by_group_test(df: DataFrame, flag: str, group: str) -> DataFrame:
     """Share of rows flagged per group, with the chi-square test of independence
     between group and flag over the (group, flag) table.
 
-    Column totals and the statistic are scalar subqueries over the per-group
-    counts, so the same statistic lands on every row without a cross join.
+    Column totals and the statistic come from one scalar subquery over the
+    per-group counts, so the same statistic lands on every row without a cross
+    join or a single-partition window.
     """
     per_group = df.groupBy(group).agg(
         F.count(F.lit(1)).cast("long").alias("n_days"),
         F.count_if(F.col(flag) == 1).cast("long").alias("cold_days"),
     )
-    totals = per_group.agg(
-        F.sum("n_days").alias("N"), F.sum("cold_days").alias("C"), F.count(F.lit(1)).alias("K")
-    )
-    n_all = totals.select("N").scalar()
-    c_all = totals.select("C").scalar()
-    k = totals.select("K").scalar()
+    # The chi-square statistic of the (group x flag) table from one pass over the
+    # per-group counts: sum of O^2 / E over both flag levels, minus N. Column totals
+    # and the sums arrive together in one scalar subquery.
+    inv = 1.0 / F.col("n_days").cast("double")
+    totals = per_group.select(
+        F.struct(
+            F.sum("n_days").cast("double").alias("n"),
+            F.sum("cold_days").cast("double").alias("c"),
+            F.count(F.lit(1)).alias("k"),
+            F.sum(F.pow(F.col("cold_days").cast("double"), 2) * inv).alias("s1"),
+            F.sum(F.pow((F.col("n_days") - F.col("cold_days")).cast("double"), 2) * inv).alias("s0"),
+        )
+    ).scalar()
+    n_all, c_all, k = totals["n"], totals["c"], totals["k"]
     levels = F.when(c_all > 0, 1).otherwise(0) + F.when(n_all - c_all > 0, 1).otherwise(0)
-
-    def term(o: Column, col_total: Column) -> Column:
-        e = F.col("n_days").cast("double") * col_total.cast("double") / n_all.cast("double")
-        return F.when(e > 0, F.pow(o.cast("double") - e, 2) / e).otherwise(F.lit(0.0))
-
-    contrib = term(F.col("cold_days"), c_all) + term(F.col("n_days") - F.col("cold_days"), n_all - c_all)
-    chi_all = per_group.select(F.sum(contrib)).scalar()
+    chi_all = n_all * (
+        F.when(c_all > 0, totals["s1"] / c_all).otherwise(F.lit(0.0))
+        + F.when(n_all - c_all > 0, totals["s0"] / (n_all - c_all)).otherwise(F.lit(0.0))
+    ) - n_all
     df_all = ((k - 1) * (levels - 1)).cast("long")
     return per_group.select(
         group,
