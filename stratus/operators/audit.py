@@ -107,20 +107,35 @@ def coercion_audit(parsed_files: DataFrame, payload_col: str = "payload") -> Dat
     counts with array functions; those count rows are made unique per file (so a
     re-delivered copy counts once) and summed.
     """
-    v = F.try_parse_json(F.col(payload_col))
     time = F.col("doc")["daily"]["time"]
     # Files without a parsed time array count zero positions.
     n = F.coalesce(F.when(time.isNotNull(), F.size(time)), F.lit(0))
+    # Staged projections: the body is parsed into a variant once, each measure's
+    # elements are classified once, and only then counted. Referencing the parse
+    # from every count would repeat it where the plan is not code-generated.
+    staged = parsed_files.select("source_file", n.alias("_n"), F.try_parse_json(F.col(payload_col)).alias("_v"))
+    empty = F.array().cast("array<variant>")
+    staged = staged.select(
+        "source_file",
+        "_n",
+        *[
+            F.transform(
+                F.slice(F.coalesce(F.try_variant_get("_v", f"$.daily.{m}", "array<variant>"), empty), 1, F.col("_n")),
+                _element_kind,
+            ).alias(f"_k_{m}")
+            for m in DAILY_VARIABLES
+        ],
+    )
     per_file = []
     for m in DAILY_VARIABLES:
-        arr = F.try_variant_get(v, f"$.daily.{m}", "array<variant>")
-        kinds = F.transform(F.slice(F.coalesce(arr, F.array().cast("array<variant>")), 1, n), _element_kind)
+        kinds = F.col(f"_k_{m}")
         for k in ("number", "numeric_text", "junk_text", "null"):
             per_file.append(F.size(F.filter(kinds, _is_kind(k))).alias(f"{m}__{k}"))
-        per_file.append((n - F.size(kinds)).alias(f"{m}__missing"))
-    counts = parsed_files.select("source_file", *per_file).dropDuplicates(["source_file"]).agg(*[F.sum(c).cast("long").alias(c) for c in
-                                            [f"{m}__{k}" for m in DAILY_VARIABLES
-                                             for k in ("number", "numeric_text", "junk_text", "null", "missing")]])
+        per_file.append((F.col("_n") - F.size(kinds)).alias(f"{m}__missing"))
+    counts = staged.select("source_file", *per_file).dropDuplicates(["source_file"]).agg(
+        *[F.sum(c).cast("long").alias(c) for c in
+          [f"{m}__{k}" for m in DAILY_VARIABLES for k in ("number", "numeric_text", "junk_text", "null", "missing")]]
+    )
     rows = ", ".join(
         f"'{m}', `{m}__number`, `{m}__numeric_text`, `{m}__junk_text`, `{m}__null`, `{m}__missing`"
         for m in DAILY_VARIABLES

@@ -19,6 +19,7 @@ recomputes from the stored table, not from the raw replies.
 from __future__ import annotations
 
 import datetime as dt
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,9 +76,11 @@ def ingest_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- silver ----
 
 def build_silver(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(silver rows, quarantine rows) of stored replies, lazily; parse happens once
-    per payload when the pair is written by :func:`write_silver`."""
-    parsed = parse_payload(files)
+    """(silver rows, quarantine rows) of stored replies, lazily."""
+    return _split_parsed(parse_payload(files))
+
+
+def _split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = flatten_days(parsed)
     silver = rows.where(F.col("date_status") != "malformed").select(*SILVER_COLUMNS)
     bad_dates = rows.where(F.col("date_status") == "malformed").select(
@@ -97,6 +100,21 @@ def write_silver(silver: DataFrame, quarantine: DataFrame, out_root: str, mode:
     quarantine.write.mode(mode).parquet(_p(out_root, "quarantine"))
 
 
+def store_silver(files: DataFrame, silver_path: str, quarantine_path: str) -> None:
+    """Parses stored replies once and writes their silver rows and quarantine.
+
+    The parsed files are persisted (memory, spilling to disk) for the two writes;
+    a lost block is recomputed from its lineage.
+    """
+    parsed = parse_payload(files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        silver, quarantine = _split_parsed(parsed)
+        silver.write.mode("overwrite").parquet(silver_path)
+        quarantine.write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        parsed.unpersist()
+
+
 def read_silver(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.schema(schemas.SILVER).parquet(_p(out_root, "silver"))
 
@@ -109,8 +127,7 @@ def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flattens every stored snapshot into typed silver rows (all versions kept),
     quarantining unparsable payloads and malformed dates; returns stored silver."""
     out = storage.new_run_dir(spark, "silver")
-    silver, quarantine = build_silver(stored_files(tables.snapshots(spark, tables_dir)))
-    write_silver(silver, quarantine, out)
+    store_silver(stored_files(tables.snapshots(spark, tables_dir)), _p(out, "silver"), _p(out, "quarantine"))
     return read_silver(spark, out)
 
 
@@ -143,8 +160,7 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     and quarantine, then gold and the daily summary. Re-running gives the same
     tables. Returns the stored city-day table."""
     out = storage.new_run_dir(spark, "full-refresh")
-    silver, quarantine = build_silver(stored_files(tables.snapshots(spark, tables_dir)))
-    write_silver(silver, quarantine, out)
+    store_silver(stored_files(tables.snapshots(spark, tables_dir)), _p(out, "silver"), _p(out, "quarantine"))
     refresh_gold(spark, out)
     return read_gold(spark, out)
 
@@ -168,8 +184,7 @@ def refresh_date_range(spark: SparkSession, tables_dir: str,
     """As after a backfill: with stored layers in place, rebuild the city-day table
     for one window of days, leaving every other day's files untouched."""
     out = storage.new_run_dir(spark, "date-range")
-    silver, quarantine = build_silver(stored_files(tables.snapshots(spark, tables_dir)))
-    write_silver(silver, quarantine, out)
+    store_silver(stored_files(tables.snapshots(spark, tables_dir)), _p(out, "silver"), _p(out, "quarantine"))
     refresh_gold(spark, out)
     return refresh_window(spark, out, first, last)
 

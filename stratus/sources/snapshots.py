@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stratus.config import DAILY_VARIABLES, EXPECTED_UNITS, MEASURE_COLUMNS
 from stratus.functions.parsing import city_from_file, coerce_measure, date_status, parse_iso_date
 from stratus.sources.schemas import CORRUPT_COLUMN, PAYLOAD
+from stratus.sources.tables import spread
 
 # A payload is one JSON object: it opens with '{' and closes with '}' around
 # optional JSON white space. The parser itself would stop after a complete
@@ -44,8 +45,9 @@ def stored_copies(snapshots: DataFrame) -> DataFrame:
     """Successful replies with a body, re-delivered copies included, without a
     shuffle. For consumers that copies cannot change (newest version, distinct
     counts, minima and maxima) or that de-duplicate a small per-file summary
-    instead of the body."""
-    return snapshots.where(succeeded() & F.col("payload").isNotNull()).select(
+    instead of the body. Parsing follows directly, so a table read in fewer
+    splits than the cluster has cores is spread first."""
+    return spread(snapshots.where(succeeded() & F.col("payload").isNotNull())).select(
         "source_file", "location_id", "run_ts", "payload", "landed_at", city_from_file("source_file").alias("city")
     )
 

@@ -29,7 +29,7 @@ from stratus.operators import aggregates
 from stratus.operators.dedup import latest_per_key
 from stratus.operators.fetch import outcomes_by_run
 from stratus.operators.gold import enrich
-from stratus.plans.layers import build_silver
+from stratus.plans.layers import store_silver
 from stratus.sources import schemas, storage
 from stratus.sources.snapshots import fetch_attempts, stored_files
 
@@ -102,9 +102,7 @@ def apply_snapshot_batch(batch: DataFrame, batch_id: int, store: LayerStore, upd
     files.persist()
     try:
         _record(files.select("source_file", "run_day", "batch_id"), store.path("files"), ["run_day", "batch_id"])
-        silver, quarantine = build_silver(files)
-        silver.write.mode("overwrite").parquet(store.path(f"silver/batch_id={batch_id}"))
-        quarantine.write.mode("overwrite").parquet(store.path(f"quarantine/batch_id={batch_id}"))
+        store_silver(files, store.path(f"silver/batch_id={batch_id}"), store.path(f"quarantine/batch_id={batch_id}"))
     finally:
         files.unpersist()
     if update_gold:
