@@ -126,6 +126,14 @@ def flag_prevalence(gold: DataFrame, indicators=PREVALENCE_INDICATORS) -> DataFr
     )
 
 
+def distinct_cities(gold: DataFrame) -> DataFrame:
+    """Cities of the city-day table with their first day, in order of first
+    appearance in the table sorted by (date, city)."""
+    return gold.groupBy("city").agg(F.min("date").alias("first_date")).orderBy(
+        F.asc_nulls_last("first_date"), F.asc("city")
+    )
+
+
 def run_report(silver: DataFrame, gold: DataFrame) -> DataFrame:
     """The run's figures in one row: rows before and after deduplication, date range,
     city count, and counts and rates of cold, rainy, weekend and extreme-range days."""

@@ -22,6 +22,7 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratus.config import FILE_STAMP_FORMAT, GOLD_COLUMNS, SILVER_COLUMNS, SUMMARY_COLUMNS
 from stratus.operators import aggregates
@@ -100,23 +101,42 @@ def write_silver(silver: DataFrame, quarantine: DataFrame, out_root: str, mode:
     quarantine.write.mode(mode).parquet(_p(out_root, "quarantine"))
 
 
-def store_silver(files: DataFrame, silver_path: str, quarantine_path: str) -> None:
+def store_silver(files: DataFrame, silver_path: str, quarantine_path: str,
+                 by_month: bool = False, strict: bool = False) -> None:
     """Parses stored replies once and writes their silver rows and quarantine.
 
     The parsed files are persisted (memory, spilling to disk) for the two writes;
-    a lost block is recomputed from its lineage.
+    a lost block is recomputed from its lineage. With ``by_month`` silver is
+    partitioned by the month of its date, so a refresh of a date window reads
+    only the months it covers. With ``strict`` the job fails, naming a file,
+    when anything was quarantined (the quarantine is written first, for
+    inspection).
     """
     parsed = parse_payload(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         silver, quarantine = _split_parsed(parsed)
-        silver.write.mode("overwrite").parquet(silver_path)
         quarantine.write.mode("overwrite").parquet(quarantine_path)
+        if strict:
+            first = quarantine.limit(1).collect()
+            if first:
+                raise ValueError(f"snapshot {first[0]['source_file']!r} rejected: {first[0]['reason']}")
+        if by_month:
+            silver = silver.withColumn("month", F.trunc("date", "month")).repartition("month")
+            silver.write.mode("overwrite").partitionBy("month").parquet(silver_path)
+        else:
+            silver.write.mode("overwrite").parquet(silver_path)
     finally:
         parsed.unpersist()
 
 
 def read_silver(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.schema(schemas.SILVER).parquet(_p(out_root, "silver"))
+    return spark.read.schema(schemas.SILVER).parquet(_p(out_root, "silver")).select(*SILVER_COLUMNS)
+
+
+def read_silver_months(spark: SparkSession, out_root: str) -> DataFrame:
+    """Month-partitioned silver with its ``month`` partition column."""
+    schema = T.StructType([*schemas.SILVER.fields, T.StructField("month", T.DateType())])
+    return spark.read.schema(schema).parquet(_p(out_root, "silver"))
 
 
 def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
@@ -160,7 +180,8 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     and quarantine, then gold and the daily summary. Re-running gives the same
     tables. Returns the stored city-day table."""
     out = storage.new_run_dir(spark, "full-refresh")
-    store_silver(stored_files(tables.snapshots(spark, tables_dir)), _p(out, "silver"), _p(out, "quarantine"))
+    store_silver(stored_files(tables.snapshots(spark, tables_dir)), _p(out, "silver"), _p(out, "quarantine"),
+                 by_month=True)
     refresh_gold(spark, out)
     return read_gold(spark, out)
 
@@ -173,7 +194,9 @@ def refresh_window(spark: SparkSession, out_root: str, first: str | dt.date, las
     stored tables. Returns the recomputed rows.
     """
     lo, hi = F.lit(str(first)).cast("date"), F.lit(str(last)).cast("date")
-    silver = read_silver(spark, out_root).where(F.col("date").between(lo, hi))
+    silver = read_silver_months(spark, out_root).where(
+        F.col("month").between(F.trunc(lo, "month"), F.trunc(hi, "month")) & F.col("date").between(lo, hi)
+    ).select(*SILVER_COLUMNS)
     gold = enrich(latest_per_key(silver))
     write_gold(gold, out_root)
     return read_gold(spark, out_root).where(F.col("date").between(lo, hi))
@@ -184,7 +207,8 @@ def refresh_date_range(spark: SparkSession, tables_dir: str,
     """As after a backfill: with stored layers in place, rebuild the city-day table
     for one window of days, leaving every other day's files untouched."""
     out = storage.new_run_dir(spark, "date-range")
-    store_silver(stored_files(tables.snapshots(spark, tables_dir)), _p(out, "silver"), _p(out, "quarantine"))
+    store_silver(stored_files(tables.snapshots(spark, tables_dir)), _p(out, "silver"), _p(out, "quarantine"),
+                 by_month=True)
     refresh_gold(spark, out)
     return refresh_window(spark, out, first, last)
 

@@ -41,6 +41,26 @@ def fetch_attempts(snapshots: DataFrame) -> DataFrame:
     ).withColumn("city", city_from_file("source_file"))
 
 
+def read_json_folder(spark, folder: str) -> DataFrame:
+    """Reply files stored one JSON document per ``*.json`` file in ``folder`` (not
+    recursive), in the stored-reply layout (``source_file``, ``city``, ``payload``)
+    so the same parse and flatten apply.
+
+    Each file is read whole as text: a multi-line document cannot be split, and
+    keeping the text lets the declared-schema parse flag bodies that do not
+    parse. The file name comes from the file's metadata, where it is URL-encoded
+    (``new york`` arrives as ``new%20york``); a literal ``+`` is protected before
+    decoding.
+    """
+    raw = (
+        spark.read.option("pathGlobFilter", "*.json")
+        .text(folder, wholetext=True)
+        .select(F.col("value").alias("payload"), F.col("_metadata.file_name").alias("_name"))
+    )
+    name = F.url_decode(F.regexp_replace("_name", r"\+", "%2B"))
+    return raw.select(name.alias("source_file"), "payload").withColumn("city", city_from_file("source_file"))
+
+
 def stored_copies(snapshots: DataFrame) -> DataFrame:
     """Successful replies with a body, re-delivered copies included, without a
     shuffle. For consumers that copies cannot change (newest version, distinct
