@@ -47,7 +47,7 @@ def store_bronze(replies: DataFrame, out_root: str) -> None:
     bronze, errors = split_replies(replies)
     for rows, name in ((bronze, "bronze"), (errors, "fetch_errors")):
         stamped = rows.withColumn("run_id", F.date_format("run_ts", FILE_STAMP_FORMAT))
-        storage.write_partitioned(stamped.repartition("run_id"), _p(out_root, name), "run_id")
+        storage.write_partitioned(storage.cluster_by(stamped, "run_id"), _p(out_root, name), "run_id")
 
 
 def read_bronze(spark: SparkSession, out_root: str) -> DataFrame:
@@ -121,7 +121,7 @@ def store_silver(files: DataFrame, silver_path: str, quarantine_path: str,
             if first:
                 raise ValueError(f"snapshot {first[0]['source_file']!r} rejected: {first[0]['reason']}")
         if by_month:
-            silver = silver.withColumn("month", F.trunc("date", "month")).repartition("month")
+            silver = storage.cluster_by(silver.withColumn("month", F.trunc("date", "month")), "month")
             silver.write.mode("overwrite").partitionBy("month").parquet(silver_path)
         else:
             silver.write.mode("overwrite").parquet(silver_path)
@@ -157,9 +157,9 @@ def write_gold(gold: DataFrame, out_root: str) -> None:
     """Writes the city-day rows and their daily summary, replacing only the days
     present in ``gold``. Rows are clustered by day first, so each day becomes one
     file rather than one per task."""
-    by_day = gold.repartition("date")
+    by_day = storage.cluster_by(gold, "date")
     storage.write_partitioned(by_day, _p(out_root, "gold"), "date")
-    storage.write_partitioned(aggregates.daily_summary(gold).repartition("date"), _p(out_root, "summary"), "date")
+    storage.write_partitioned(storage.cluster_by(aggregates.daily_summary(gold), "date"), _p(out_root, "summary"), "date")
 
 
 def read_gold(spark: SparkSession, out_root: str) -> DataFrame:

@@ -86,6 +86,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
+def cluster_by(df: DataFrame, col: str) -> DataFrame:
+    """Range-partitions rows by ``col`` before a partitioned write: each folder
+    gets one file instead of one per task, and each task writes a contiguous run
+    of folders. The count is the session's shuffle-partition count, given
+    explicitly; a hash repartition on the same key as a preceding aggregate would
+    be dropped as redundant, and adaptive execution would then merge a small
+    result into one task that writes every folder in turn."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, col)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str, dynamic: bool = True) -> None:
     """Parquet partitioned by ``partition_col``. With ``dynamic`` an overwrite replaces
     only the partitions present in ``df``; the rest of the table is untouched."""

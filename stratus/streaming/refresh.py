@@ -123,11 +123,11 @@ def merge_latest(spark: SparkSession, store: LayerStore, rows: DataFrame, batch_
     merged_path = store.path(f"_staging/latest/batch_id={batch_id}")
     latest_per_key(candidates).write.mode("overwrite").parquet(merged_path)
     merged = spark.read.schema(schemas.SILVER).parquet(merged_path)
-    storage.write_partitioned(merged.repartition("date"), latest_path, "date")
+    storage.write_partitioned(storage.cluster_by(merged, "date"), latest_path, "date")
     gold = enrich(merged)
-    storage.write_partitioned(gold.repartition("date"), store.path("gold"), "date")
+    storage.write_partitioned(storage.cluster_by(gold, "date"), store.path("gold"), "date")
     summary = aggregates.daily_summary(gold)
-    storage.write_partitioned(summary.repartition("date"), store.path("summary"), "date")
+    storage.write_partitioned(storage.cluster_by(summary, "date"), store.path("summary"), "date")
 
 
 def apply_attempt_batch(batch: DataFrame, batch_id: int, store: LayerStore) -> None:
@@ -149,7 +149,7 @@ def apply_attempt_batch(batch: DataFrame, batch_id: int, store: LayerStore) -> N
     )
     touched = _read_partitions(spark, ledger, "run_day", days)
     outcomes = outcomes_by_run(touched).withColumn("run_day", F.to_date("run_ts"))
-    storage.write_partitioned(outcomes.repartition("run_day"), store.path("outcomes"), "run_day")
+    storage.write_partitioned(storage.cluster_by(outcomes, "run_day"), store.path("outcomes"), "run_day")
 
 
 def _run(stream: DataFrame, store: LayerStore, handler, name: str) -> None:
