@@ -162,7 +162,7 @@ def flatten_days(parsed_files: DataFrame) -> DataFrame:
         return F.struct(*fields)
 
     # No filter on ``parsed``: a filter would be pushed below the parse and repeat it
-    # per reference. An unparsed file has a NULL ``doc``, which generates no rows.
+    # for every use. An unparsed file has a NULL ``doc``, which generates no rows.
     rows = parsed_files.select(
         "source_file",
         "city",
