@@ -50,4 +50,4 @@ def percent_label(rate: Column) -> Column:
 
     ``bround`` does the half-even rounding; ``%.0f`` alone would round halves up.
     """
-    return F.format_string("%.0f%%", F.bround(rate * 100.0, 0))
+    return F.when(rate.isNotNull(), F.format_string("%.0f%%", F.bround(rate * 100.0, 0)))

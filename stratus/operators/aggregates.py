@@ -116,7 +116,7 @@ def flag_prevalence(gold: DataFrame, indicators=PREVALENCE_INDICATORS) -> DataFr
         F.col("_total").alias("total"),
         F.expr(f"stack({len(indicators)}, {pairs}) as (indicator, flagged)"),
     )
-    rate = F.col("flagged") / F.col("total")
+    rate = F.try_divide(F.col("flagged"), F.col("total"))
     return rows.select(
         "indicator",
         F.col("flagged").cast("long").alias("flagged"),
@@ -150,7 +150,7 @@ def run_report(silver: DataFrame, gold: DataFrame) -> DataFrame:
     )
 
     def pct(c: str) -> Column:
-        return percent_label(F.col(c) / F.col("rows_after"))
+        return percent_label(F.try_divide(F.col(c), F.col("rows_after")))
 
     return g.select(
         rows_before.cast("long").alias("rows_before"),

@@ -224,7 +224,7 @@ def quality_metrics(
     failed = failed_attempts.select(F.count(F.lit(1))).scalar()
     as_of_day = F.lit(str(as_of)).cast("date")
     one = row_metrics.select(
-        *[(F.col(f"_null_{c}") / F.col("_rows")).alias(f"null_fraction|{c}") for c in measures],
+        *[F.try_divide(F.col(f"_null_{c}"), F.col("_rows")).alias(f"null_fraction|{c}") for c in measures],
         F.col("_rejected").cast("double").alias("rejected_rows|all"),
         F.datediff(as_of_day, F.col("_max_date")).cast("double").alias("days_behind|all"),
         *[files[f"_units_{m}"].cast("double").alias(f"nonstandard_units|{m}") for m in EXPECTED_UNITS],

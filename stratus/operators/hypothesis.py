@@ -56,7 +56,7 @@ def _chi_square_2x2(n00: Column, n01: Column, n10: Column, n11: Column) -> tuple
     df = ((rows - 1) * (cols - 1)).cast("long")
 
     def term(o: Column, r: Column, c: Column) -> Column:
-        e = r.cast("double") * c.cast("double") / n.cast("double")
+        e = F.try_divide(r.cast("double") * c.cast("double"), n.cast("double"))
         return F.when(e > 0, F.pow(o.cast("double") - e, 2) / e).otherwise(F.lit(0.0))
 
     chi = term(n00, r0, c0) + term(n01, r0, c1) + term(n10, r1, c0) + term(n11, r1, c1)
@@ -174,7 +174,9 @@ def pooled_t_test(df: DataFrame, value: str, flag: str) -> DataFrame:
     m = rows.agg(*_two_group_moments(flag, value))
     n1, n2 = F.col("n_weekday"), F.col("n_weekend")
     dof = n1 + n2 - 2
-    s2 = ((n1 - 1) * F.coalesce(F.col("_v1"), F.lit(0.0)) + (n2 - 1) * F.coalesce(F.col("_v2"), F.lit(0.0))) / dof
+    s2 = F.try_divide(
+        (n1 - 1) * F.coalesce(F.col("_v1"), F.lit(0.0)) + (n2 - 1) * F.coalesce(F.col("_v2"), F.lit(0.0)), dof
+    )
     valid = (dof >= 1) & (s2 > 0) & (n1 >= 1) & (n2 >= 1)
     t = (F.col("mean_weekday") - F.col("mean_weekend")) / F.sqrt(s2 * (F.lit(1.0) / n1 + F.lit(1.0) / n2))
     out = m.withColumn("t_statistic", F.when(valid, t)).withColumn("df", dof.cast("long"))

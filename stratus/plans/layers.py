@@ -51,7 +51,7 @@ def store_bronze(replies: DataFrame, out_root: str) -> None:
 
 
 def read_bronze(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(_p(out_root, "bronze")).select(
+    return spark.read.schema(schemas.BRONZE).parquet(_p(out_root, "bronze")).select(
         "source_file", "location_id", "city", "run_ts", "payload"
     )
 

@@ -110,3 +110,21 @@ REJECTS = T.StructType([
     T.StructField("date_text", T.StringType()),
     T.StructField("reason", T.StringType()),
 ])
+
+BRONZE = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("location_id", T.LongType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("run_ts", T.TimestampNTZType()),
+    T.StructField("payload", T.StringType()),
+    T.StructField("run_id", T.StringType()),
+])
+
+OUTCOMES = T.StructType([
+    T.StructField("run_ts", T.TimestampNTZType()),
+    T.StructField("attempts", T.LongType()),
+    T.StructField("succeeded", T.LongType()),
+    T.StructField("failed", T.LongType()),
+    T.StructField("locations", T.LongType()),
+    T.StructField("run_day", T.DateType()),
+])

@@ -211,4 +211,6 @@ def read_silver(spark: SparkSession, store: LayerStore) -> DataFrame:
 
 
 def read_outcomes(spark: SparkSession, store: LayerStore) -> DataFrame:
-    return spark.read.parquet(store.path("outcomes")).select("run_ts", "attempts", "succeeded", "failed", "locations")
+    return spark.read.schema(schemas.OUTCOMES).parquet(store.path("outcomes")).select(
+        "run_ts", "attempts", "succeeded", "failed", "locations"
+    )
