@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -153,13 +153,17 @@ def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ gold ----
 
-def write_gold(gold: DataFrame, out_root: str) -> None:
-    """Writes the city-day rows and their daily summary, replacing only the days
-    present in ``gold``. Rows are clustered by day first, so each day becomes one
-    file rather than one per task."""
-    by_day = storage.cluster_by(gold, "date")
-    storage.write_partitioned(by_day, _p(out_root, "gold"), "date")
-    storage.write_partitioned(storage.cluster_by(aggregates.daily_summary(gold), "date"), _p(out_root, "summary"), "date")
+def write_gold(gold: DataFrame, out_root: str, days: Column | None = None) -> None:
+    """Writes the city-day rows, replacing only the days present in ``gold``, then
+    the daily summary of those days computed from the stored rows (so the
+    newest-version window runs once). ``days`` selects the rewritten days when
+    only a window is refreshed. Rows are clustered by day, one file per day."""
+    storage.write_partitioned(storage.cluster_by(gold, "date"), _p(out_root, "gold"), "date")
+    stored = read_gold(gold.sparkSession, out_root)
+    if days is not None:
+        stored = stored.where(days)
+    summary = aggregates.daily_summary(stored)
+    storage.write_partitioned(storage.cluster_by(summary, "date"), _p(out_root, "summary"), "date")
 
 
 def read_gold(spark: SparkSession, out_root: str) -> DataFrame:
@@ -198,7 +202,7 @@ def refresh_window(spark: SparkSession, out_root: str, first: str | dt.date, las
         F.col("month").between(F.trunc(lo, "month"), F.trunc(hi, "month")) & F.col("date").between(lo, hi)
     ).select(*SILVER_COLUMNS)
     gold = enrich(latest_per_key(silver))
-    write_gold(gold, out_root)
+    write_gold(gold, out_root, F.col("date").between(lo, hi))
     return read_gold(spark, out_root).where(F.col("date").between(lo, hi))
 
 
@@ -217,12 +221,15 @@ def refresh_date_range(spark: SparkSession, tables_dir: str,
 
 def silver_to_gold(spark: SparkSession, daily_reports: DataFrame, out_root: str) -> DataFrame:
     """The flat feed through every layer: silver and quarantine, gold and summary,
-    then the run report computed from the stored tables."""
+    and the run report (one row, ``report/``) computed from the stored tables.
+    Returns the stored report."""
     typed = typed_reports(daily_reports)
     silver = typed.where(F.col("date_status") != "malformed").select(*SILVER_COLUMNS)
     write_silver(silver, rejected(typed), out_root)
     refresh_gold(spark, out_root)
-    return aggregates.run_report(read_silver(spark, out_root), read_gold(spark, out_root))
+    report = aggregates.run_report(read_silver(spark, out_root), read_gold(spark, out_root))
+    report.write.mode("overwrite").parquet(_p(out_root, "report"))
+    return spark.read.parquet(_p(out_root, "report"))
 
 
 def feed_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
