@@ -163,7 +163,7 @@ def write_gold(gold: DataFrame, out_root: str, days: Column | None = None) -> No
     if days is not None:
         stored = stored.where(days)
     summary = aggregates.daily_summary(stored)
-    storage.write_partitioned(storage.cluster_by(summary, "date"), _p(out_root, "summary"), "date")
+    storage.write_partitioned(storage.cluster_by(summary, "date", by_range=True), _p(out_root, "summary"), "date")
 
 
 def read_gold(spark: SparkSession, out_root: str) -> DataFrame:

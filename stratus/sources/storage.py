@@ -86,15 +86,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def cluster_by(df: DataFrame, col: str) -> DataFrame:
-    """Range-partitions rows by ``col`` before a partitioned write: each folder
-    gets one file instead of one per task, and each task writes a contiguous run
-    of folders. The count is the session's shuffle-partition count, given
-    explicitly; a hash repartition on the same key as a preceding aggregate would
-    be dropped as redundant, and adaptive execution would then merge a small
-    result into one task that writes every folder in turn."""
+def cluster_by(df: DataFrame, col: str, by_range: bool = False) -> DataFrame:
+    """Groups rows by ``col`` before a partitioned write, so each folder gets one
+    file instead of one per task. The count is the session's shuffle-partition
+    count, given explicitly so adaptive execution keeps the writes parallel.
+
+    Use ``by_range`` right after an aggregate keyed by ``col``: a hash repartition
+    on that key would be dropped as redundant, and adaptive execution would then
+    merge a small result into one task that writes every folder in turn. Range
+    partitioning is kept, at the cost of a sampling pass, and gives each task a
+    contiguous run of folders.
+    """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, col)
+    return df.repartitionByRange(n, col) if by_range else df.repartition(n, col)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str, dynamic: bool = True) -> None:

@@ -78,8 +78,7 @@ class LayerStore:
 
 def _new_files(spark: SparkSession, store: LayerStore, files: DataFrame, batch_id: int) -> DataFrame:
     """Files of the batch not applied by an earlier batch, using the ledger
-    partitions of the batch's run days only."""
-    files = files.withColumn("run_day", F.to_date("run_ts"))
+    partitions of the batch's run days only. ``files`` is expected persisted."""
     seen = _read_partitions(spark, store.path("files"), "run_day", _days_of(files, "run_day"))
     if seen is None:
         return files
@@ -94,17 +93,17 @@ def _record(df: DataFrame, path: str, partitions: list) -> None:
 def apply_snapshot_batch(batch: DataFrame, batch_id: int, store: LayerStore, update_gold: bool = True) -> None:
     """One micro-batch of landed snapshot rows into silver, latest, gold and summary.
 
-    The batch's new files are persisted for the three writes that read them; a
-    lost cache block is recomputed from the landed files.
+    The batch's files are persisted for the ledger lookup and the writes that
+    read them; a lost cache block is recomputed from the landed files.
     """
     spark = batch.sparkSession
-    files = _new_files(spark, store, stored_files(batch), batch_id).withColumn("batch_id", F.lit(batch_id))
-    files.persist()
+    landed = stored_files(batch).withColumn("run_day", F.to_date("run_ts")).persist()
     try:
+        files = _new_files(spark, store, landed, batch_id).withColumn("batch_id", F.lit(batch_id))
         _record(files.select("source_file", "run_day", "batch_id"), store.path("files"), ["run_day", "batch_id"])
         store_silver(files, store.path(f"silver/batch_id={batch_id}"), store.path(f"quarantine/batch_id={batch_id}"))
     finally:
-        files.unpersist()
+        landed.unpersist()
     if update_gold:
         rows = spark.read.schema(schemas.SILVER).parquet(store.path(f"silver/batch_id={batch_id}"))
         merge_latest(spark, store, rows, batch_id)
@@ -127,7 +126,7 @@ def merge_latest(spark: SparkSession, store: LayerStore, rows: DataFrame, batch_
     gold = enrich(merged)
     storage.write_partitioned(storage.cluster_by(gold, "date"), store.path("gold"), "date")
     summary = aggregates.daily_summary(gold)
-    storage.write_partitioned(storage.cluster_by(summary, "date"), store.path("summary"), "date")
+    storage.write_partitioned(storage.cluster_by(summary, "date", by_range=True), store.path("summary"), "date")
 
 
 def apply_attempt_batch(batch: DataFrame, batch_id: int, store: LayerStore) -> None:
