@@ -27,17 +27,6 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Sets the session's checkpoint folder only when none is configured."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    root = storage_root(spark)
-    sc.setCheckpointDir(f"{root}/checkpoints")
-    return sc.getCheckpointDir()
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the storage root."""
     return f"{storage_root(spark)}/stratus-runs/{job}-{uuid.uuid4().hex[:12]}"
