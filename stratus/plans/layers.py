@@ -5,7 +5,7 @@ Layout under a job's output folder:
 * ``bronze/run_id=<stamp>/``  -- one row per stored reply; a rerun of a run
   replaces only that run's partition
 * ``fetch_errors/run_id=<stamp>/`` -- failed attempts of each run
-* ``silver/``                 -- every flattened row, all versions kept
+* ``silver/month=<month>/``   -- every flattened row, all versions kept
 * ``quarantine/``             -- unparsable payloads and rows with malformed dates
 * ``gold/date=<day>/``        -- the city-day table, one partition per day
 * ``summary/date=<day>/``     -- the daily summary, one partition per day
@@ -96,11 +96,6 @@ def _split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return silver, bad_dates.unionByName(unparsable)
 
 
-def write_silver(silver: DataFrame, quarantine: DataFrame, out_root: str, mode: str = "overwrite") -> None:
-    silver.write.mode(mode).parquet(_p(out_root, "silver"))
-    quarantine.write.mode(mode).parquet(_p(out_root, "quarantine"))
-
-
 def store_silver(files: DataFrame, silver_path: str, quarantine_path: str,
                  by_month: bool = False, strict: bool = False) -> None:
     """Parses stored replies once and writes their silver rows and quarantine.
@@ -120,15 +115,19 @@ def store_silver(files: DataFrame, silver_path: str, quarantine_path: str,
             first = quarantine.limit(1).collect()
             if first:
                 raise ValueError(f"snapshot {first[0]['source_file']!r} rejected: {first[0]['reason']}")
-        if by_month:
-            silver = storage.cluster_by(silver.withColumn("month", F.trunc("date", "month")), "month")
-            silver.write.mode("overwrite").partitionBy("month").parquet(silver_path)
-        else:
-            silver.write.mode("overwrite").parquet(silver_path)
+        _write_silver_rows(silver, silver_path, by_month)
     finally:
         parsed.unpersist()
 
 
+def _write_silver_rows(silver: DataFrame, path: str, by_month: bool) -> None:
+    if by_month:
+        silver = storage.cluster_by(silver.withColumn("month", F.trunc("date", "month")), "month")
+        silver.write.mode("overwrite").partitionBy("month").parquet(path)
+    else:
+        silver.write.mode("overwrite").parquet(path)
+
+
 def read_silver(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.schema(schemas.SILVER).parquet(_p(out_root, "silver")).select(*SILVER_COLUMNS)
 
@@ -147,7 +146,8 @@ def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flattens every stored snapshot into typed silver rows (all versions kept),
     quarantining unparsable payloads and malformed dates; returns stored silver."""
     out = storage.new_run_dir(spark, "silver")
-    store_silver(stored_files(tables.snapshots(spark, tables_dir)), _p(out, "silver"), _p(out, "quarantine"))
+    store_silver(stored_files(tables.snapshots(spark, tables_dir)), _p(out, "silver"), _p(out, "quarantine"),
+                 by_month=True)
     return read_silver(spark, out)
 
 
@@ -223,9 +223,13 @@ def silver_to_gold(spark: SparkSession, daily_reports: DataFrame, out_root: str)
     """The flat feed through every layer: silver and quarantine, gold and summary,
     and the run report (one row, ``report/``) computed from the stored tables.
     Returns the stored report."""
-    typed = typed_reports(daily_reports)
-    silver = typed.where(F.col("date_status") != "malformed").select(*SILVER_COLUMNS)
-    write_silver(silver, rejected(typed), out_root)
+    typed = typed_reports(daily_reports).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected(typed).write.mode("overwrite").parquet(_p(out_root, "quarantine"))
+        silver = typed.where(F.col("date_status") != "malformed").select(*SILVER_COLUMNS)
+        _write_silver_rows(silver, _p(out_root, "silver"), by_month=True)
+    finally:
+        typed.unpersist()
     refresh_gold(spark, out_root)
     report = aggregates.run_report(read_silver(spark, out_root), read_gold(spark, out_root))
     report.write.mode("overwrite").parquet(_p(out_root, "report"))
