@@ -19,6 +19,7 @@ recomputes from the stored table, not from the raw replies.
 from __future__ import annotations
 
 import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
