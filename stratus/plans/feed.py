@@ -98,6 +98,10 @@ def cold_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.cold_spells(feed_gold(spark, tables_dir))
 
 
+def heat_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.heat_spells(feed_gold(spark, tables_dir))
+
+
 def lag1_autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.lag1_autocorrelation(feed_gold(spark, tables_dir))
 

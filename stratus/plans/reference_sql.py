@@ -156,6 +156,8 @@ c AS (SELECT city, date, date - (row_number() OVER (PARTITION BY city ORDER BY d
 SELECT city, min(date) AS spell_start, max(date) AS spell_end, (max(date) - min(date) + 1)::INTEGER AS days
 FROM c GROUP BY city, grp"""
 
+HEAT_SPELLS_SQL = COLD_SPELLS_SQL.replace("is_cold_day = 1", "is_hot_day = 1")
+
 FLAG_PREVALENCE_SQL = f"""{_GOLD_CHAIN},
 u AS (
   UNPIVOT (SELECT is_cold_day, is_hot_day, is_freezing, extreme_temp_range, is_rainy_day, is_wet_day,

@@ -21,6 +21,7 @@ CASES = [
     (feed.missing_city_days, sql.MISSING_CITY_DAYS_SQL),
     (feed.rolling_7day_city, sql.ROLLING_7DAY_CITY_SQL),
     (feed.cold_spells, sql.COLD_SPELLS_SQL),
+    (feed.heat_spells, sql.HEAT_SPELLS_SQL),
     (feed.flag_prevalence, sql.FLAG_PREVALENCE_SQL),
     (feed.run_report, sql.RUN_REPORT_SQL),
     (feed.lag1_autocorrelation, sql.LAG1_AUTOCORRELATION_SQL),
