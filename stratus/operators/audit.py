@@ -164,6 +164,35 @@ def revisions(silver: DataFrame) -> DataFrame:
     )
 
 
+def first_and_final_values(silver: DataFrame) -> DataFrame:
+    """Per place-day, the values of the first delivery (least file name) and of the
+    final one (greatest), and how far the final minimum and maximum moved.
+
+    ``min``/``max`` over a struct led by the file name pick whole versions with
+    partial aggregation; within one file the measures break ties, NULL lowest.
+    Copies of a file cannot change the result.
+    """
+    measures = ("temp_max_celsius", "temp_min_celsius", "precipitation_mm", "wind_speed_max_kmh")
+    version = F.struct("source_file", *measures)
+    agg = (
+        silver.where(F.col("date").isNotNull())
+        .groupBy("date", "city")
+        .agg(F.count_distinct("source_file").cast("long").alias("n_files"),
+             F.min(version).alias("_first"), F.max(version).alias("_final"))
+    )
+    short = {"temp_max_celsius": "temp_max", "temp_min_celsius": "temp_min",
+             "precipitation_mm": "precipitation", "wind_speed_max_kmh": "wind_speed_max"}
+    cols = ["date", "city", "n_files", F.col("_first.source_file").alias("first_file"),
+            F.col("_final.source_file").alias("final_file")]
+    for m in measures:
+        cols += [F.col(f"_first.{m}").alias(f"first_{short[m]}"), F.col(f"_final.{m}").alias(f"final_{short[m]}")]
+    cols += [
+        (F.col("_final.temp_min_celsius") - F.col("_first.temp_min_celsius")).alias("temp_min_change"),
+        (F.col("_final.temp_max_celsius") - F.col("_first.temp_max_celsius")).alias("temp_max_change"),
+    ]
+    return agg.select(*cols)
+
+
 def approx_monthly_counts(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per month, exact silver rows and HyperLogLog++ estimates of distinct
     place-days and files. Sketches merge map-side, so cost does not grow with the

@@ -101,6 +101,11 @@ def snapshot_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.revisions(_copies_silver(spark, tables_dir))
 
 
+def city_day_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much provisional days are revised: first-delivered against final values."""
+    return audit.first_and_final_values(_copies_silver(spark, tables_dir))
+
+
 def approx_dedup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.approx_monthly_counts(_copies_silver(spark, tables_dir))
 

@@ -350,3 +350,21 @@ SELECT a.source_file, a.city, a.landed_at, count(*)::BIGINT AS newer_landed_befo
        floor(epoch_us(a.landed_at - min(b.landed_at)) / 1000000)::BIGINT AS lateness_seconds
 FROM f a JOIN f b ON a.city = b.city AND b.source_file > a.source_file AND b.landed_at < a.landed_at
 GROUP BY 1, 2, 3"""
+
+CITY_DAY_CHANGES_SQL = f"""WITH {FILES_CTE}, {SNAPSHOT_ROWS_CTE},
+r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY date, city ORDER BY source_file ASC, temp_max_celsius ASC NULLS FIRST,
+      temp_min_celsius ASC NULLS FIRST, precipitation_mm ASC NULLS FIRST, wind_speed_max_kmh ASC NULLS FIRST) AS a,
+    row_number() OVER (PARTITION BY date, city ORDER BY source_file DESC, temp_max_celsius DESC NULLS LAST,
+      temp_min_celsius DESC NULLS LAST, precipitation_mm DESC NULLS LAST, wind_speed_max_kmh DESC NULLS LAST) AS z,
+    count(DISTINCT source_file) OVER (PARTITION BY date, city) AS n_files
+  FROM snap_silver WHERE date IS NOT NULL)
+SELECT f.date, f.city, f.n_files::BIGINT AS n_files, f.source_file AS first_file, l.source_file AS final_file,
+       f.temp_max_celsius AS first_temp_max, l.temp_max_celsius AS final_temp_max,
+       f.temp_min_celsius AS first_temp_min, l.temp_min_celsius AS final_temp_min,
+       f.precipitation_mm AS first_precipitation, l.precipitation_mm AS final_precipitation,
+       f.wind_speed_max_kmh AS first_wind_speed_max, l.wind_speed_max_kmh AS final_wind_speed_max,
+       l.temp_min_celsius - f.temp_min_celsius AS temp_min_change,
+       l.temp_max_celsius - f.temp_max_celsius AS temp_max_change
+FROM r f JOIN r l ON f.date = l.date AND f.city = l.city AND f.a = 1 AND l.z = 1"""

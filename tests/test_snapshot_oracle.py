@@ -11,6 +11,7 @@ CASES = [
     (bronze.bronze_scan, sql.BRONZE_SCAN_SQL),
     (bronze.unit_consistency, sql.UNIT_CONSISTENCY_SQL),
     (bronze.snapshot_revisions, sql.SNAPSHOT_REVISIONS_SQL),
+    (bronze.city_day_changes, sql.CITY_DAY_CHANGES_SQL),
     (bronze.fetch_errors, sql.FETCH_ERRORS_SQL),
     (bronze.fetch_outcomes_by_run, sql.FETCH_OUTCOMES_BY_RUN_SQL),
     (bronze.location_fetch_health, sql.LOCATION_FETCH_HEALTH_SQL),
