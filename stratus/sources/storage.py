@@ -1,30 +1,35 @@
 """Where jobs keep their tables, and the layer writers.
 
 Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir``.
-When a session has none (a laptop or a test), the session's warehouse folder is
-used instead. Each job run takes a fresh folder, so nothing written earlier is
-ever removed.
+A session on a single machine may do without one and gets a folder of its own;
+on a cluster a missing setting is an error, since executors cannot read each
+other's local disks. Each job run takes a fresh folder, so nothing written earlier
+is ever removed.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="stratus-")
+
+
 def storage_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] == "local":
+        return _single_machine_root()
+    raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -32,6 +37,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{storage_root(spark)}/stratus-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet in a fresh run folder and read back: later steps
+    neither recompute it nor depend on the executors that made it."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, order_by: list) -> None:
     """Replaces ``path`` with ``df`` as CSV: a header, the columns in their order, and
     rows globally sorted by ``order_by`` (range partitions keep the order across parts).
