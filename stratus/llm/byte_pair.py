@@ -122,7 +122,9 @@ class BytePairTokenizer:
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", errors="replace")
 
 
-tokenizer = cache(BytePairTokenizer)
+@cache
+def tokenizer(path: str) -> BytePairTokenizer:
+    return BytePairTokenizer(path)
 
 
 def encode_texts(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
