@@ -85,7 +85,7 @@ def learn_profiles(docs: DataFrame, per_language: int = 400) -> LanguageProfiles
     ids = docs.where("lang is not null").select("lang", "doc_id")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-    examples = docs.select("doc_id", "text").join(picked.select("doc_id", "lang"), "doc_id")
+    examples = docs.select("doc_id", "text").join(F.broadcast(picked.select("doc_id", "lang")), "doc_id")
 
     def bundle(batches):
         for batch in batches:

@@ -186,7 +186,7 @@ def learn_tagger(docs: DataFrame, sample: int = 20_000, chains_kept: int = 5_000
             rows = [(repr(example), BEGIN in example[1], n) for example, n in counts.items()]
             yield pd.DataFrame(rows, columns=["example", "secret", "n"])
 
-    texts = docs.select("doc_id", "text").join(picked, "doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     counted = texts.mapInPandas(examples, "example string, secret boolean, n long")
     counted = saved(counted.groupBy("secret", "example").agg(F.sum("n").alias("n")), "secret-examples")
     most = [counted.where(F.col("secret") == s).orderBy(F.desc("n"), "example").limit(chains_kept) for s in (True, False)]

@@ -106,7 +106,7 @@ def learn_examples(labelled: DataFrame, docs: DataFrame, examples: int = 10_000,
             ]
             yield pd.DataFrame(rows, columns=["doc_id", "toxic", "word", "n"])
 
-    texts = docs.select("doc_id", "text").join(picked, "doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     counted = saved(texts.mapInPandas(terms, "doc_id long, toxic long, word string, n long"), "toxic-words")
     total, toxic = counted.where("word = ''").agg(F.count("*"), F.sum("toxic")).first()
     if not total:
