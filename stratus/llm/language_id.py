@@ -67,6 +67,8 @@ def text_vectors(texts: pd.Series) -> np.ndarray:
     for start in range(0, len(texts), TEXTS):
         counted = [ngram_counts(t) for t in texts.iloc[start : start + TEXTS]]
         ngrams = np.unique(np.concatenate([c[0] for c in counted]))
+        if not len(ngrams):
+            continue
         bound = ngram_vectors(ngrams)
         for i, (own, counts) in enumerate(counted, start):
             rows[i] = counts.astype(np.float32) @ bound[np.searchsorted(ngrams, own)]

@@ -66,7 +66,8 @@ def element(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
     words = set() if tag in ("html", "body") else set(re.findall("[a-z]+", values))
     furniture = tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS) or any(not m[1] for m in found)
     article = tag in ("article", "main") or "articlebody" in words or "main" in words
-    return ".".join([tag, *sorted(words)]), furniture, tag == "header" or bool(words & HEADER), article
+    names = sorted(set(re.findall("[a-z][a-z0-9]*", values))) if words else []
+    return ".".join([tag, *names]), furniture, tag == "header" or bool(words & HEADER), article
 
 
 class Place(NamedTuple):
