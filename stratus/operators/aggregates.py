@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.config import FLAG_COLUMNS
@@ -127,10 +127,21 @@ def flag_prevalence(gold: DataFrame, indicators=PREVALENCE_INDICATORS) -> DataFr
 
 
 def distinct_cities(gold: DataFrame) -> DataFrame:
-    """Cities of the city-day table with their first day, in order of first
-    appearance in the table sorted by (date, city)."""
-    return gold.groupBy("city").agg(F.min("date").alias("first_date")).orderBy(
-        F.asc_nulls_last("first_date"), F.asc("city")
+    """Cities of the city-day table with their first day and their position in the order
+    of first appearance: by first day (NULL last), then by name.
+
+    Cities are ranked within their first day; the number of cities that appeared on
+    earlier days, one small row per day, is added."""
+    cities = gold.groupBy("city").agg(F.min("date").alias("first_date"))
+    day = F.coalesce("first_date", F.lit("9999-12-31").cast("date"))
+    ranked = cities.withColumn("_day", day).withColumn(
+        "_place", F.row_number().over(Window.partitionBy("_day").orderBy("city"))
+    )
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = ranked.groupBy("_day").agg(F.count("*").alias("_n"))
+    days = days.select("_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return ranked.join(days, "_day").select(
+        "city", "first_date", (F.col("_before") + F.col("_place")).cast("long").alias("position")
     )
 
 
@@ -166,3 +177,22 @@ def run_report(silver: DataFrame, gold: DataFrame) -> DataFrame:
         pct("rainy_days").alias("rainy_pct"),
         pct("weekend_days").alias("weekend_pct"),
     )
+
+
+def compare_channels(snapshot_gold: DataFrame, feed_gold: DataFrame) -> DataFrame:
+    """Per city, the days that two city-day tables hold and share, and the mean and root
+    mean square of their temperature differences (first minus second) on shared days."""
+    measures = {"min_temp": "temp_min_celsius", "max_temp": "temp_max_celsius"}
+    sides = [
+        t.where("date is not null").select("city", "date", *(F.col(c).alias(f"{name}_{side}") for name, c in measures.items()),
+                                           F.lit(1).alias(side))
+        for side, t in (("first", snapshot_gold), ("second", feed_gold))
+    ]
+    errors = []
+    for name in measures:
+        difference = F.col(f"{name}_first") - F.col(f"{name}_second")
+        errors += [F.avg(difference).alias(f"{name}_bias"), F.sqrt(F.avg(difference * difference)).alias(f"{name}_rmse")]
+    return sides[0].join(sides[1], ["city", "date"], "full").groupBy("city").agg(
+        F.count("first").alias("snapshot_days"), F.count("second").alias("feed_days"),
+        F.count(F.col("first") + F.col("second")).alias("shared_days"), *errors,
+    )

@@ -100,25 +100,18 @@ def rate_by_group_test(df: DataFrame, flag: str, group: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("n_days"),
         F.count_if(F.col(flag) == 1).cast("long").alias("cold_days"),
     )
-    # The chi-square statistic of the (group x flag) table from one pass over the
-    # per-group counts: sum of O^2 / E over both flag levels, minus N. Column totals
-    # and the sums arrive together in one scalar subquery.
-    inv = 1.0 / F.col("n_days").cast("double")
     totals = per_group.select(
         F.struct(
             F.sum("n_days").cast("double").alias("n"),
             F.sum("cold_days").cast("double").alias("c"),
             F.count(F.lit(1)).alias("k"),
-            F.sum(F.pow(F.col("cold_days").cast("double"), 2) * inv).alias("s1"),
-            F.sum(F.pow((F.col("n_days") - F.col("cold_days")).cast("double"), 2) * inv).alias("s0"),
         )
     ).scalar()
     n_all, c_all, k = totals["n"], totals["c"], totals["k"]
     levels = F.when(c_all > 0, 1).otherwise(0) + F.when(n_all - c_all > 0, 1).otherwise(0)
-    chi_all = n_all * (
-        F.when(c_all > 0, totals["s1"] / c_all).otherwise(F.lit(0.0))
-        + F.when(n_all - c_all > 0, totals["s0"] / (n_all - c_all)).otherwise(F.lit(0.0))
-    ) - n_all
+    # Both cells of a group miss their expected counts by the same number of rows.
+    miss = F.pow(F.col("cold_days") * n_all - F.col("n_days") * c_all, 2) / F.col("n_days")
+    chi_all = per_group.select(F.sum(miss) / F.nullif(F.max(c_all * (n_all - c_all)), F.lit(0.0))).scalar()
     df_all = ((k - 1) * (levels - 1)).cast("long")
     return per_group.select(
         group,

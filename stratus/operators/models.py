@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,7 @@ MIN_PAIRS = 5
 
 _MODEL_SCHEMA = T.StructType(
     [T.StructField("city", T.StringType()), T.StructField("n_pairs", T.LongType())]
-    + [T.StructField(c, T.DoubleType()) for c in (*COEFFICIENTS, "rmse")]
+    + [T.StructField(c, T.DoubleType()) for c in COEFFICIENTS]
 )
 
 
@@ -35,7 +35,6 @@ def _solve(stats: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in pdf.itertuples(index=False):
             rec = {"city": row.city, "n_pairs": int(row.n)}
             coef = [None] * k
-            rmse = None
             if row.n >= MIN_PAIRS:
                 xtx = np.array([[getattr(row, f"xx_{i}_{j}") for j in range(k)] for i in range(k)], dtype=float)
                 xty = np.array([getattr(row, f"xy_{i}") for i in range(k)], dtype=float)
@@ -44,11 +43,8 @@ def _solve(stats: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     scaled = xtx / np.outer(diag, diag)
                     if np.linalg.matrix_rank(scaled, tol=1e-10) == k:
                         b = np.linalg.solve(scaled, xty / diag) / diag
-                        sse = row.yy - 2.0 * b @ xty + b @ xtx @ b
                         coef = [float(v) for v in b]
-                        rmse = float(np.sqrt(max(sse, 0.0) / row.n))
             rec.update(dict(zip(COEFFICIENTS, coef)))
-            rec["rmse"] = rmse
             out.append(rec)
         yield pd.DataFrame(out, columns=_MODEL_SCHEMA.fieldNames())
 
@@ -64,114 +60,101 @@ def next_day_min_temp_model(gold: DataFrame) -> DataFrame:
     x = [F.lit(1.0)] + [F.col(f) for f in FEATURES]
     y = F.col("_label")
     k = len(x)
-    sums = [F.count(F.when(complete, F.lit(1))).alias("n"), F.sum(F.when(complete, y * y)).alias("yy")]
+    sums = [F.count(F.when(complete, F.lit(1))).alias("n")]
     sums += [F.sum(F.when(complete, x[i] * y)).alias(f"xy_{i}") for i in range(k)]
     sums += [F.sum(F.when(complete, x[i] * x[j])).alias(f"xx_{i}_{j}") for i in range(k) for j in range(i, k)]
     stats = pairs.groupBy("city").agg(*sums)
     stats = stats.select(
         "*", *[F.col(f"xx_{j}_{i}").alias(f"xx_{i}_{j}") for i in range(k) for j in range(i)]
     ).fillna(0.0)
-    return stats.mapInPandas(_solve, _MODEL_SCHEMA)
+    fitted = stats.mapInPandas(_solve, _MODEL_SCHEMA)
+    # Residuals need a second pass: as a difference of sums the error loses its digits.
+    predicted = sum((F.col(b) * v for b, v in zip(COEFFICIENTS[1:], x[1:])), F.col("b0"))
+    errors = pairs.where(complete).join(fitted, "city").groupBy("city").agg(
+        F.sqrt(F.avg(F.pow(y - predicted, 2))).alias("rmse")
+    )
+    return fitted.join(errors, "city", "left")
+
 
+TEMPERATURES = ("temp_max_celsius", "temp_min_celsius")
 
-def ar1_forecast(
-    gold: DataFrame,
-    horizon: int = 7,
-    measures=("temp_max_celsius", "temp_min_celsius"),
-    fit_days: int | None = 30,
-) -> DataFrame:
-    """Forecasts each city's daily maximum and minimum ``horizon`` days past its
-    last complete day with a first-order autoregression per measure.
 
-    For each measure, y[d+1] = a + phi * y[d] is fitted by least squares over
-    consecutive-day pairs (closed form from per-city sums); the h-step forecast
-    from the last value y_T is a * (1 + phi + ... + phi^(h-1)) + phi^h * y_T.
-    With fewer than three pairs, or no variance in y[d], the forecast is NULL.
+def ar1_forecast(gold: DataFrame, horizon: int = 7, half_life: float = 30.0) -> DataFrame:
+    """Forecasts each city's daily maximum and minimum ``horizon`` days past its last
+    complete day with a first-order autoregression per measure.
 
-    With ``fit_days`` only each city's last ``fit_days`` days are fitted, so the
-    level the forecast reverts to follows the season instead of the yearly mean.
+    For each measure, y[d+1] = a + phi * y[d] is fitted by weighted least squares over
+    all pairs of consecutive days; a pair counts half as much for every ``half_life``
+    days that it lies before the city's last day, so the level the forecast returns to
+    follows the season. The h-step forecast from the last value y_T is
+    a * (1 + phi + ... + phi^(h-1)) + phi^h * y_T. With fewer than three pairs, or no
+    variance in y[d], it is NULL. A city without any complete day has no rows.
     """
-    dated = gold.where(F.col("date").isNotNull())
-    if fit_days is not None:
-        recent = dated.groupBy("city").agg(F.date_sub(F.max("date"), fit_days).alias("_from"))
-        dated = dated.join(recent, "city").where(F.col("date") > F.col("_from")).drop("_from")
-    fits = None
-    for m in measures:
-        pairs = next_day_pairs(dated.where(F.col(m).isNotNull()), (m,), m)
-        ok = F.col("_label").isNotNull()
-        xs, ys = F.when(ok, F.col(m)), F.when(ok, F.col("_label"))
-        fit = pairs.groupBy("city").agg(
-            F.count(ys).alias(f"n_{m}"),
-            F.covar_pop(xs, ys).alias("_cov"),
-            F.var_pop(xs).alias("_var"),
-            F.avg(xs).alias("_mx"),
-            F.avg(ys).alias("_my"),
-        )
-        usable = (F.col(f"n_{m}") >= 3) & (F.col("_var") > 0)
-        phi = F.when(usable, F.col("_cov") / F.col("_var"))
-        fit = fit.select(
-            "city", f"n_{m}", phi.alias(f"phi_{m}"), (F.col("_my") - phi * F.col("_mx")).alias(f"a_{m}")
-        )
-        fits = fit if fits is None else fits.join(fit, "city", "full")
-    complete = F.col(measures[0]).isNotNull()
-    for m in measures[1:]:
-        complete = complete & F.col(m).isNotNull()
-    last = dated.groupBy("city").agg(
-        F.max(F.when(complete, F.struct(F.col("date").alias("d"), *[F.col(m) for m in measures]))).alias("_last")
-    ).where(F.col("_last").isNotNull())
-    base = last.join(fits, "city", "left").withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    return _forecast(gold, horizon, half_life).drop("_base_max", "_base_min")
+
+
+def _forecast(gold: DataFrame, horizon: int, half_life: float) -> DataFrame:
+    city = Window.partitionBy("city")
+    days = city.orderBy("date")
+    follows = F.lead("date").over(days) == F.date_add("date", 1)
+    age = F.datediff(F.max("date").over(city), "date")
+    dated = gold.where(F.col("date").isNotNull()).select(
+        "city", "date", *TEMPERATURES, F.pow(F.lit(0.5), age / half_life).alias("_w"),
+        *(F.when(follows, F.lead(m).over(days)).alias(f"_next_{m}") for m in TEMPERATURES),
+    )
+    complete = F.col(TEMPERATURES[0]).isNotNull() & F.col(TEMPERATURES[1]).isNotNull()
+    sums = [F.max(F.when(complete, F.struct(F.col("date").alias("d"), *TEMPERATURES))).alias("_last")]
+    for m in TEMPERATURES:
+        x, y = F.col(m), F.col(f"_next_{m}")
+        pair = x.isNotNull() & y.isNotNull()
+        w = F.when(pair, F.col("_w"))
+        sums += [F.count_if(pair).alias(f"n_{m}"), F.var_pop(F.when(pair, x)).alias(f"v_{m}"), F.sum(w).alias(f"w_{m}"),
+                 F.sum(w * x).alias(f"x_{m}"), F.sum(w * y).alias(f"y_{m}"),
+                 F.sum(w * x * x).alias(f"xx_{m}"), F.sum(w * x * y).alias(f"xy_{m}")]
     h = F.col("horizon")
-    out = [
-        "city",
-        F.date_add(F.col("_last.d"), h).alias("forecast_date"),
-        h.cast("int").alias("horizon"),
-        F.col("_last.d").alias("base_date"),
-    ]
-    for m in measures:
-        phi, a, y_t = F.col(f"phi_{m}"), F.col(f"a_{m}"), F.col(f"_last.{m}")
-        phi_h = F.pow(phi, h)
-        geometric = F.when(F.abs(phi - 1.0) < 1e-12, h.cast("double")).otherwise((1.0 - phi_h) / (1.0 - phi))
-        out.append((a * geometric + phi_h * y_t).alias(f"{m.replace('_celsius', '')}_forecast"))
-        out.append(F.coalesce(F.col(f"n_{m}"), F.lit(0)).cast("long").alias(f"n_pairs_{m.replace('_celsius', '')}"))
-    return base.select(*out)
-
-
-def forecast_backtest(gold: DataFrame, horizon: int = 7, fit_days: int | None = 30) -> DataFrame:
+    forecasts = []
+    for m in TEMPERATURES:
+        n, v, w, x, y, xx, xy = (F.col(f"{part}_{m}") for part in ("n", "v", "w", "x", "y", "xx", "xy"))
+        spread = w * xx - x * x
+        phi = F.when((n >= 3) & (v > 0) & (spread > 0), F.try_divide(w * xy - x * y, spread))
+        a = F.try_divide(y - phi * x, w)
+        steps = F.when(F.abs(phi - 1.0) < 1e-12, h.cast("double")).otherwise(F.try_divide(1.0 - F.pow(phi, h), 1.0 - phi))
+        name = m.removesuffix("_celsius")
+        forecasts += [(a * steps + F.pow(phi, h) * F.col(f"_last.{m}")).alias(f"{name}_forecast"),
+                      n.cast("long").alias(f"n_pairs_{name}")]
+    return (
+        dated.groupBy("city").agg(*sums).where(F.col("_last").isNotNull())
+        .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        .select(
+            "city", F.date_add(F.col("_last.d"), h).alias("forecast_date"), h.cast("int").alias("horizon"),
+            F.col("_last.d").alias("base_date"), *forecasts,
+            F.col("_last.temp_max_celsius").alias("_base_max"), F.col("_last.temp_min_celsius").alias("_base_min"),
+        )
+    )
+
+
+def forecast_backtest(gold: DataFrame, horizon: int = 7, half_life: float = 30.0) -> DataFrame:
     """Held-out accuracy of :func:`ar1_forecast`, per city.
 
-    Each city's last ``horizon`` calendar days are held out: the model is fitted
-    on the days up to the cut-off, forecasts the held-out days, and is scored
-    against the observed values beside a persistence forecast (the last observed
-    value carried forward). Errors are mean absolute errors over the held-out
-    days that have an observation; NULL when none can be scored.
+    Each city's last ``horizon`` calendar days are held out: the model is fitted on the
+    days before and scored on the held-out days that have an observation and that its
+    forecast reaches, beside a persistence forecast (the last complete day carried
+    forward). Cities without such a day have no row.
     """
-    dated = gold.where(F.col("date").isNotNull())
-    cutoff = dated.groupBy("city").agg(F.date_sub(F.max("date"), horizon).alias("_cutoff"))
-    train = dated.join(cutoff, "city").where(F.col("date") <= F.col("_cutoff")).drop("_cutoff")
-    fc = ar1_forecast(train, horizon, fit_days=fit_days)
-    actual = dated.select(
-        "city",
-        F.col("date").alias("forecast_date"),
-        F.col("temp_max_celsius").alias("_obs_max"),
-        F.col("temp_min_celsius").alias("_obs_min"),
-    )
-    scored = fc.join(actual, ["city", "forecast_date"])
-    # The base day's values are the persistence forecast.
-    base = dated.select(
-        "city",
-        F.col("date").alias("base_date"),
-        F.col("temp_max_celsius").alias("_base_max"),
-        F.col("temp_min_celsius").alias("_base_min"),
-    )
-    scored = scored.join(base, ["city", "base_date"])
+    last = F.max("date").over(Window.partitionBy("city"))
+    dated = gold.where(F.col("date").isNotNull()).withColumn("_cutoff", F.date_sub(last, horizon))
+    forecast = _forecast(dated.where(F.col("date") <= F.col("_cutoff")), horizon, half_life)
+    observed = dated.where(
+        (F.col("date") > F.col("_cutoff")) & F.coalesce(*TEMPERATURES).isNotNull()
+    ).select("city", F.col("date").alias("forecast_date"), *TEMPERATURES)
 
-    def mae(pred: str, obs: str) -> F.Column:
-        return F.avg(F.abs(F.col(pred) - F.col(obs)))
+    def error(predicted: str, seen: str) -> Column:
+        return F.avg(F.abs(F.col(predicted) - F.col(seen)))
 
-    return scored.groupBy("city").agg(
+    return forecast.join(observed, ["city", "forecast_date"]).groupBy("city").agg(
         F.count(F.lit(1)).cast("long").alias("n_scored"),
-        mae("temp_min_forecast", "_obs_min").alias("mae_min_model"),
-        mae("_base_min", "_obs_min").alias("mae_min_persistence"),
-        mae("temp_max_forecast", "_obs_max").alias("mae_max_model"),
-        mae("_base_max", "_obs_max").alias("mae_max_persistence"),
+        error("temp_min_forecast", "temp_min_celsius").alias("mae_min_model"),
+        error("_base_min", "temp_min_celsius").alias("mae_min_persistence"),
+        error("temp_max_forecast", "temp_max_celsius").alias("mae_max_model"),
+        error("_base_max", "temp_max_celsius").alias("mae_max_persistence"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.config import SILVER_COLUMNS
-from stratus.operators import audit, fetch, landings
+from stratus.operators import aggregates, audit, fetch, landings
 from stratus.operators.gold import city_day_table
 from stratus.sources import tables
 from stratus.sources.reports import silver_from_reports
@@ -123,3 +123,10 @@ def combined_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 def out_of_order_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshots that landed after a newer snapshot of the same city."""
     return landings.out_of_order(fetch_attempts(tables.snapshots(spark, tables_dir)))
+
+
+def source_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the fetched snapshots and the flat feed overlap, and how far they disagree."""
+    fetched = city_day_table(_copies_silver(spark, tables_dir).drop("pos"))
+    reported = city_day_table(silver_from_reports(tables.daily_reports(spark, tables_dir)))
+    return aggregates.compare_channels(fetched, reported)

@@ -159,3 +159,8 @@ def approx_min_temp_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 def forecast_backtest(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
     """Held-out accuracy of the forecast per city, beside a persistence baseline."""
     return models.forecast_backtest(feed_gold(spark, tables_dir), horizon)
+
+
+def distinct_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cities of the city-day table, numbered in order of first appearance."""
+    return aggregates.distinct_cities(feed_gold(spark, tables_dir))

@@ -20,19 +20,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.config import FILE_STAMP_FORMAT, GOLD_COLUMNS, SILVER_COLUMNS, SUMMARY_COLUMNS
-from stratus.operators import aggregates
+from stratus.operators import aggregates, fetch
+from stratus.operators.audit import assert_valid, validation_problems
 from stratus.operators.dedup import latest_per_key
-from stratus.operators.fetch import split_replies
+from stratus.operators.fetch import request_plan, split_replies
 from stratus.operators.gold import enrich
 from stratus.sources import schemas, storage, tables
 from stratus.sources.reports import rejected, silver_from_reports, typed_reports
-from stratus.sources.snapshots import fetch_attempts, flatten_days, parse_payload, stored_files
+from stratus.sources.snapshots import fetch_attempts, flatten_days, parse_payload, stored_files, succeeded
 
 
 def _p(root: str, name: str) -> str:
@@ -48,7 +48,7 @@ def store_bronze(replies: DataFrame, out_root: str) -> None:
     bronze, errors = split_replies(replies)
     for rows, name in ((bronze, "bronze"), (errors, "fetch_errors")):
         stamped = rows.withColumn("run_id", F.date_format("run_ts", FILE_STAMP_FORMAT))
-        storage.write_partitioned(storage.cluster_by(stamped, "run_id"), _p(out_root, name), "run_id")
+        storage.write_partitioned(storage.cluster_by(stamped, "run_id", "source_file", by_range=True), _p(out_root, name), "run_id")
 
 
 def read_bronze(spark: SparkSession, out_root: str) -> DataFrame:
@@ -59,10 +59,8 @@ def read_bronze(spark: SparkSession, out_root: str) -> DataFrame:
 
 def recorded_replies(snapshots: DataFrame) -> DataFrame:
     """The service's recorded replies, one per attempt (copies once), in the shape
-    the fetcher produces."""
-    attempts = fetch_attempts(snapshots)
-    bodies = stored_files(snapshots).select("source_file", "payload")
-    return attempts.join(bodies, "source_file", "left").select(
+    the fetcher produces; failed attempts have no body."""
+    return fetch_attempts(snapshots, F.any_value(F.when(succeeded(), F.col("payload")), ignoreNulls=True).alias("payload")).select(
         "source_file", "location_id", "city", "run_ts", "http_status", "error", "payload"
     )
 
@@ -75,14 +73,38 @@ def ingest_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_bronze(spark, out)
 
 
+def run_ingest(replies: DataFrame, out_root: str) -> DataFrame:
+    """Stores the replies of an ingest run and returns the outcome of every request.
+
+    A reply is stored if it succeeded with one valid JSON object; any other is an error
+    row and leaves the other locations alone. ``replies`` is written once first, so no
+    request is sent twice.
+    """
+    outcomes = storage.saved(parse_payload(replies).drop("doc"), "replies")
+    stored = succeeded() & (F.col("parsed") == 1)
+    reason = F.when(succeeded(), F.lit("reply is not a JSON object")).otherwise(F.lit("no reply"))
+    outcomes = outcomes.withColumn("error", F.when(~stored, F.coalesce("error", reason)))
+    failed = F.when(stored, F.col("http_status"))
+    store_bronze(outcomes.withColumn("http_status", failed), out_root)
+    return outcomes.select(
+        "location_id", "city", "http_status", F.when(stored, 1).otherwise(0).alias("stored"),
+        F.when(stored, F.col("source_file")).alias("source_file"), F.when(stored, F.col("payload")).alias("payload"), "error",
+    )
+
+
+def ingest_run(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = dt.datetime(2025, 7, 1, 6)) -> DataFrame:
+    """One whole ingest run over the listed locations: requests for the lookback window,
+    answered from the recorded attempts, stored as bronze and error rows."""
+    plan = request_plan(tables.locations(spark, tables_dir), run_ts.date())
+    answered = fetch.recorded_replies(plan, tables.snapshots(spark, tables_dir), run_ts)
+    return run_ingest(answered, storage.new_run_dir(spark, "ingest-run"))
+
+
 # ---------------------------------------------------------------- silver ----
 
 def build_silver(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(silver rows, quarantine rows) of stored replies, lazily."""
-    return _split_parsed(parse_payload(files))
-
-
-def _split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    parsed = parse_payload(files)
     rows = flatten_days(parsed)
     silver = rows.where(F.col("date_status") != "malformed").select(*SILVER_COLUMNS)
     bad_dates = rows.where(F.col("date_status") == "malformed").select(
@@ -99,26 +121,19 @@ def _split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def store_silver(files: DataFrame, silver_path: str, quarantine_path: str,
                  by_month: bool = False, strict: bool = False) -> None:
-    """Parses stored replies once and writes their silver rows and quarantine.
-
-    The parsed files are persisted (memory, spilling to disk) for the two writes;
-    a lost block is recomputed from its lineage. With ``by_month`` silver is
-    partitioned by the month of its date, so a refresh of a date window reads
-    only the months it covers. With ``strict`` the job fails, naming a file,
-    when anything was quarantined (the quarantine is written first, for
-    inspection).
+    """Writes the quarantine and the silver rows of stored replies.
+
+    Replies are parsed for each of the two writes: parsing again costs less than
+    keeping all parsed bodies. With ``by_month`` silver is partitioned by the month of
+    its date, so a refresh of a date window reads only the months it covers. With
+    ``strict`` any problem that :func:`validation_problems` lists stops the job before
+    silver is written, naming a file; the quarantine is there for inspection.
     """
-    parsed = parse_payload(files).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        silver, quarantine = _split_parsed(parsed)
-        quarantine.write.mode("overwrite").parquet(quarantine_path)
-        if strict:
-            first = quarantine.limit(1).collect()
-            if first:
-                raise ValueError(f"snapshot {first[0]['source_file']!r} rejected: {first[0]['reason']}")
-        _write_silver_rows(silver, silver_path, by_month)
-    finally:
-        parsed.unpersist()
+    silver, quarantine = build_silver(files)
+    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    if strict:
+        assert_valid(validation_problems(parse_payload(files)))
+    _write_silver_rows(silver, silver_path, by_month)
 
 
 def _write_silver_rows(silver: DataFrame, path: str, by_month: bool) -> None:
@@ -155,16 +170,23 @@ def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ gold ----
 
 def write_gold(gold: DataFrame, out_root: str, days: Column | None = None) -> None:
-    """Writes the city-day rows, replacing only the days present in ``gold``, then
-    the daily summary of those days computed from the stored rows (so the
-    newest-version window runs once). ``days`` selects the rewritten days when
-    only a window is refreshed. Rows are clustered by day, one file per day."""
-    storage.write_partitioned(storage.cluster_by(gold, "date"), _p(out_root, "gold"), "date")
-    stored = read_gold(gold.sparkSession, out_root)
-    if days is not None:
-        stored = stored.where(days)
-    summary = aggregates.daily_summary(stored)
-    storage.write_partitioned(storage.cluster_by(summary, "date", by_range=True), _p(out_root, "summary"), "date")
+    """Writes the city-day rows and then the daily summary computed from them, so the
+    newest-version window runs once.
+
+    Without ``days`` both tables are replaced. With it only the days it selects are:
+    those that ``gold`` still has are overwritten, the others are emptied.
+    """
+    spark, window = gold.sparkSession, days is not None
+    before = {r.date for r in read_gold(spark, out_root).where(days).select("date").distinct().collect()} if window else set()
+    storage.write_partitioned(storage.cluster_by(gold, "date", "city", by_range=True), _p(out_root, "gold"), "date", window)
+    stored = read_gold(spark, out_root).where(days if window else F.lit(True))
+    gone = before - {r.date for r in gold.select("date").distinct().collect()} if before else set()
+    for day in gone:
+        for table in ("gold", "summary"):
+            partition = f"{_p(out_root, table)}/date={day}"
+            spark.read.parquet(partition).limit(0).write.mode("overwrite").parquet(partition)
+    summary = aggregates.daily_summary(stored.where(~F.col("date").isin(gone)) if gone else stored)
+    storage.write_partitioned(storage.cluster_by(summary, "date", by_range=True), _p(out_root, "summary"), "date", window)
 
 
 def read_gold(spark: SparkSession, out_root: str) -> DataFrame:
@@ -224,13 +246,10 @@ def silver_to_gold(spark: SparkSession, daily_reports: DataFrame, out_root: str)
     """The flat feed through every layer: silver and quarantine, gold and summary,
     and the run report (one row, ``report/``) computed from the stored tables.
     Returns the stored report."""
-    typed = typed_reports(daily_reports).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejected(typed).write.mode("overwrite").parquet(_p(out_root, "quarantine"))
-        silver = typed.where(F.col("date_status") != "malformed").select(*SILVER_COLUMNS)
-        _write_silver_rows(silver, _p(out_root, "silver"), by_month=True)
-    finally:
-        typed.unpersist()
+    typed = typed_reports(daily_reports)
+    rejected(typed).write.mode("overwrite").parquet(_p(out_root, "quarantine"))
+    silver = typed.where(F.col("date_status") != "malformed").select(*SILVER_COLUMNS)
+    _write_silver_rows(silver, _p(out_root, "silver"), by_month=True)
     refresh_gold(spark, out_root)
     report = aggregates.run_report(read_silver(spark, out_root), read_gold(spark, out_root))
     report.write.mode("overwrite").parquet(_p(out_root, "report"))

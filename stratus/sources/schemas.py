@@ -37,20 +37,17 @@ DAILY_REPORTS = T.StructType([
     T.StructField("source_file", T.StringType()),
 ])
 
-# Column holding the text of a payload that does not parse.
-CORRUPT_COLUMN = "_corrupt_record"
-
-# One reply of the archive service. Measures are read as text on purpose: one
-# quoted or junk element must not null its whole array, and the text of a JSON
-# number is kept exactly (-0.0 stays negative zero).
+# One reply of the archive service. Numbers are read as text on purpose: one quoted
+# or junk value must not lose its neighbours, and the text of a JSON number is kept
+# exactly (-0.0 stays negative zero).
 PAYLOAD = T.StructType([
-    T.StructField("latitude", T.DoubleType()),
-    T.StructField("longitude", T.DoubleType()),
-    T.StructField("generationtime_ms", T.DoubleType()),
-    T.StructField("utc_offset_seconds", T.IntegerType()),
+    T.StructField("latitude", T.StringType()),
+    T.StructField("longitude", T.StringType()),
+    T.StructField("generationtime_ms", T.StringType()),
+    T.StructField("utc_offset_seconds", T.StringType()),
     T.StructField("timezone", T.StringType()),
     T.StructField("timezone_abbreviation", T.StringType()),
-    T.StructField("elevation", T.DoubleType()),
+    T.StructField("elevation", T.StringType()),
     T.StructField("daily_units", T.MapType(T.StringType(), T.StringType())),
     T.StructField("daily", T.StructType([
         T.StructField("time", T.ArrayType(T.StringType())),
@@ -59,7 +56,6 @@ PAYLOAD = T.StructType([
         T.StructField("precipitation_sum", T.ArrayType(T.StringType())),
         T.StructField("wind_speed_10m_max", T.ArrayType(T.StringType())),
     ])),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
 
 SILVER = T.StructType([

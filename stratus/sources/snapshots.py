@@ -12,22 +12,19 @@ from pyspark.sql import functions as F
 
 from stratus.config import DAILY_VARIABLES, EXPECTED_UNITS, MEASURE_COLUMNS
 from stratus.functions.parsing import city_from_file, coerce_measure, date_status, parse_iso_date
-from stratus.sources.schemas import CORRUPT_COLUMN, PAYLOAD
-from stratus.sources.tables import spread
+from stratus.sources.schemas import PAYLOAD
 
-# A payload is one JSON object: it opens with '{' and closes with '}' around
-# optional JSON white space. The parser itself would stop after a complete
-# object and ignore trailing text.
+# A payload is one JSON object, so it opens with '{' after optional JSON white space.
 _OBJECT_OPEN = r"^[ \t\r\n]*\{"
-_OBJECT_CLOSE = r"\}[ \t\r\n]*$"
 
 
 def succeeded(status: Column | None = None) -> Column:
     return F.coalesce((status if status is not None else F.col("http_status")) == 200, F.lit(False))
 
 
-def fetch_attempts(snapshots: DataFrame) -> DataFrame:
-    """One row per attempt (distinct ``source_file``), with its least ``landed_at``.
+def fetch_attempts(snapshots: DataFrame, *more: Column) -> DataFrame:
+    """One row per attempt (distinct ``source_file``), with its least ``landed_at``
+    and ``more`` aggregates.
 
     Copies agree on everything but the landing time, so ``min`` keeps the result
     independent of the order rows arrive in.
@@ -38,6 +35,7 @@ def fetch_attempts(snapshots: DataFrame) -> DataFrame:
         F.min("http_status").alias("http_status"),
         F.min("error").alias("error"),
         F.min("landed_at").alias("landed_at"),
+        *more,
     ).withColumn("city", city_from_file("source_file"))
 
 
@@ -65,9 +63,8 @@ def stored_copies(snapshots: DataFrame) -> DataFrame:
     """Successful replies with a body, re-delivered copies included, without a
     shuffle. For consumers that copies cannot change (newest version, distinct
     counts, minima and maxima) or that de-duplicate a small per-file summary
-    instead of the body. Parsing follows directly, so a table read in fewer
-    splits than the cluster has cores is spread first."""
-    return spread(snapshots.where(succeeded() & F.col("payload").isNotNull())).select(
+    instead of the body."""
+    return snapshots.where(succeeded() & F.col("payload").isNotNull()).select(
         "source_file", "location_id", "run_ts", "payload", "landed_at", city_from_file("source_file").alias("city")
     )
 
@@ -92,7 +89,8 @@ def stored_files(snapshots: DataFrame) -> DataFrame:
 
 def parse_payload(files: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Adds ``doc`` (the payload under the declared schema) and ``parsed`` (1 when
-    the payload is one valid JSON object, else 0; then ``doc`` is NULL).
+    the payload is one valid JSON object, else 0; then ``doc`` is NULL). A field of
+    another type than declared is NULL, the others keep their values.
 
     The payload is parsed once; later columns read fields of ``doc``. Callers keep
     conditions on ``doc`` inside expressions (``when``, generators over a NULL
@@ -100,14 +98,11 @@ def parse_payload(files: DataFrame, payload_col: str = "payload") -> DataFrame:
     pushes a filter below this projection and would repeat the parse in it.
     """
     p = F.col(payload_col)
-    doc = F.from_json(p, PAYLOAD, {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE"})
-    ok = (
-        p.isNotNull()
-        & p.rlike(_OBJECT_OPEN)
-        & p.rlike(_OBJECT_CLOSE)
-        & F.col("_doc").isNotNull()
-        & F.col(f"_doc.{CORRUPT_COLUMN}").isNull()
-    )
+    # In brackets, one valid object is an array of one element; text after it, a second
+    # object or a missing end make the array invalid or longer.
+    listed = F.try_parse_json(F.concat(F.lit("["), p, F.lit("]")))
+    ok = p.rlike(_OBJECT_OPEN) & listed.isNotNull() & F.try_variant_get(listed, "$[1]", "string").isNull()
+    doc = F.from_json(p, PAYLOAD)
     return (
         files.withColumn("_doc", doc)
         .withColumn("parsed", F.when(ok, F.lit(1)).otherwise(F.lit(0)))
@@ -134,10 +129,10 @@ def envelope(parsed_files: DataFrame) -> DataFrame:
         "source_file",
         "city",
         F.col("parsed").cast("int").alias("parsed"),
-        doc["latitude"].alias("latitude"),
-        doc["longitude"].alias("longitude"),
-        doc["elevation"].alias("elevation"),
-        doc["utc_offset_seconds"].alias("utc_offset_seconds"),
+        coerce_measure(doc["latitude"]).alias("latitude"),
+        coerce_measure(doc["longitude"]).alias("longitude"),
+        coerce_measure(doc["elevation"]).alias("elevation"),
+        coerce_measure(doc["utc_offset_seconds"]).cast("int").alias("utc_offset_seconds"),
         doc["timezone"].alias("timezone"),
         F.when(time.isNotNull(), F.size(time)).cast("int").alias("n_days"),
         F.when(F.col("parsed") == 1, units_ok(doc)).cast("int").alias("units_ok"),
@@ -166,8 +161,8 @@ def flatten_days(parsed_files: DataFrame) -> DataFrame:
     rows = parsed_files.select(
         "source_file",
         "city",
-        F.col("doc")["latitude"].alias("latitude"),
-        F.col("doc")["longitude"].alias("longitude"),
+        coerce_measure(F.col("doc")["latitude"]).alias("latitude"),
+        coerce_measure(F.col("doc")["longitude"]).alias("longitude"),
         F.col("doc")["timezone"].alias("timezone"),
         F.inline(F.transform(daily["time"], element)),
     )

@@ -88,19 +88,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def cluster_by(df: DataFrame, col: str, by_range: bool = False) -> DataFrame:
-    """Groups rows by ``col`` before a partitioned write, so each folder gets one
-    file instead of one per task. The count is the session's shuffle-partition
-    count, given explicitly so adaptive execution keeps the writes parallel.
-
-    Use ``by_range`` right after an aggregate keyed by ``col``: a hash repartition
-    on that key would be dropped as redundant, and adaptive execution would then
-    merge a small result into one task that writes every folder in turn. Range
-    partitioning is kept, at the cost of a sampling pass, and gives each task a
-    contiguous run of folders.
+def cluster_by(df: DataFrame, *cols: str, by_range: bool = False) -> DataFrame:
+    """Groups rows by the first of ``cols``, the partition column of the write that
+    follows, so that folders get few files, without giving any folder to one task alone.
+
+    By default adaptive execution balances the tasks: it splits a large partition and
+    merges small ones. With ``by_range`` rows are dealt in ranges of all ``cols``, at the
+    cost of a sampling pass; many small folders are then still written in parallel.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, col) if by_range else df.repartition(n, col)
+    if by_range:
+        return df.repartitionByRange(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols)
+    return df.hint("rebalance", F.col(cols[0]))
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str, dynamic: bool = True) -> None:

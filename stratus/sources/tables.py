@@ -15,22 +15,6 @@ _SCHEMAS = {
 }
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads rows over the cluster's cores when a scan yields fewer partitions
-    than that, so CPU-heavy work after it (JSON parsing, text coercion) runs in
-    parallel. A table stored in many files already scans in at least that many
-    splits, and then nothing is shuffled."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the scan's splits keep the scan as it is.
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df
-
-
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 

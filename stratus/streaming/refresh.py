@@ -122,9 +122,9 @@ def merge_latest(spark: SparkSession, store: LayerStore, rows: DataFrame, batch_
     merged_path = store.path(f"_staging/latest/batch_id={batch_id}")
     latest_per_key(candidates).write.mode("overwrite").parquet(merged_path)
     merged = spark.read.schema(schemas.SILVER).parquet(merged_path)
-    storage.write_partitioned(storage.cluster_by(merged, "date"), latest_path, "date")
+    storage.write_partitioned(storage.cluster_by(merged, "date", "city", by_range=True), latest_path, "date")
     gold = enrich(merged)
-    storage.write_partitioned(storage.cluster_by(gold, "date"), store.path("gold"), "date")
+    storage.write_partitioned(storage.cluster_by(gold, "date", "city", by_range=True), store.path("gold"), "date")
     summary = aggregates.daily_summary(gold)
     storage.write_partitioned(storage.cluster_by(summary, "date", by_range=True), store.path("summary"), "date")
 

@@ -40,14 +40,14 @@ def test_parse_iso_date_and_status(spark):
 
 
 def test_city_from_file(spark):
-    names = ["new york_weather_2026-03-31T21-35-47.json", "a+b_weather_2026-03-31T21-35-47.json",
+    names = ["new york_weather_2026-01-12T07-00-00.json", "a+b_weather_2026-01-12T07-00-00.json",
              "plain.json", "x_weather_y_weather_z.json", "Port Karévell _weather_2025-01-01T00-00-00.json"]
     assert one_col(spark, names, city_from_file) == ["new york", "a+b", "plain", "x", "Port Karévell "]
 
 
 def test_snapshot_name(spark):
-    df = spark.createDataFrame([("new york", dt.datetime(2026, 3, 31, 21, 35, 47))], "c string, t timestamp_ntz")
-    assert df.select(snapshot_name("c", "t")).first()[0] == "new york_weather_2026-03-31T21-35-47.json"
+    df = spark.createDataFrame([("new york", dt.datetime(2026, 1, 12, 7, 0, 0))], "c string, t timestamp_ntz")
+    assert df.select(snapshot_name("c", "t")).first()[0] == "new york_weather_2026-01-12T07-00-00.json"
 
 
 @pytest.mark.parametrize("as_of,start", [("2026-03-03", "2026-02-24"), ("2025-07-01", "2025-06-24"),

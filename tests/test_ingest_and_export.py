@@ -15,7 +15,7 @@ from tests import sample
 
 def fake_transport(request):
     """Made-up service for the test: answers from the sample, fails one city."""
-    if request["city"] == "oshawa":
+    if request["city"] == "brinmouth":
         raise ConnectionError("connection reset by peer")
     if request["latitude"] is None or request["longitude"] is None:
         return 400, "Bad Request", json.dumps({"error": True, "reason": "missing coordinates"})
@@ -24,36 +24,36 @@ def fake_transport(request):
 
 def test_one_failed_location_leaves_the_others(spark):
     locs = spark.createDataFrame(
-        [(1, "barrie", 44.39, -79.69), (2, "oshawa", 43.89, -79.05), (3, "toronto", 43.65, -79.38),
-         (4, "Toronto ", None, None)],
+        [(1, "alderby", 10.0, 20.0), (2, "brinmouth", 11.0, 21.0), (3, "corriedale", 12.0, 22.0),
+         (4, "Corriedale ", None, None)],
         schemas.LOCATIONS,
     )
-    plan = request_plan(locs, "2026-03-31")
-    assert {r.start_date for r in plan.collect()} == {"2026-03-24"}
+    plan = request_plan(locs, "2026-01-12")
+    assert {r.start_date for r in plan.collect()} == {"2026-01-05"}
     root = tempfile.mkdtemp(prefix="ingest-")
-    run = dt.datetime(2026, 3, 31, 21, 35, 47)
+    run = dt.datetime(2026, 1, 12, 7, 0, 0)
     replies = fetch_replies(plan, fake_transport, run, parallelism=2)
     replies.write.parquet(f"{root}/replies")
     stored = spark.read.parquet(f"{root}/replies")
     layers.store_bronze(stored, root)
     bronze = layers.read_bronze(spark, root).collect()
     errors = spark.read.parquet(f"{root}/fetch_errors").collect()
-    assert sorted(r.city for r in bronze) == ["barrie", "toronto"]
+    assert sorted(r.city for r in bronze) == ["alderby", "corriedale"]
     assert {r.source_file for r in bronze} == {
-        "barrie_weather_2026-03-31T21-35-47.json", "toronto_weather_2026-03-31T21-35-47.json"}
-    assert sorted((r.city, r.http_status) for r in errors) == [("Toronto ", 400), ("oshawa", None)]
-    assert "ConnectionError" in [r.error for r in errors if r.city == "oshawa"][0]
+        "alderby_weather_2026-01-12T07-00-00.json", "corriedale_weather_2026-01-12T07-00-00.json"}
+    assert sorted((r.city, r.http_status) for r in errors) == [("Corriedale ", 400), ("brinmouth", None)]
+    assert "ConnectionError" in [r.error for r in errors if r.city == "brinmouth"][0]
 
     # A second run, then a rerun of the first: only the first run's partition changes.
-    run2 = dt.datetime(2026, 4, 1, 21, 0, 0)
+    run2 = dt.datetime(2026, 1, 13, 21, 0, 0)
     layers.store_bronze(fetch_replies(plan.where(F.col("location_id") == 1), fake_transport, run2, 1), root)
-    rerun = stored.where(F.col("city") == "barrie")
+    rerun = stored.where(F.col("city") == "alderby")
     layers.store_bronze(rerun, root)
     after = layers.read_bronze(spark, root).collect()
     assert sorted(r.source_file for r in after) == [
-        "barrie_weather_2026-03-31T21-35-47.json", "barrie_weather_2026-04-01T21-00-00.json"]
+        "alderby_weather_2026-01-12T07-00-00.json", "alderby_weather_2026-01-13T21-00-00.json"]
     runs = sorted(d for d in os.listdir(f"{root}/bronze") if d.startswith("run_id="))
-    assert runs == ["run_id=2026-03-31T21-35-47", "run_id=2026-04-01T21-00-00"]
+    assert runs == ["run_id=2026-01-12T07-00-00", "run_id=2026-01-13T21-00-00"]
 
 
 def test_csv_round_trip_keeps_values(spark):

@@ -18,7 +18,7 @@ from tests import sample
 def test_json_folder_names_cities_from_file_names(spark):
     folder = tempfile.mkdtemp(prefix="bronze-json-")
     run = sample.RUNS[0]
-    for city, name in (("toronto", "new york"), ("oshawa", "a+b"), ("barrie", "plain")):
+    for city, name in (("corriedale", "new york"), ("brinmouth", "a+b"), ("alderby", "plain")):
         file_name = sample.file_name(name, run) if name != "plain" else "plain.json"
         with open(os.path.join(folder, file_name), "w", encoding="utf-8") as fh:
             fh.write(sample.payload(city))
@@ -29,14 +29,14 @@ def test_json_folder_names_cities_from_file_names(spark):
     rows = flatten_days(parse_payload(files))
     assert rows.count() == 24
     assert rows.where(F.col("city") == "new york").select("source_file").first()[0] == \
-        "new york_weather_2026-03-31T21-35-47.json"
+        "new york_weather_2026-01-12T07-00-00.json"
 
 
 def test_strict_mode_fails_on_quarantined_input(spark):
     # A made-up truncated reply for the test.
     rows = sample.snapshot_rows()[:2]
     broken = list(rows[0])
-    broken[0] = "broken_weather_2026-03-31T21-35-47.json"
+    broken[0] = "broken_weather_2026-01-12T07-00-00.json"
     broken[8] = broken[8][:40]
     snaps = spark.createDataFrame(rows + [tuple(broken)], schemas.SNAPSHOTS)
     out = tempfile.mkdtemp(prefix="strict-")
@@ -44,7 +44,7 @@ def test_strict_mode_fails_on_quarantined_input(spark):
         layers.store_silver(stored_files(snaps), f"{out}/silver", f"{out}/quarantine", strict=True)
     layers.store_silver(stored_files(snaps), f"{out}/silver", f"{out}/quarantine")
     q = layers.read_quarantine(spark, out).collect()
-    assert [(r.source_file, r.reason) for r in q] == [("broken_weather_2026-03-31T21-35-47.json", "unparsable_payload")]
+    assert [(r.source_file, r.reason) for r in q] == [("broken_weather_2026-01-12T07-00-00.json", "unparsable_payload")]
     assert layers.read_silver(spark, out).count() == 16
 
 
@@ -54,11 +54,11 @@ def test_window_refresh_touches_only_its_days(spark):
     layers.store_silver(stored_files(snaps), f"{out}/silver", f"{out}/quarantine", by_month=True)
     layers.refresh_gold(spark, out)
     before = {d: os.path.getmtime(os.path.join(out, "gold", d)) for d in os.listdir(f"{out}/gold") if d.startswith("date=")}
-    got = layers.refresh_window(spark, out, "2026-03-27", "2026-03-28")
+    got = layers.refresh_window(spark, out, "2026-01-08", "2026-01-09")
     assert got.count() == 6
     after = {d: os.path.getmtime(os.path.join(out, "gold", d)) for d in os.listdir(f"{out}/gold") if d.startswith("date=")}
     changed = sorted(d for d in before if after[d] != before[d])
-    assert changed == ["date=2026-03-27", "date=2026-03-28"]
+    assert changed == ["date=2026-01-08", "date=2026-01-09"]
     gold = layers.read_gold(spark, out)
     silver = spark.createDataFrame(
         flatten_days(parse_payload(stored_files(snaps))).drop("pos", "date_text", "date_status").collect(),
@@ -71,4 +71,26 @@ def test_distinct_cities_in_first_appearance_order(spark):
     gold = spark.createDataFrame(
         [(dt.date(2025, 1, 2), "b"), (dt.date(2025, 1, 1), "c"), (dt.date(2025, 1, 2), "a"), (None, "d")],
         "date date, city string")
-    assert [r.city for r in aggregates.distinct_cities(gold).collect()] == ["c", "a", "b", "d"]
+    assert [r.city for r in aggregates.distinct_cities(gold).orderBy("position").collect()] == ["c", "a", "b", "d"]
+
+
+def test_days_that_leave_silver_leave_gold(spark, tmp_path):
+    out = str(tmp_path)
+    rows = [(dt.date(2026, 1, d), "a", 1.0, 2.0, "UTC", 3.0, 1.0, 0.0, 5.0, "a_weather_x.json", 2.0) for d in (5, 6, 7)]
+
+    def store(days):
+        kept = spark.createDataFrame([r for r in rows if r[0].day in days], schemas.SILVER)
+        kept.withColumn("month", F.trunc("date", "month")).write.mode("overwrite").partitionBy("month").parquet(f"{out}/silver")
+
+    def stored_days():
+        return [sorted(r.date.day for r in read(spark, out).collect()) for read in (layers.read_gold, layers.read_summary)]
+
+    store({5, 6, 7})
+    layers.refresh_gold(spark, out)
+    assert stored_days() == [[5, 6, 7]] * 2
+    store({5, 7})
+    layers.refresh_window(spark, out, "2026-01-06", "2026-01-06")
+    assert stored_days() == [[5, 7]] * 2
+    store({7})
+    layers.refresh_gold(spark, out)
+    assert stored_days() == [[7]] * 2

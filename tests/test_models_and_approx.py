@@ -57,11 +57,12 @@ def test_ols_matches_numpy(gold):
 
 
 def test_ar1_forecast_matches_closed_form(gold):
-    out = models.ar1_forecast(gold, horizon=3, fit_days=None).where("city = 'a'").orderBy("horizon").collect()
+    out = models.ar1_forecast(gold, horizon=3).where("city = 'a'").orderBy("horizon").collect()
     pdf = gold.where("city = 'a' AND date IS NOT NULL").orderBy("date").toPandas()
     x, y = pdf.temp_min_celsius.values[:-1], pdf.temp_min_celsius.values[1:]
-    phi = np.cov(x, y, bias=True)[0, 1] / np.var(x)
-    a = y.mean() - phi * x.mean()
+    weights = 0.5 ** (np.arange(len(x), 0, -1) / 30)
+    phi = np.cov(x, y, aweights=weights)[0, 1] / np.cov(x, aweights=weights)
+    a = np.average(y, weights=weights) - phi * np.average(x, weights=weights)
     last = pdf.temp_min_celsius.values[-1]
     for r in out:
         h = r.horizon

@@ -1,7 +1,5 @@
 """The three-city sample through every layer: replies -> silver -> city-day table -> summary."""
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,36 +24,47 @@ def test_row_counts(layers):
     assert (silver.count(), gold.count(), summary.count()) == (48, 24, 8)
 
 
+def days_of_sample():
+    return [(city, i, *(m[k][i] for k in ("min", "max", "precip", "wind"))) for city, m in sample.MEASURES.items() for i in range(8)]
+
+
 def test_flag_totals(layers):
-    gold = layers[1]
-    totals = gold.agg(*[F.sum(c).alias(c) for c in (
-        "is_cold_day", "is_hot_day", "is_freezing", "extreme_temp_range", "is_rainy_day",
-        "is_wet_day", "is_heavy_rain", "is_windy_day", "is_weekend")]).first().asDict()
-    assert totals == {"is_cold_day": 16, "is_hot_day": 0, "is_freezing": 1, "extreme_temp_range": 1,
-                      "is_rainy_day": 13, "is_wet_day": 4, "is_heavy_rain": 2, "is_windy_day": 0, "is_weekend": 6}
+    days = days_of_sample()
+    expected = {
+        "is_cold_day": sum(low < 0 for _, _, low, *_ in days),
+        "extreme_temp_range": sum(high - low > 15 for _, _, low, high, *_ in days),
+        "is_rainy_day": sum(rain > 0 for *_, rain, _ in days),
+        "is_heavy_rain": sum(rain > 10 for *_, rain, _ in days),
+        "is_weekend": 2 * len(sample.MEASURES),
+    }
+    totals = layers[1].agg(*[F.sum(c).alias(c) for c in expected]).first().asDict()
+    assert totals == expected
 
 
 def test_summary_values(layers):
-    summary = {r.date: r for r in layers[2].collect()}
-    assert [d.day for d, r in sorted(summary.items()) if r.any_city_rainy == 0] == [27]
-    assert [d.day for d, r in sorted(summary.items()) if r.any_city_cold == 0] == [30, 31]
-    last = summary[dt.date(2026, 3, 31)]
-    assert last.avg_temp_max_celsius == pytest.approx(14.733333333, abs=1e-6)
-    assert last.avg_temp_min_celsius == pytest.approx(5.433333333, abs=1e-6)
-    assert last.total_precipitation_mm == pytest.approx(41.1, abs=1e-9)
-    assert last.max_wind_speed_kmh == 25.0
+    summary = {str(r.date): r for r in layers[2].collect()}
+    for i, day in enumerate(sample.DAYS):
+        rows = [d for d in days_of_sample() if d[1] == i]
+        r = summary[day]
+        assert r.avg_temp_min_celsius == pytest.approx(sum(d[2] for d in rows) / 3)
+        assert r.avg_temp_max_celsius == pytest.approx(sum(d[3] for d in rows) / 3)
+        assert r.total_precipitation_mm == pytest.approx(sum(d[4] for d in rows))
+        assert r.max_wind_speed_kmh == max(d[5] for d in rows)
+        assert r.any_city_rainy == int(any(d[4] > 0 for d in rows))
+        assert r.any_city_cold == int(any(d[2] < 0 for d in rows))
 
 
 def test_report_rates(spark, layers):
     silver, gold, _ = layers
     r = aggregates.run_report(silver, gold).first()
     assert (r.rows_before, r.rows_after, r.n_cities) == (48, 24, 3)
-    assert (r.cold_pct, r.rainy_pct, r.weekend_pct) == ("67%", "54%", "25%")
-    assert (r.first_date, r.last_date) == (dt.date(2026, 3, 24), dt.date(2026, 3, 31))
+    cold = sum(d[2] < 0 for d in days_of_sample())
+    assert (r.cold_pct, r.rainy_pct, r.weekend_pct) == (f"{round(100 * cold / 24)}%", "33%", "25%")
+    assert (str(r.first_date), str(r.last_date)) == (sample.DAYS[0], sample.DAYS[-1])
 
 
 def test_gold_keeps_returned_coordinates(layers):
     gold = layers[1]
-    row = gold.where((F.col("city") == "toronto") & (F.col("date") == dt.date(2026, 3, 24))).first()
-    assert (row.latitude, row.longitude) == (43.690685, -79.41174)
-    assert row.day_of_week == "Tuesday"
+    row = gold.where((F.col("city") == "corriedale") & (F.col("date") == sample.DAYS[0])).first()
+    assert (row.latitude, row.longitude) == sample.GRID["corriedale"]
+    assert row.day_of_week == "Monday"

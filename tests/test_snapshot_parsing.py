@@ -112,3 +112,27 @@ def test_coercion_audit_counts_every_position(dirty):
 def test_sample_replies_parse_cleanly(spark):
     files = parse_payload(stored_files(spark.createDataFrame(sample.snapshot_rows(), schemas.SNAPSHOTS)))
     assert audit.validation_problems(files).count() == 0
+
+
+def test_mistyped_fields_lose_only_themselves(spark):
+    body = ('{"latitude": 1.5, "utc_offset_seconds": 3600, "daily": {"time": ["2025-01-01"], '
+            '"temperature_2m_max": [4], "temperature_2m_min": [1]}}')
+    bodies = {  # made-up replies: latitude, offset, days and minimum that must survive
+        body: (1, 1.5, 3600, 1, [1.0]),
+        body.replace("1.5", '"n/a"'): (1, None, 3600, 1, [1.0]),
+        body.replace("3600", "3600.0"): (1, 1.5, 3600, 1, [1.0]),
+        body.replace("[4]", "4"): (1, 1.5, 3600, 1, [1.0]),
+        '{"latitude": 1.5, "daily": []}': (1, 1.5, None, None, []),
+        f"{body} {body}": (0, None, None, None, []),
+        f"{body},{body}": (0, None, None, None, []),
+        body[:40]: (0, None, None, None, []),
+    }
+    files = spark.createDataFrame([(str(i), "x", b) for i, b in enumerate(bodies)], "source_file string, city string, payload string")
+    parsed = parse_payload(files)
+    seen = {r.source_file: r for r in envelope(parsed).collect()}
+    minima = {}
+    for r in flatten_days(parsed).collect():
+        minima.setdefault(r.source_file, []).append(r.temp_min_celsius)
+    for i, expected in enumerate(bodies.values()):
+        r = seen[str(i)]
+        assert (r.parsed, r.latitude, r.utc_offset_seconds, r.n_days, minima.get(str(i), [])) == expected, i
