@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stratus.operators import aggregates
 from stratus.operators.gold import city_day_table
 from stratus.plans import layers
-from stratus.sources import schemas
+from stratus.sources import schemas, storage
 from stratus.sources.snapshots import flatten_days, parse_payload, read_json_folder, stored_files
 from tests import sample
 
@@ -94,3 +94,38 @@ def test_days_that_leave_silver_leave_gold(spark, tmp_path):
     store({7})
     layers.refresh_gold(spark, out)
     assert stored_days() == [[7]] * 2
+
+
+def test_one_large_month_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(20_000).select(F.lit("2026-01-05").cast("date").alias("month"), F.sha2(F.col("id").cast("string"), 256))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "64k")
+    try:
+        storage.cluster_by(rows.repartition(8), "month").write.partitionBy("month").parquet(f"{tmp_path}/t")
+    finally:
+        spark.conf.unset(size)
+    assert len(list(tmp_path.glob("t/month=*/*.parquet"))) > 1
+
+
+def test_channel_comparison(spark):
+    schema = "date date, city string, temp_min_celsius double, temp_max_celsius double"
+    days = [dt.date(2026, 1, d) for d in (5, 6, 7)]
+    first = spark.createDataFrame([(days[0], "a", 1.0, 5.0), (days[1], "a", 4.0, None), (None, "a", 9.0, 9.0)], schema)
+    second = spark.createDataFrame([(days[0], "a", 2.0, 5.0), (days[1], "a", 1.0, 3.0), (days[2], "b", 1.0, 3.0)], schema)
+    found = {r.city: tuple(r)[1:] for r in aggregates.compare_channels(first, second).collect()}
+    assert found["a"] == (2, 2, 2, 1.0, pytest.approx(5**0.5), 0.0, 0.0)
+    assert found["b"] == (0, 1, 0, None, None, None, None)
+
+
+def test_ingest_run_stores_good_replies_only(spark, tmp_path):
+    run = dt.datetime(2026, 1, 12, 6)
+    replies = spark.createDataFrame(
+        [(f"{c}_weather_x.json", i, c, run, status, None, body) for i, (c, status, body) in enumerate(
+            [("a", 200, "{}"), ("b", 200, "{"), ("c", 503, None), ("d", None, None)])],
+        "source_file string, location_id long, city string, run_ts timestamp_ntz, http_status int, error string, payload string",
+    )
+    outcome = {r.city: r for r in layers.run_ingest(replies, str(tmp_path)).collect()}
+    assert {c: (r.stored, r.http_status, r.error is None) for c, r in outcome.items()} == {
+        "a": (1, 200, True), "b": (0, 200, False), "c": (0, 503, False), "d": (0, None, False)}
+    assert [r.city for r in layers.read_bronze(spark, str(tmp_path)).collect()] == ["a"]
+    assert spark.read.parquet(f"{tmp_path}/fetch_errors").count() == 3
