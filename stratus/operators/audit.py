@@ -29,9 +29,9 @@ def _any(conds: list[Column]) -> Column:
     return out
 
 
-def validation_problems(parsed_files: DataFrame) -> DataFrame:
-    """One row per (file, problem) found; clean files give no row. An unparsable
-    file is reported only as such."""
+def file_problems() -> Column:
+    """The problems of a parsed file, an array that is empty for a clean one. An
+    unparsable file is reported only as such."""
     doc = F.col("doc")
     time = doc["daily"]["time"]
     n = F.size(time)
@@ -48,10 +48,37 @@ def validation_problems(parsed_files: DataFrame) -> DataFrame:
         "long_array": has_time & _any([a.isNotNull() & (F.size(a) > n) for a in arrays]),
         "nonstandard_unit": (F.col("parsed") == 1) & (units_ok(doc) == 0),
     }
-    found = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(name)) for name, c in checks.items()]))
-    # Copies of a file report the same problems; only the small problem rows are
-    # de-duplicated.
-    return parsed_files.select("source_file", "city", F.explode(found).alias("problem")).distinct()
+    return F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(name)) for name, c in checks.items()]))
+
+
+def validation_problems(parsed_files: DataFrame) -> DataFrame:
+    """One row per (file, problem) found; clean files give no row. Copies of a file report
+    the same problems; only the small problem rows are de-duplicated."""
+    return parsed_files.select("source_file", "city", F.explode(file_problems()).alias("problem")).distinct()
+
+
+def judge_runs(parsed_files: DataFrame) -> DataFrame:
+    """One row per run: its files, how many have a problem, whether the run is accepted
+    (none has), the first faulty file with its first problem, and the silver rows that an
+    accepted run yields. Each copy of a file is reduced to its problems before copies are
+    removed."""
+    per_file = parsed_files.select(
+        "run_ts", "source_file", file_problems().alias("problems"), F.size(F.col("doc")["daily"]["time"]).alias("days")
+    ).dropDuplicates(["source_file"])
+    faulty = F.size("problems") > 0
+    runs = per_file.groupBy("run_ts").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(faulty).alias("bad_files"),
+        F.min(F.when(faulty, F.struct("source_file", F.col("problems")[0].alias("problem")))).alias("first"),
+        F.sum("days").alias("days"),
+    )
+    clean = F.col("bad_files") == 0
+    return runs.select(
+        "run_ts", "files", "bad_files", F.when(clean, 1).otherwise(0).alias("accepted"),
+        F.col("first.source_file").alias("first_bad_file"),
+        F.when(clean, F.col("days")).otherwise(0).cast("long").alias("silver_rows"),
+        F.col("first.problem").alias("first_problem"),
+    )
 
 
 def assert_valid(problems: DataFrame) -> None:

@@ -130,3 +130,9 @@ def source_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     fetched = city_day_table(_copies_silver(spark, tables_dir).drop("pos"))
     reported = city_day_table(silver_from_reports(tables.daily_reports(spark, tables_dir)))
     return aggregates.compare_channels(fetched, reported)
+
+
+def backfill_plan(spark: SparkSession, tables_dir: str, first: str = "2025-01-01", last: str = "2025-12-31") -> DataFrame:
+    """The archive requests that would fill every gap of the year's city-day table, over
+    both channels."""
+    return fetch.backfill_requests(tables.locations(spark, tables_dir), combined_gold(spark, tables_dir), first, last)

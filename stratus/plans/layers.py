@@ -24,15 +24,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.config import FILE_STAMP_FORMAT, GOLD_COLUMNS, SILVER_COLUMNS, SUMMARY_COLUMNS
+from stratus.config import FILE_STAMP_FORMAT, GOLD_COLUMNS, MEASURES, SILVER_COLUMNS, SUMMARY_COLUMNS
 from stratus.operators import aggregates, fetch
-from stratus.operators.audit import assert_valid, validation_problems
+from stratus.operators.audit import assert_valid, judge_runs, validation_problems
 from stratus.operators.dedup import latest_per_key
 from stratus.operators.fetch import request_plan, split_replies
 from stratus.operators.gold import enrich
+from stratus.operators.units import odd_units, restate
 from stratus.sources import schemas, storage, tables
 from stratus.sources.reports import rejected, silver_from_reports, typed_reports
-from stratus.sources.snapshots import fetch_attempts, flatten_days, parse_payload, stored_files, succeeded
+from stratus.sources.snapshots import (
+    fetch_attempts, flatten_days, parse_payload, read_json_folder, stored_copies, stored_files, succeeded,
+)
 
 
 def _p(root: str, name: str) -> str:
@@ -167,6 +170,35 @@ def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_silver(spark, out)
 
 
+def load_clean_runs(snapshots: DataFrame, out_root: str) -> DataFrame:
+    """Loads silver run by run in strict mode and returns the verdict on every run.
+
+    A run with any faulty file writes nothing; its verdict names a file and the problem.
+    Silver is partitioned by run here, so loading a run again replaces its rows.
+    """
+    verdicts = storage.saved(judge_runs(parse_payload(stored_copies(snapshots))), "run-verdicts")
+    clean = snapshots.join(verdicts.where("accepted = 1"), "run_ts", "left_semi")
+    rows = flatten_days(parse_payload(stored_files(clean)), "run_ts").select(
+        *SILVER_COLUMNS, F.date_format("run_ts", FILE_STAMP_FORMAT).alias("run_id")
+    )
+    storage.write_partitioned(storage.cluster_by(rows, "run_id", "source_file", by_range=True), _p(out_root, "silver"), "run_id")
+    return verdicts
+
+
+def strict_silver_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the silver rows of the runs without a faulty file; one row per run tells
+    whether it was accepted."""
+    out = storage.new_run_dir(spark, "strict-silver")
+    return load_clean_runs(tables.snapshots(spark, tables_dir), out).drop("first_problem")
+
+
+def json_folder_to_silver(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
+    """Silver from a folder of reply files, one JSON document per ``*.json`` file named by
+    city and run. Replaces silver and the quarantine under ``out_root``; returns silver."""
+    store_silver(read_json_folder(spark, folder), _p(out_root, "silver"), _p(out_root, "quarantine"), by_month=True)
+    return read_silver(spark, out_root)
+
+
 # ------------------------------------------------------------------ gold ----
 
 def write_gold(gold: DataFrame, out_root: str, days: Column | None = None) -> None:
@@ -240,6 +272,28 @@ def refresh_date_range(spark: SparkSession, tables_dir: str,
     return refresh_window(spark, out, first, last)
 
 
+def repair_units(spark: SparkSession, out_root: str, odd: DataFrame) -> DataFrame:
+    """Rebuilds gold and the summary from stored silver with the measures of the files in
+    ``odd`` restated in standard units, and returns the restated city-days.
+
+    Silver keeps the delivered values, so a second repair gives the same tables.
+    """
+    rows = storage.saved(restate(latest_per_key(read_silver(spark, out_root)), odd), "unit-repair")
+    write_gold(enrich(rows), out_root)
+    return rows.where("restated").select(
+        "date", "city", "source_file", *MEASURES, "temp_range_celsius", "flags_changed"
+    )
+
+
+def unit_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the layers of all snapshots with every value in °C, mm and km/h, and returns
+    the city-days that had been delivered in other units."""
+    out = storage.new_run_dir(spark, "unit-repair")
+    snapshots = tables.snapshots(spark, tables_dir)
+    store_silver(stored_files(snapshots), _p(out, "silver"), _p(out, "quarantine"), by_month=True)
+    return repair_units(spark, out, odd_units(parse_payload(stored_copies(snapshots))))
+
+
 # ------------------------------------------------------------------ feed ----
 
 def silver_to_gold(spark: SparkSession, daily_reports: DataFrame, out_root: str) -> DataFrame:

@@ -261,14 +261,53 @@ SELECT date, avg(temp_max_celsius) AS avg_temp_max_celsius, avg(temp_min_celsius
        max(is_rainy_day)::INTEGER AS any_city_rainy, max(is_cold_day)::INTEGER AS any_city_cold
 FROM gold WHERE date IS NOT NULL GROUP BY date"""
 
-COMBINED_GOLD_SQL = (
+_COMBINED_GOLD = (
     f"WITH {FILES_CTE}, {SNAPSHOT_ROWS_CTE}, {FEED_TYPED_CTE}, {SILVER_CTE}, "
     + LATEST_CTE.replace("FROM silver)", "FROM (SELECT * FROM snap_silver UNION ALL SELECT * FROM silver))")
     + ", "
     + GOLD_CTE
-    + " SELECT * FROM gold"
 )
 
+COMBINED_GOLD_SQL = f"{_COMBINED_GOLD} SELECT * FROM gold"
+
+BACKFILL_PLAN_SQL = f"""{_COMBINED_GOLD},
+days AS (SELECT range::DATE AS day FROM range(DATE '2025-01-01', DATE '2026-01-01', INTERVAL 1 DAY)),
+complete AS (
+  SELECT city, date FROM gold
+  WHERE temp_max_celsius IS NOT NULL AND temp_min_celsius IS NOT NULL
+    AND precipitation_mm IS NOT NULL AND wind_speed_max_kmh IS NOT NULL),
+gaps AS (
+  SELECT l.*, day, day - row_number() OVER (PARTITION BY location_id ORDER BY day)::INTEGER AS island
+  FROM locations l CROSS JOIN days ANTI JOIN complete c ON c.city = l.city AND c.date = day)
+SELECT location_id, city, lat AS latitude, lon AS longitude, min(day)::VARCHAR AS start_date, max(day)::VARCHAR AS end_date,
+       'temperature_2m_max,temperature_2m_min,precipitation_sum,wind_speed_10m_max' AS daily, 'auto' AS timezone
+FROM gaps GROUP BY location_id, city, lat, lon, island"""
+
+UNIT_REPAIR_SQL = f"""{_SNAP_GOLD},
+units AS (
+  SELECT source_file, json_extract_string(payload, '$.daily_units.temperature_2m_max') AS u_max,
+         json_extract_string(payload, '$.daily_units.temperature_2m_min') AS u_min,
+         json_extract_string(payload, '$.daily_units.precipitation_sum') AS u_rain,
+         json_extract_string(payload, '$.daily_units.wind_speed_10m_max') AS u_wind
+  FROM parsed WHERE ok = 1),
+restated AS (
+  SELECT l.date, l.city, l.source_file,
+         CASE u_max WHEN '°C' THEN temp_max_celsius WHEN '°F' THEN (temp_max_celsius - 32) / 1.8 END AS hi,
+         CASE u_min WHEN '°C' THEN temp_min_celsius WHEN '°F' THEN (temp_min_celsius - 32) / 1.8 END AS lo,
+         CASE u_rain WHEN 'mm' THEN precipitation_mm WHEN 'inch' THEN precipitation_mm * 25.4 END AS rain,
+         CASE u_wind WHEN 'km/h' THEN wind_speed_max_kmh WHEN 'mph' THEN wind_speed_max_kmh * 1.609344 END AS wind
+  FROM latest l JOIN units USING (source_file)
+  WHERE (u_max = '°C' AND u_min = '°C' AND u_rain = 'mm' AND u_wind = 'km/h') IS NOT TRUE)
+SELECT r.date, r.city, r.source_file, hi AS temp_max_celsius, lo AS temp_min_celsius, rain AS precipitation_mm,
+       wind AS wind_speed_max_kmh, hi - lo AS temp_range_celsius,
+       (((is_cold_day = 1) <> coalesce(lo < 0, false))::INTEGER + ((is_hot_day = 1) <> coalesce(hi > 20, false))::INTEGER
+        + ((is_freezing = 1) <> coalesce(lo <= -10, false))::INTEGER
+        + ((extreme_temp_range = 1) <> coalesce(hi - lo > 15, false))::INTEGER
+        + ((is_rainy_day = 1) <> coalesce(rain > 0, false))::INTEGER + ((is_wet_day = 1) <> coalesce(rain > 5, false))::INTEGER
+        + ((is_heavy_rain = 1) <> coalesce(rain > 10, false))::INTEGER
+        + ((is_windy_day = 1) <> coalesce(wind > 30, false))::INTEGER)::INTEGER AS flags_changed
+FROM restated r JOIN gold g ON g.city = r.city AND g.date IS NOT DISTINCT FROM r.date"""
+
 BRONZE_SCAN_SQL = f"""WITH {FILES_CTE}
 SELECT source_file, city, ok::INTEGER AS parsed,
        CASE WHEN ok = 1 THEN TRY_CAST(json_extract_string(payload, '$.latitude') AS DOUBLE) END AS latitude,

@@ -139,8 +139,9 @@ def envelope(parsed_files: DataFrame) -> DataFrame:
     )
 
 
-def flatten_days(parsed_files: DataFrame) -> DataFrame:
-    """One row per element of ``daily.time`` of every parsed file.
+def flatten_days(parsed_files: DataFrame, *carried: str) -> DataFrame:
+    """One row per element of ``daily.time`` of every parsed file, with the file's columns
+    ``carried``.
 
     The measure at the same position is taken from each array; a short or absent
     array gives NULL and surplus elements are ignored. Rows carry ``pos``,
@@ -159,6 +160,7 @@ def flatten_days(parsed_files: DataFrame) -> DataFrame:
     # No filter on ``parsed``: a filter would be pushed below the parse and repeat it
     # for every use. An unparsed file has a NULL ``doc``, which generates no rows.
     rows = parsed_files.select(
+        *carried,
         "source_file",
         "city",
         coerce_measure(F.col("doc")["latitude"]).alias("latitude"),
@@ -177,6 +179,7 @@ def flatten_days(parsed_files: DataFrame) -> DataFrame:
         "pos",
         "date_text",
         date_status("date_text").alias("date_status"),
+        *carried,
     )
     return typed.withColumn("temp_range_celsius", F.col("temp_max_celsius") - F.col("temp_min_celsius"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stratus.operators import aggregates
 from stratus.operators.gold import city_day_table
+from stratus.operators.units import odd_units
 from stratus.plans import layers
 from stratus.sources import schemas, storage
 from stratus.sources.snapshots import flatten_days, parse_payload, read_json_folder, stored_files
@@ -129,3 +130,35 @@ def test_ingest_run_stores_good_replies_only(spark, tmp_path):
         "a": (1, 200, True), "b": (0, 200, False), "c": (0, 503, False), "d": (0, None, False)}
     assert [r.city for r in layers.read_bronze(spark, str(tmp_path)).collect()] == ["a"]
     assert spark.read.parquet(f"{tmp_path}/fetch_errors").count() == 3
+
+
+def test_a_faulty_file_aborts_its_run_alone(spark, tmp_path):
+    # A made-up truncated reply in the second run.
+    rows = sample.snapshot_rows()
+    rows[4] = (*rows[4][:8], rows[4][8][:40], rows[4][9])
+    snaps = spark.createDataFrame([*rows, rows[0]], schemas.SNAPSHOTS)
+    for _ in range(2):  # loading again adds nothing
+        first, second = layers.load_clean_runs(snaps, str(tmp_path)).orderBy("run_ts").collect()
+        assert tuple(first)[1:] == (3, 0, 1, None, 24, None)
+        assert tuple(second)[1:] == (3, 1, 0, rows[4][0], 0, "unparsable")
+        stored = layers.read_silver(spark, str(tmp_path))
+        assert stored.count() == 24 and stored.where(F.col("source_file").contains("08-30-00")).count() == 0
+
+
+def test_unit_repair_changes_odd_files_only_and_once(spark, tmp_path):
+    units = {"temperature_2m_max": "°F", "temperature_2m_min": "K", "precipitation_sum": "inch", "wind_speed_10m_max": "km/h"}
+    rows = sample.snapshot_rows(sample.RUNS[:1])
+    rows[1] = (*rows[1][:8], sample.payload("brinmouth", units), rows[1][9])
+    files = stored_files(spark.createDataFrame(rows, schemas.SNAPSHOTS))
+    out = str(tmp_path)
+    layers.store_silver(files, f"{out}/silver", f"{out}/quarantine", by_month=True)
+    odd = odd_units(parse_payload(files))
+    for _ in range(2):
+        repaired = layers.repair_units(spark, out, odd).orderBy("date").collect()
+        assert {r.city for r in repaired} == {"brinmouth"} and len(repaired) == 8
+        assert repaired[1].temp_max_celsius == (5.5 - 32) / 1.8 and repaired[1].precipitation_mm == 12 * 25.4
+        assert repaired[1].temp_min_celsius is None and repaired[1].wind_speed_max_kmh == 31.0
+        assert repaired[1].flags_changed == 1  # a cold day no longer, its minimum being unknown
+        gold = {(r.city, r.date): r for r in layers.read_gold(spark, out).collect()}
+        assert len(gold) == 24 and gold["brinmouth", repaired[1].date].is_cold_day == 0
+        assert gold["alderby", repaired[1].date].temp_min_celsius == -4.5

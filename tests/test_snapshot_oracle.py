@@ -19,12 +19,14 @@ CASES = [
     (bronze.request_plan, sql.REQUEST_PLAN_SQL),
     (bronze.out_of_order_landings, sql.OUT_OF_ORDER_LANDINGS_SQL),
     (bronze.combined_gold, sql.COMBINED_GOLD_SQL),
+    (bronze.backfill_plan, sql.BACKFILL_PLAN_SQL),
 ]
 
 STORED = [
     (layers.full_refresh, sql.FULL_REFRESH_SQL),
     (layers.refresh_date_range, sql.REFRESH_DATE_RANGE_SQL),
     (layers.bronze_to_silver, sql.BRONZE_TO_SILVER_SQL),
+    (layers.unit_repair, sql.UNIT_REPAIR_SQL),
 ]
 
 
