@@ -85,8 +85,13 @@ def learn_profiles(docs: DataFrame, per_language: int = 400) -> LanguageProfiles
     """Profiles from ``docs`` (``doc_id``, ``text``, ``lang``) with a language: at most
     ``per_language`` texts of each, picked by a hash of the id."""
     ids = docs.where("lang is not null").select("lang", "doc_id")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    # Hashes as evenly spread numbers from 0 to 1: a cut at four times the share needed
+    # leaves enough texts, and few enough to rank those of one language in one task.
+    spot = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
+    sizes = ids.groupBy("lang").agg(F.count("*").alias("texts"))
+    few = ids.withColumn("spot", spot).join(F.broadcast(sizes), "lang").where(F.col("spot") * F.col("texts") < 4 * per_language)
+    order = Window.partitionBy("lang").orderBy("spot", "doc_id")
+    picked = few.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
     examples = docs.select("doc_id", "text").join(F.broadcast(picked.select("doc_id", "lang")), "doc_id")
 
     def bundle(batches):
