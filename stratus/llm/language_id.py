@@ -101,7 +101,8 @@ def learn_profiles(docs: DataFrame, per_language: int = 400) -> LanguageProfiles
                 yield pd.DataFrame({"lang": [lang], "vector": [vectors[at].sum(axis=0)]})
 
     sums: dict[str, np.ndarray] = {}
-    for row in examples.mapInPandas(bundle, "lang string, vector array<float>").toLocalIterator():
+    # At most one short row per example text.
+    for row in examples.mapInPandas(bundle, "lang string, vector array<float>").collect():
         sums[row.lang] = sums.get(row.lang, 0) + np.asarray(row.vector, np.float32)
     languages = sorted(sums)
     vectors = np.array([sums[lang] for lang in languages], np.float32).reshape(-1, DIMENSIONS)
