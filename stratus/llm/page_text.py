@@ -4,8 +4,8 @@ Every page is read as a sequence of markup tokens, named by their place in the p
 Tokens with the same number of occurrences on every page of a host share an occurrence
 vector and form an equivalence class. Classes whose tokens stand once on a page are the
 template's frame; the others nest in the slots between them. A slot is page furniture
-if its markup says so, if it is mostly links, or if its text hardly changes while
-other slots do. What the remaining slots hold is extracted, from the article alone
+if its markup says so, if it is mostly links, or if its text hardly changes over the
+pages that hold it. What the remaining slots hold is extracted, from the article alone
 where the frame has one.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -49,8 +49,9 @@ FURNITURE_WORDS = frozenset(
 )
 HEADER = frozenset(("header", "masthead"))
 NAMES = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)|\bhidden\b", re.IGNORECASE)
-#: A slot is mostly links from this share of its text on, and constant below this share of
-#: the variety of the host's most varied slot, if that has at least so many texts.
+#: A slot is mostly links from this share of its text on, and constant if it has at most this
+#: share of distinct texts per different page that holds it, on hosts where some place has
+#: at least so many texts.
 LINKED, CONSTANT, VARIED = 0.6, 0.2, 10
 #: Tokens on fewer of a host's pages are not part of its template.
 SUPPORT = 0.02
@@ -110,9 +111,10 @@ def read(html: str) -> Iterator[tuple[Place, str | None, bool]]:
         yield stack[-1], html[at:], linked
 
 
-def page_tokens(html: str) -> Iterator[tuple[str, int, int, int, int, str]]:
+def page_tokens(html: str) -> Iterator[tuple[str, int, int, int, int, int, str]]:
     """Per path of a page: its elements, characters of text, those in links, a hash of the
-    text, and the article around it. Furniture by name needs no deduction and is left out."""
+    text, one of all the page's text that is not mostly links, by which copies of a page are
+    known, and the article around it. Furniture by name needs no deduction and is left out."""
     elements: Counter = Counter({"": 1})
     texts, links, articles = defaultdict(list), Counter(), {}
     for place, text, linked in read(html):
@@ -124,10 +126,13 @@ def page_tokens(html: str) -> Iterator[tuple[str, int, int, int, int, str]]:
         elif text and not text.isspace():
             texts[place.path].append(text)
             links[place.path] += len(text) if linked else 0
+    joined = {path: "".join(parts) for path, parts in texts.items()}
+    own = "\0".join(text for path, text in joined.items() if links[path] <= LINKED * len(text))
+    version = xxh64_intdigest(own.encode()) >> 1
     for path, count in elements.items():
-        text = "".join(texts[path])
+        text = joined.get(path, "")
         digest = xxh64_intdigest(text.encode()) >> 1
-        yield path, count, len(text), links[path], digest, articles.get(path, "")
+        yield path, count, len(text), links[path], digest, version, articles.get(path, "")
 
 
 def deduce_template(tokens: pd.DataFrame) -> pd.DataFrame:
@@ -138,30 +143,37 @@ def deduce_template(tokens: pd.DataFrame) -> pd.DataFrame:
     for _, same in once.groupby(["vector", "pages"]):  # equivalence classes
         frame |= set(same["path"])
 
-    def slot(path: str) -> str:
-        while path and path not in frame:
-            path = path.rpartition("/")[0]
-        return path
-
-    slots = tokens.assign(slot=tokens["path"].map(slot)).groupby("slot").agg(
-        chars=("chars", "sum"), linked=("linked", "sum"), variety=("variety", "max"), article=("article", "max")
+    constant = (tokens["variety"] <= CONSTANT * tokens["versions"]) & (tokens["variety"].max() >= VARIED)
+    slots = tokens.assign(
+        slot=[slot_around(path, frame) for path in tokens["path"]], constant=constant | (tokens["chars"] == 0)
+    ).groupby("slot").agg(
+        chars=("chars", "sum"), linked=("linked", "sum"), constant=("constant", "all"), article=("article", "max")
     )
-    most = slots["variety"].max()
-    constant = (slots["variety"] < CONSTANT * most) & (most >= VARIED)
     outside = (slots["article"] == "") & (slots["chars"] > 0) & (slots.index != "")
-    furniture = slots.index[outside & ((slots["linked"] > LINKED * slots["chars"]) | constant)]
-    articles = sorted(frame & set(tokens["article"]))
-    return pd.DataFrame({"host": tokens["host"].iloc[:1], "furniture": [list(furniture)], "articles": [articles]})
+    furniture = set(slots.index[outside & ((slots["linked"] > LINKED * slots["chars"]) | slots["constant"])])
+    kept = [path for path in frame - furniture if slot_around(path, furniture)]
+    articles = frame & set(tokens["article"])
+    lists = {"furniture": furniture, "kept": kept, "articles": articles}
+    return pd.DataFrame({"host": tokens["host"].iloc[:1], **{name: [sorted(paths)] for name, paths in lists.items()}})
+
 
+def slot_around(path: str, slots: Container[str]) -> str:
+    """The innermost of ``slots`` that holds ``path``; empty if none does."""
+    while path and path not in slots:
+        path = path.rpartition("/")[0]
+    return path
 
-def main_text(html: str | None, furniture: list[str], articles: list[str]) -> str:
+
+def main_text(html: str | None, furniture: list[str], kept: list[str], articles: list[str]) -> str:
     """The page's blocks outside furniture, joined by an empty line; only those in an article
-    of the template if the page has text there."""
+    of the template if the page has text there. ``kept`` are slots inside furniture that
+    are none themselves."""
+    dropped = {**dict.fromkeys(furniture, True), **dict.fromkeys(kept, False)}
     blocks: list[tuple[bool, list[str]]] = [(False, [])]
     for place, text, _ in read(html or ""):
         if not text:
             blocks.append((False, []))
-        elif not place.furniture and not any(f"{place.path}/".startswith(f"{slot}/") for slot in furniture):
+        elif not place.furniture and not dropped.get(slot_around(place.path, dropped)):
             blocks[-1][1].append(text)
             blocks[-1] = (place.article in articles, blocks[-1][1])
     joined = [(inside, " ".join(unescape("".join(parts)).split())) for inside, parts in blocks if parts]
@@ -180,7 +192,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     pages = pages.withColumn("host", address)
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["host", "page", "path", "n", "chars", "linked", "digest", "article"]
+        columns = ["host", "page", "path", "n", "chars", "linked", "digest", "version", "article"]
         for batch in batches:
             named = zip(batch["host"], batch["page"], batch["html"])
             rows = [(host, page, *token) for host, page, html in named for token in page_tokens(html)]
@@ -190,7 +202,9 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         pages.where("html is not null")
         .select("host", F.xxhash64("page_id", "url").alias("page"), "html")
         .mapInPandas(
-            tokens, "host string, page long, path string, n long, chars long, linked long, digest long, article string"
+            tokens,
+            "host string, page long, path string, n long, chars long, linked long, digest long, version long, "
+            "article string",
         )
         .groupBy("host", "path")
         .agg(
@@ -199,7 +213,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             F.sum(F.xxhash64("page", "n").bitwiseAND(0x7FFFFFFF)).alias("vector"),
             F.sum("chars").alias("chars"),
             F.sum("linked").alias("linked"),
-            F.approx_count_distinct("digest").alias("variety"),
+            F.approx_count_distinct(F.when(F.col("chars") > 0, F.col("digest"))).alias("variety"),
+            F.approx_count_distinct(F.when(F.col("chars") > 0, F.col("version"))).alias("versions"),
             F.max("article").alias("article"),
         )
     )
@@ -210,13 +225,15 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         .where(F.col("pages") >= SUPPORT * F.col("host_pages"))
         .drop("host_pages")
         .groupBy("host")
-        .applyInPandas(deduce_template, "host string, furniture array<string>, articles array<string>")
+        .applyInPandas(
+            deduce_template, "host string, furniture array<string>, kept array<string>, articles array<string>"
+        )
     )
 
     @F.pandas_udf("string")
-    def extracted(html: pd.Series, furniture: pd.Series, articles: pd.Series) -> pd.Series:
-        return pd.Series([main_text(*row) for row in zip(html, furniture, articles)], dtype=object)
+    def extracted(html: pd.Series, furniture: pd.Series, kept: pd.Series, articles: pd.Series) -> pd.Series:
+        return pd.Series([main_text(*row) for row in zip(html, furniture, kept, articles)], dtype=object)
 
     none = F.array().cast("array<string>")
-    slots = [F.coalesce(c, none) for c in ("furniture", "articles")]
+    slots = [F.coalesce(c, none) for c in ("furniture", "kept", "articles")]
     return pages.join(templates, "host", "left").select("page_id", "url", extracted("html", *slots).alias("text"))

@@ -212,3 +212,25 @@ def test_page_template_is_deduced_without_telling_names(spark):
     texts = [(r.page_id, r.text) for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()]
     expected = [(i, f"Title {i}\n\nText & more {i} on it\n\nLast {i}") for i in range(30)]
     assert sorted(texts) == [*expected, (90, ""), (91, ""), (92, "a"), (92, "a")]
+
+
+def extracted(spark, htmls):
+    """Texts of made-up pages of one host, in their order."""
+    rows = [(i, "http://h.example/p", html) for i, html in enumerate(htmls)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r.text for r in page_text.extract_pages(pages).orderBy("page_id").collect()]
+
+
+def test_rare_layouts_and_elements_keep_their_text(spark):
+    def page(i):
+        if i % 10 == 3:
+            return f"<body><div class=x2>We value you.</div><div class=y><h2>Story {i}</h2><div class=z>Told {i}</div></div></body>"
+        quote = f"<blockquote>Said {i}</blockquote>" if i % 10 == 5 else ""
+        return f"<body><div class=x2>We value you.</div><div class=x3>By<h1>Title {i}</h1>{quote}<p>Text {i}</p></div></body>"
+
+    def text(i):
+        if i % 10 == 3:
+            return f"Story {i}\n\nTold {i}"
+        return f"Title {i}\n\n" + (f"Said {i}\n\n" if i % 10 == 5 else "") + f"Text {i}"
+
+    assert extracted(spark, map(page, range(100))) == [text(i) for i in range(100)]
