@@ -2,11 +2,13 @@
 
 Every page is read as a sequence of markup tokens, named by their place in the page.
 Tokens with the same number of occurrences on every page of a host share an occurrence
-vector and form an equivalence class. Classes whose tokens stand once on a page are the
-template's frame; the others nest in the slots between them. A slot is page furniture
+vector and form an equivalence class; the words of a text that never changes count as
+tokens of its element. Classes with enough tokens, on enough pages, in the same order
+everywhere make up the template, nested as they stand in the page. All other tokens
+belong to the slot around them. A slot is page furniture
 if its markup says so, if it is mostly links, or if its text hardly changes over the
 pages that hold it. What the remaining slots hold is extracted, from the article alone
-where the frame has one.
+where pages have a single one.
 """
 
 from __future__ import annotations
@@ -53,8 +55,9 @@ NAMES = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]
 #: share of distinct texts per different page that holds it, on hosts where some place has
 #: at least so many texts.
 LINKED, CONSTANT, VARIED = 0.6, 0.2, 10
-#: Tokens on fewer of a host's pages are not part of its template.
-SUPPORT = 0.02
+#: Classes on a smaller share of a host's pages, on fewer pages (if the host has more) or of
+#: fewer tokens are not part of its template.
+SUPPORT, PAGES, TOKENS = 0.02, 2, 3
 #: Elements nested deeper share their ancestor's name.
 DEPTH = 64
 
@@ -111,8 +114,8 @@ def read(html: str) -> Iterator[tuple[Place, str | None, bool]]:
         yield stack[-1], html[at:], linked
 
 
-def page_tokens(html: str) -> Iterator[tuple[str, int, int, int, int, int, str]]:
-    """Per path of a page: its elements, characters of text, those in links, a hash of the
+def page_tokens(html: str) -> Iterator[tuple[str, int, int, int, int, int, int, str]]:
+    """Per path of a page: its elements, characters and words of text, characters in links, a hash of the
     text, one of all the page's text that is not mostly links, by which copies of a page are
     known, and the article around it. Furniture by name needs no deduction and is left out."""
     elements: Counter = Counter({"": 1})
@@ -132,28 +135,46 @@ def page_tokens(html: str) -> Iterator[tuple[str, int, int, int, int, int, str]]
     for path, count in elements.items():
         text = joined.get(path, "")
         digest = xxh64_intdigest(text.encode()) >> 1
-        yield path, count, len(text), links[path], digest, version, articles.get(path, "")
+        yield path, count, len(text), len(text.split()), links[path], digest, version, articles.get(path, "")
 
 
-def deduce_template(tokens: pd.DataFrame) -> pd.DataFrame:
-    """A host's template from its tokens' occurrences: the slots that are furniture, and the
-    articles of its frame."""
-    frame: set[str] = set()
-    once = tokens[(tokens["elements"] == tokens["pages"]) & (tokens["path"] != "")]
-    for _, same in once.groupby(["vector", "pages"]):  # equivalence classes
-        frame |= set(same["path"])
+def token_ranks(html: str, classes: dict[str, int]) -> Iterator[tuple[str, int, int]]:
+    """Least and greatest rank of each path of a page among the tokens of its class in
+    ``classes``, counted anew after as many tokens as the class has paths on the page."""
+    started = defaultdict(list)
+    for place, text, _ in read(html):
+        if text is None and not place.furniture and place.path in classes:
+            started[classes[place.path]].append(place.path)
+    for paths in started.values():
+        ranks = defaultdict(set)
+        size = len(set(paths))
+        for i, path in enumerate(paths):
+            ranks[path].add(i % size)
+        for path, own in ranks.items():
+            yield path, min(own), max(own)
+
 
+def deduce_template(tokens: pd.DataFrame) -> pd.DataFrame:
+    """A host's template from its tokens, ``ordered`` if they keep their rank in their class:
+    the slots that are furniture, those inside them that are not, the elements whose own text
+    is constant, and the articles."""
+    size = tokens["tokens"].where(tokens["ordered"], 0).groupby(tokens["vector"]).transform("sum")
+    frame = set(tokens["path"][tokens["ordered"] & (size >= TOKENS) & (tokens["path"] != "")])
     constant = (tokens["variety"] <= CONSTANT * tokens["versions"]) & (tokens["variety"].max() >= VARIED)
-    slots = tokens.assign(
+    tokens = tokens.assign(
         slot=[slot_around(path, frame) for path in tokens["path"]], constant=constant | (tokens["chars"] == 0)
-    ).groupby("slot").agg(
-        chars=("chars", "sum"), linked=("linked", "sum"), constant=("constant", "all"), article=("article", "max")
     )
+    slots = tokens.groupby("slot").agg(chars=("chars", "sum"), linked=("linked", "sum"), article=("article", "max"))
     outside = (slots["article"] == "") & (slots["chars"] > 0) & (slots.index != "")
-    furniture = set(slots.index[outside & ((slots["linked"] > LINKED * slots["chars"]) | slots["constant"])])
+    furniture = set(slots.index[outside & (slots["linked"] > LINKED * slots["chars"])])
     kept = [path for path in frame - furniture if slot_around(path, furniture)]
-    articles = frame & set(tokens["article"])
-    lists = {"furniture": furniture, "kept": kept, "articles": articles}
+    # A slot element's own constant text is template; other tokens go only if all of their slot is constant.
+    same = tokens["constant"] & (
+        (tokens["path"] == tokens["slot"]) | tokens.groupby("slot")["constant"].transform("all")
+    )
+    fixed = tokens["path"][same & (tokens["chars"] > 0) & (tokens["article"] == "") & (tokens["slot"] != "")]
+    articles = set(tokens["path"][tokens["elements"] == tokens["pages"]]) & set(tokens["article"]) - {""}
+    lists = {"furniture": furniture, "kept": kept, "fixed": fixed, "articles": articles}
     return pd.DataFrame({"host": tokens["host"].iloc[:1], **{name: [sorted(paths)] for name, paths in lists.items()}})
 
 
@@ -164,16 +185,17 @@ def slot_around(path: str, slots: Container[str]) -> str:
     return path
 
 
-def main_text(html: str | None, furniture: list[str], kept: list[str], articles: list[str]) -> str:
+def main_text(html: str | None, furniture: list[str], kept: list[str], fixed: list[str], articles: list[str]) -> str:
     """The page's blocks outside furniture, joined by an empty line; only those in an article
     of the template if the page has text there. ``kept`` are slots inside furniture that
-    are none themselves."""
+    are none themselves; of the elements in ``fixed`` only their own text goes."""
+    fixed = frozenset(fixed)
     dropped = {**dict.fromkeys(furniture, True), **dict.fromkeys(kept, False)}
     blocks: list[tuple[bool, list[str]]] = [(False, [])]
     for place, text, _ in read(html or ""):
         if not text:
             blocks.append((False, []))
-        elif not place.furniture and not dropped.get(slot_around(place.path, dropped)):
+        elif not place.furniture and place.path not in fixed and not dropped.get(slot_around(place.path, dropped)):
             blocks[-1][1].append(text)
             blocks[-1] = (place.article in articles, blocks[-1][1])
     joined = [(inside, " ".join(unescape("".join(parts)).split())) for inside, parts in blocks if parts]
@@ -192,19 +214,20 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     pages = pages.withColumn("host", address)
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["host", "page", "path", "n", "chars", "linked", "digest", "version", "article"]
+        columns = ["host", "page", "path", "n", "chars", "words", "linked", "digest", "version", "article"]
         for batch in batches:
             named = zip(batch["host"], batch["page"], batch["html"])
             rows = [(host, page, *token) for host, page, html in named for token in page_tokens(html)]
             yield pd.DataFrame(rows, columns=columns)
 
+    digest, version = (F.when(F.col("chars") > 0, F.col(c)) for c in ("digest", "version"))
     counted = (
         pages.where("html is not null")
         .select("host", F.xxhash64("page_id", "url").alias("page"), "html")
         .mapInPandas(
             tokens,
-            "host string, page long, path string, n long, chars long, linked long, digest long, version long, "
-            "article string",
+            "host string, page long, path string, n long, chars long, words long, linked long, digest long, "
+            "version long, article string",
         )
         .groupBy("host", "path")
         .agg(
@@ -212,28 +235,53 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             F.sum("n").alias("elements"),
             F.sum(F.xxhash64("page", "n").bitwiseAND(0x7FFFFFFF)).alias("vector"),
             F.sum("chars").alias("chars"),
+            F.max("words").alias("words"),
             F.sum("linked").alias("linked"),
-            F.approx_count_distinct(F.when(F.col("chars") > 0, F.col("digest"))).alias("variety"),
-            F.approx_count_distinct(F.when(F.col("chars") > 0, F.col("version"))).alias("versions"),
+            (F.min(digest) == F.max(digest)).alias("single"),
+            F.approx_count_distinct(digest).alias("variety"),
+            F.approx_count_distinct(version).alias("versions"),
             F.max("article").alias("article"),
         )
     )
     counted = saved(counted, "page-tokens")
     sizes = counted.where("path = ''").select("host", F.col("pages").alias("host_pages"))
-    templates = (
-        counted.join(sizes, "host")
-        .where(F.col("pages") >= SUPPORT * F.col("host_pages"))
-        .drop("host_pages")
+    enough = F.greatest(SUPPORT * F.col("host_pages"), F.least(F.lit(PAGES), "host_pages"))
+    fixed = F.when(F.col("single"), F.col("words")).otherwise(0)
+    counted = counted.join(sizes, "host").where(F.col("pages") >= enough).withColumn("tokens", 1 + fixed)
+    classes = saved(
+        counted.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("path", "vector"))).alias("classes")),
+        "page-classes",
+    )
+
+    def ranks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            named = zip(batch["host"], batch["html"], batch["classes"])
+            rows = [(host, *rank) for host, html, classes in named for rank in token_ranks(html, dict(classes))]
+            yield pd.DataFrame(rows, columns=["host", "path", "low", "high"])
+
+    ranked = (
+        pages.where("html is not null")
+        .select("host", "html")
+        .join(classes, "host")
+        .mapInPandas(ranks, "host string, path string, low int, high int")
+        .groupBy("host", "path")
+        .agg((F.min("low") == F.max("high")).alias("ordered"))
+    )
+    templates = saved(
+        counted.join(ranked, ["host", "path"], "left")
+        .withColumn("ordered", F.coalesce("ordered", F.col("path") == ""))
         .groupBy("host")
         .applyInPandas(
-            deduce_template, "host string, furniture array<string>, kept array<string>, articles array<string>"
-        )
+            deduce_template,
+            "host string, furniture array<string>, kept array<string>, fixed array<string>, articles array<string>",
+        ),
+        "page-templates",
     )
 
     @F.pandas_udf("string")
-    def extracted(html: pd.Series, furniture: pd.Series, kept: pd.Series, articles: pd.Series) -> pd.Series:
-        return pd.Series([main_text(*row) for row in zip(html, furniture, kept, articles)], dtype=object)
+    def extracted(html: pd.Series, *template: pd.Series) -> pd.Series:
+        return pd.Series([main_text(*row) for row in zip(html, *template)], dtype=object)
 
     none = F.array().cast("array<string>")
-    slots = [F.coalesce(c, none) for c in ("furniture", "kept", "articles")]
+    slots = [F.coalesce(c, none) for c in ("furniture", "kept", "fixed", "articles")]
     return pages.join(templates, "host", "left").select("page_id", "url", extracted("html", *slots).alias("text"))

@@ -234,3 +234,16 @@ def test_rare_layouts_and_elements_keep_their_text(spark):
         return f"Title {i}\n\n" + (f"Said {i}\n\n" if i % 10 == 5 else "") + f"Text {i}"
 
     assert extracted(spark, map(page, range(100))) == [text(i) for i in range(100)]
+
+
+def test_only_ordered_classes_of_several_tokens_make_slots(spark):
+    def page(i):  # a lone element of few texts, and two blocks that change places
+        mood = f"<div class=m>Mood {i % 40 // 20}</div>" if i % 2 else ""
+        blocks = ["<div class=p>Much the same</div>", f"<div class=q>Size {i}</div>"]
+        return f"<body><div class=x>Text {i}{mood}</div>{''.join(blocks[:: 1 if i % 4 else -1])}</body>"
+
+    def text(i):
+        mood = [f"Mood {i % 40 // 20}"] if i % 2 else []
+        return "\n\n".join([f"Text {i}", *mood, *["Much the same", f"Size {i}"][:: 1 if i % 4 else -1]])
+
+    assert extracted(spark, map(page, range(100))) == [text(i) for i in range(100)]
