@@ -52,9 +52,8 @@ FURNITURE_WORDS = frozenset(
 HEADER = frozenset(("header", "masthead"))
 NAMES = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)|\bhidden\b", re.IGNORECASE)
 #: A slot is mostly links from this share of its text on, and constant if it has at most this
-#: share of distinct texts per different page that holds it, on hosts where some place has
-#: at least so many texts.
-LINKED, CONSTANT, VARIED = 0.6, 0.2, 10
+#: share of distinct texts per different page that holds it, or a single text on several.
+LINKED, CONSTANT = 0.6, 0.2
 #: Classes on a smaller share of a host's pages, on fewer pages (if the host has more) or of
 #: fewer tokens are not part of its template.
 SUPPORT, PAGES, TOKENS = 0.02, 2, 3
@@ -160,7 +159,7 @@ def deduce_template(tokens: pd.DataFrame) -> pd.DataFrame:
     is constant, and the articles."""
     size = tokens["tokens"].where(tokens["ordered"], 0).groupby(tokens["vector"]).transform("sum")
     frame = set(tokens["path"][tokens["ordered"] & (size >= TOKENS) & (tokens["path"] != "")])
-    constant = (tokens["variety"] <= CONSTANT * tokens["versions"]) & (tokens["variety"].max() >= VARIED)
+    constant = (tokens["variety"] <= CONSTANT * tokens["versions"]) | tokens["repeated"]
     tokens = tokens.assign(
         slot=[slot_around(path, frame) for path in tokens["path"]], constant=constant | (tokens["chars"] == 0)
     )
@@ -238,6 +237,9 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             F.max("words").alias("words"),
             F.sum("linked").alias("linked"),
             (F.min(digest) == F.max(digest)).alias("single"),
+            F.coalesce(
+                (F.min(digest) == F.max(digest)) & (F.min(version) < F.max(version)), F.lit(False)
+            ).alias("repeated"),
             F.approx_count_distinct(digest).alias("variety"),
             F.approx_count_distinct(version).alias("versions"),
             F.max("article").alias("article"),

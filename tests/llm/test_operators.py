@@ -247,3 +247,11 @@ def test_only_ordered_classes_of_several_tokens_make_slots(spark):
         return "\n\n".join([f"Text {i}", *mood, *["Much the same", f"Size {i}"][:: 1 if i % 4 else -1]])
 
     assert extracted(spark, map(page, range(100))) == [text(i) for i in range(100)]
+
+
+def test_notices_of_small_hosts_go(spark):
+    def page(i):
+        return f"<body><div class=x2>We value you.</div><div class=x3><h1>Title {i}</h1><p>Text {i}</p></div></body>"
+
+    assert extracted(spark, [page(1), page(2)]) == ["Title 1\n\nText 1", "Title 2\n\nText 2"]
+    assert extracted(spark, [page(1), page(1)]) == ["We value you.\n\nTitle 1\n\nText 1"] * 2
