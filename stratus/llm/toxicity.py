@@ -1,10 +1,8 @@
 """Toxicity by nearest labelled examples.
 
-A bounded sample of labelled texts is turned into TF-IDF vectors over the words
-whose use depends on the label. They stand in an inverted index cut into blocks, each
-with the greatest weight of every word in it. A text's most similar examples by exact
-cosine are found by visiting blocks in the order of their upper bounds and stopping
-when no block left can reach the k-th best. Examples vote with their similarity; the
+A bounded sample of labelled texts is turned into TF-IDF vectors over all their words,
+each word weighted by how much its use depends on the label, and put in an inverted
+index. A text's most similar examples by exact cosine vote with their similarity; the
 toxic ones among them are returned as evidence.
 """
 
@@ -12,46 +10,50 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.sources.storage import saved
-
 WORD = re.compile(r"[^\W_]+")
-#: Examples of a block.
-BLOCK = 128
-#: Chi-squared value, corrected for continuity, from which a word's use counts as
-#: depending on the label: p < 0.000001, as very many words are tested.
-DEPENDENT = 23.93
+#: Weight of a word whose use tells nothing about the label.
+LEAST = 1e-6
 
 
 def word_counts(text: str | None) -> Counter:
     return Counter(WORD.findall((text or "").lower()))
 
 
+@dataclass(frozen=True)
+class Postings:
+    """One value per example that holds a word, word after word."""
+
+    values: np.ndarray
+    starts: np.ndarray
+
+    def __getitem__(self, word: int) -> np.ndarray:
+        return self.values[self.starts[word] : self.starts[word + 1]]
+
+
 class ExampleIndex:
-    """``vectors`` holds each example's counts of the words numbered by ``words``."""
+    """``vectors`` gives each example's counts of the words numbered by ``words``, ``idf``
+    the weight of each word."""
 
-    def __init__(self, words: dict[str, int], idf: np.ndarray, vectors: list[dict[int, int]],
+    def __init__(self, words: dict[str, int], idf: np.ndarray, vectors: Iterable[dict[int, int]],
                  ids: np.ndarray, toxic: np.ndarray, rate_without_words: float):
-        # Examples with the same words come to stand in the same blocks.
-        order = sorted(range(len(ids)), key=lambda i: (sorted(vectors[i].items()), ids[i]))
         self.words, self.idf, self.rate_without_words = words, idf, rate_without_words
-        self.ids, self.toxic = ids[order], toxic[order]
+        self.ids, self.toxic = ids, toxic
         self.rate = float(toxic.mean()) if len(ids) else rate_without_words
-        postings: list[list[tuple[int, float]]] = [[] for _ in words]
-        for place, i in enumerate(order):
-            for word, weight in zip(*self._weights(vectors[i])):
-                postings[word].append((place, weight))
-        self.places = [np.array([p for p, _ in own], np.int64) for own in postings]
-        self.weights = [np.array([w for _, w in own]) for own in postings]
-        self.blocks = -(-len(ids) // BLOCK)
-        self.highest = np.zeros((len(words), self.blocks))
-        for word, (places, weights) in enumerate(zip(self.places, self.weights)):
-            np.maximum.at(self.highest[word], places // BLOCK, weights)
+        weighted = [self._weights(counts) for counts in vectors]
+        held = np.concatenate([np.empty(0, np.int64), *(own for own, _ in weighted)])
+        order = np.argsort(held, kind="stable")
+        starts = np.searchsorted(held[order], np.arange(len(words) + 1))
+        places = np.repeat(np.arange(len(weighted)), [len(own) for own, _ in weighted])
+        self.places = Postings(places[order], starts)
+        self.weights = Postings(np.concatenate([np.empty(0), *(w for _, w in weighted)])[order], starts)
 
     def _weights(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """Words and their TF-IDF weights, scaled to a vector of length one."""
@@ -62,21 +64,13 @@ class ExampleIndex:
     def nearest(self, counts: dict[int, int], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` most similar examples, ties to the smaller id."""
         words, weights = self._weights(counts)
-        bounds = weights @ self.highest[words]
-        places, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(places) == k and bounds[block] < cosines[-1] - 1e-12):
-                break
-            start = block * BLOCK
-            scores = np.zeros(BLOCK)
-            for word, weight in zip(words, weights):
-                lo, hi = np.searchsorted(self.places[word], (start, start + BLOCK))
-                scores[self.places[word][lo:hi] - start] += weight * self.weights[word][lo:hi]
-            found = np.flatnonzero(scores)
-            places, cosines = np.append(places, found + start), np.append(cosines, scores[found])
-            best = np.lexsort([self.ids[places], -cosines.round(12)])[:k]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
+        places = np.concatenate([self.places[word] for word in words])
+        parts = np.concatenate([self.weights[word] * weight for word, weight in zip(words, weights)])
+        cosines = np.bincount(places, parts, len(self.ids))
+        least = np.partition(cosines, -k)[-k] - 1e-11 if k < len(cosines) else 0
+        found = np.flatnonzero((cosines > 0) & (cosines >= least))
+        best = found[np.lexsort([self.ids[found], -cosines[found].round(12)])[:k]]
+        return best, cosines[best]
 
     def score(self, text: str | None, k: int) -> tuple[float, list[int]]:
         """Chance that the text is toxic, and the ids of the toxic examples that say so.
@@ -90,52 +84,49 @@ class ExampleIndex:
         return float((cosines @ toxic + self.rate) / (cosines.sum() + 1)), self.ids[places[toxic > 0]].tolist()
 
 
-def learn_examples(labelled: DataFrame, docs: DataFrame, examples: int = 10_000, words: int = 1_000) -> ExampleIndex:
-    """An index over at most ``examples`` rows of ``labelled`` (``doc_id``, ``toxic`` 0 or
-    1), picked by a hash of the id, with their texts in ``docs``; it uses the ``words``
-    words, at most, that depend most on the label."""
+def dependence(texts: np.ndarray, toxic_texts: np.ndarray, rate: float) -> np.ndarray:
+    """Log-likelihood ratio of words in so many texts, so many of them toxic, against use
+    at the overall ``rate``."""
+    parts = [(toxic_texts, texts * rate), (texts - toxic_texts, texts * (1 - rate))]
+    ratios = [np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1) for seen, expected in parts]
+    return 2 * sum(seen * np.log(ratio) for (seen, _), ratio in zip(parts, ratios))
+
+
+def learn_examples(labelled: DataFrame, docs: DataFrame, examples: int = 10_000) -> ExampleIndex:
+    """An index over every word of at most ``examples`` rows of ``labelled`` (``doc_id``,
+    ``toxic`` 0 or 1), picked by a hash of the id, with their texts in ``docs``."""
     picked = labelled.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
     picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
 
     def terms(batches):
         for batch in batches:
-            rows = [
-                (id, toxic, word, n)
-                for id, toxic, text in zip(batch["doc_id"], batch["toxic"], batch["text"])
-                for word, n in [("", 1), *word_counts(text).items()]  # "" counts the text itself
-            ]
-            yield pd.DataFrame(rows, columns=["doc_id", "toxic", "word", "n"])
+            counted = [word_counts(text) for text in batch["text"]]
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"], "toxic": batch["toxic"],
+                "words": [" ".join(counts) for counts in counted],
+                "counts": [list(counts.values()) for counts in counted],
+            })
 
     texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    counted = saved(texts.mapInPandas(terms, "doc_id long, toxic long, word string, n long"), "toxic-words")
-    total, toxic = counted.where("word = ''").agg(F.count("*"), F.sum("toxic")).first()
-    if not total:
+    rows = texts.mapInPandas(terms, "doc_id long, toxic long, words string, counts array<int>").collect()
+    rows = list({row.doc_id: row for row in sorted(rows)}.values())
+    if not rows:
         return ExampleIndex({}, np.empty(0), [], np.empty(0, np.int64), np.empty(0), 0.0)
-    expected = F.col("texts") * F.lit(toxic / total)
-    spread = expected * (1 - toxic / total) * (1 - F.col("texts") / total)
-    chosen = (
-        counted.where("word != ''")
-        .groupBy("word")
-        .agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic_texts"))
-        .withColumn("dependence", F.try_divide((F.abs(F.col("toxic_texts") - expected) - 0.5) ** 2, spread))
-        .where((expected >= 1) & (F.col("dependence") >= DEPENDENT))
-        .orderBy(F.desc("dependence"), "word")
-        .limit(words)
-    )
-    vocabulary = chosen.toPandas()
-    numbered = {word: i for i, word in enumerate(vocabulary["word"])}
-    idf = np.log(total / vocabulary["texts"].to_numpy(float)) if numbered else np.empty(0)
-    rows = counted.join(F.broadcast(chosen.select("word")), "word").toPandas()
-    vectors: dict[int, dict[int, int]] = {}
-    labels = {}
-    for id, label, word, n in zip(rows["doc_id"], rows["toxic"], rows["word"], rows["n"]):
-        vectors.setdefault(id, {})[numbered[word]] = n
-        labels[id] = label
-    ids = np.array(list(vectors), np.int64)
-    marks = np.array([labels[id] for id in vectors], float)
-    without = total - len(ids)
+    rate = sum(row.toxic for row in rows) / len(rows)
+    wordless = [row.toxic for row in rows if not row.words]
+    rows = [row for row in rows if row.words]
+    numbered: dict[str, int] = {}
+    held = [np.array([numbered.setdefault(w, len(numbered)) for w in row.words.split(" ")]) for row in rows]
+    toxic = np.array([row.toxic for row in rows], float)
+    every = np.concatenate([np.empty(0, np.int64), *held])
+    frequency = np.bincount(every, minlength=len(numbered)).astype(float)
+    toxic_texts = np.bincount(every, np.repeat(toxic, [len(own) for own in held]), len(numbered))
+    # Squared, as a long text has hundreds of words that depend on the label by chance alone.
+    telling = dependence(frequency, toxic_texts, rate) ** 2 + LEAST
     return ExampleIndex(
-        numbered, idf, list(vectors.values()), ids, marks, float((toxic - marks.sum()) / without) if without else 0.0
+        numbered, np.log(1 + len(rows) / frequency) * telling,
+        (dict(zip(own.tolist(), row.counts)) for own, row in zip(held, rows)),
+        np.array([row.doc_id for row in rows], np.int64), toxic, (sum(wordless) + rate) / (len(wordless) + 1),
     )
 
 

@@ -255,3 +255,15 @@ def test_notices_of_small_hosts_go(spark):
 
     assert extracted(spark, [page(1), page(2)]) == ["Title 1\n\nText 1", "Title 2\n\nText 2"]
     assert extracted(spark, [page(1), page(1)]) == ["We value you.\n\nTitle 1\n\nText 1"] * 2
+
+
+def test_toxicity_learns_rare_words_of_small_languages(spark):
+    picks = random.Random(6)  # made-up texts: a large language, and a small one with few examples
+    large, small = [f"w{i}" for i in range(40)], [f"v{i}" for i in range(40)]
+    rows = [(i, " ".join(picks.choices(large, k=30) + ["vile"] * (i % 10 == 0)), None, None, None) for i in range(400)]
+    rows += [(i, " ".join(picks.choices(small, k=30) + ["infame"] * (i % 2)), None, None, None) for i in range(401, 421)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    label = F.when(F.col("doc_id") > 400, F.col("doc_id") % 2).otherwise((F.col("doc_id") % 10 == 0).cast("long"))
+    index = toxicity.learn_examples(docs.where("doc_id < 411").select("doc_id", label.alias("toxic")), docs)
+    scored = docs.where("doc_id >= 411").select("doc_id", toxicity.toxicity(index)["score"].alias("score")).collect()
+    assert all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scored)
