@@ -1,12 +1,14 @@
 """Secrets in texts: fixed patterns, and a linear-chain conditional random field that
 tags what they miss.
 
-The field labels tokens as the beginning of a secret, its inside, or outside. Only
-tokens that hold a digit or have 16 or more characters can be part of a secret; all
-others are outside by definition, so they cut a text into short chains, each decoded
+The field labels tokens as the beginning of a secret, its inside, or outside. It sees
+every value after an assignment mark and the tokens after a credential word, whatever
+their letters or length, quoted ones whole; elsewhere tokens that hold a digit or have
+16 or more characters. The rest of a text cuts these into short chains, each decoded
 exactly by Viterbi. Features are a token's shape, the words and marks beside it, and
 what kind of file it stands in. The field learns from what the patterns find in a
-bounded sample and carries it over to secrets of other forms in like surroundings.
+bounded sample and from a few written examples of what they miss, and carries it over to
+secrets of other forms in like surroundings.
 """
 
 from __future__ import annotations
@@ -33,11 +35,32 @@ KINDS = ("assign", "access", "hex", "tagged")
 
 TOKEN = "[A-Za-z0-9+/_-]"
 CANDIDATE = re.compile(rf"(?<!{TOKEN})(?=[A-Za-z+/_-]*[0-9]|{TOKEN}{{16}}){TOKEN}{{6,}}")
+#: A quoted value or a run without white space; the value is the group that matched.
+VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\s"']*\w[^\s"']*))"""
+ASSIGNED, NEXT = re.compile(rf"[:=]>?[ \t]*{VALUE}"), re.compile(VALUE)
+CREDENTIAL = re.compile(
+    r"pass(?:w|phrase|code|key|\b|_)|pwd|secret|token|credential|(?:api|access|private)_?key", re.IGNORECASE
+)
+REST = re.compile(r"\w*[\"']?")
+#: Tokens read after a credential word.
+NEAR = 3
+#: What a value is assigned to.
+NAME = re.compile(r"""([\w-]*)["']?\s*[:=]>?\s*["']?$""")
 WORD = re.compile(r"[^\W\d_]+")
 ASSIGNMENT = re.compile(r"\w[\"']?\x20?[:=]\x20?[\"']?\w")
 BEGIN, INSIDE, OUTSIDE = range(3)
 #: Context read before and after a token.
 BEFORE, AFTER = 32, 12
+#: Made-up lines with their secrets in double brackets, for forms that no pattern labels,
+#: and their share of the weight of all examples.
+WRITTEN, SHARE = (
+    'client_pass = "[[letmeinplease]]"', "passphrase: [[swordfish]]", "db_password=[[P@ssw0rd!]]", "pwd: [[Hunter2]]",
+    'auth_secret: "[[correct horse battery]]"', "user_token: '[[abc]]'", "the password is [[sunfl0wer!]] now",
+    "the token [[Zk4Xw9QpL2mN8rTv6BsD]] was used", "by secret [[9F86D081884C7D659A2FEAA0C55AD015]] only",
+    "title = Report", 'name: "Johnson"', "note: the day was long", "time: 10:30", "see http://host.example/page",
+    "count = 1234567", 'color = "dark blue"', "the password reset page is here", "a token of thanks to all",
+    "the secret garden was closed", "forgot your password again and again", "the password is required for this",
+), 0.2
 SPAN = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -57,19 +80,47 @@ def shape(token: str) -> str:
     return f"{''.join('ahGAd_'[i] for i, has in enumerate(kinds) if has)}:{min(len(token) // 8, 5)}:{digits}"
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Places of the tokens that can be part of a secret; where two overlap, values of
+    assignments come before tokens near a credential word, and those before others."""
+    found = [m.span(m.lastindex) for m in ASSIGNED.finditer(text)]
+    for word in CREDENTIAL.finditer(text):
+        at = REST.match(text, word.end()).end()
+        for _ in range(NEAR):
+            token = NEXT.search(text, at, at + 1000)
+            if not token:
+                break
+            found.append(token.span(token.lastindex))
+            at = token.end()
+    if not found:
+        return [m.span() for m in CANDIDATE.finditer(text)]
+    found += [m.span() for m in CANDIDATE.finditer(text)]
+    taken, kept = bytearray(len(text)), []
+    for start, end in found:
+        if not any(taken[start:end]):
+            taken[start:end] = b"\1" * (end - start)
+            kept.append((start, end))
+    return sorted(kept)
+
+
+def role(before: str) -> str:
+    """Whether a token is assigned to something, and whether that is a credential."""
+    name = NAME.search(before)
+    return f"role {name is not None} {CREDENTIAL.search(name[1] if name else before) is not None}"
+
+
 def chains(text: str) -> list[list[tuple[int, int, tuple[str, ...]]]]:
     """Runs of neighbouring candidate tokens as ``(start, end, features)``."""
     found: list = []
     last = -BEFORE
     file = None
-    for match in CANDIDATE.finditer(text):
-        start, end = match.span()
+    for start, end in candidates(text):
         file = file or f"file {min(len(ASSIGNMENT.findall(text)) * 1000 // (len(text) + 1), 3)}"
         before, after = text[max(0, start - BEFORE) : start], text[end : end + AFTER]
         words, following = WORD.findall(before.lower()), WORD.findall(after.lower())
-        own = shape(match[0])
+        own = shape(text[start:end])
         features = (
-            "any", file, *(f"{i} {part}" for i, part in enumerate(own.split(":"))),
+            "any", file, role(before), *(f"{i} {part}" for i, part in enumerate(own.split(":"))),
             *(f"after {word}" for word in set(words[-3:])), f"before {following[0] if following else ''}",
             f"mark {before.rstrip()[-1:] if not before.rstrip()[-1:].isalnum() else ''}", f"next {after[:1]}",
         )
@@ -106,7 +157,7 @@ class SecretTagger:
         return labels[::-1]
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
-        """All spans of a text: those of the patterns, and tagged ones that touch none."""
+        """All spans of a text: those of the patterns, and tagged ones that reach beyond them."""
         spans = pattern_spans(text)
         tagged: list[tuple[str, int, int]] = []
         for chain in chains(text):
@@ -116,13 +167,13 @@ class SecretTagger:
                     tagged.append(("tagged", start, end))
                 elif label == INSIDE:
                     tagged[-1] = ("tagged", tagged[-1][1], end)
-        new = [t for t in tagged if not any(s[1] < t[2] and t[1] < s[2] for s in spans)]
+        new = [t for t in tagged if not any(s[1] <= t[1] and t[2] <= s[2] for s in spans)]
         return sorted(spans + new, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def labelled_chains(text: str) -> list[tuple[tuple[tuple[str, ...], ...], tuple[int, ...]]]:
-    """Chains with the labels that the fixed patterns imply."""
-    spans = pattern_spans(text)
+def labelled_chains(text: str, spans: list | None = None) -> list[tuple[tuple[tuple[str, ...], ...], tuple[int, ...]]]:
+    """Chains with the labels that ``spans`` imply, those of the fixed patterns if not given."""
+    spans = pattern_spans(text) if spans is None else spans
     labelled = []
     for chain in chains(text):
         owners = [next((i for i, s in enumerate(spans) if s[1] <= start < s[2]), None) for start, _, _ in chain]
@@ -133,6 +184,17 @@ def labelled_chains(text: str) -> list[tuple[tuple[tuple[str, ...], ...], tuple[
     return labelled
 
 
+def written_examples() -> Counter:
+    """Labelled chains of the written lines."""
+    examples: Counter = Counter()
+    for line in WRITTEN:
+        before, _, rest = line.partition("[[")
+        secret, _, after = rest.partition("]]")
+        spans = [("tagged", len(before), len(before) + len(secret))] if secret else []
+        examples.update(labelled_chains(before + secret + after, spans))
+    return examples
+
+
 def fit(examples: Counter, rounds: int = 40, rate: float = 0.3, decay: float = 1e-3) -> SecretTagger:
     """Maximum conditional likelihood by gradient steps of adapted size. ``examples``
     counts labelled chains; those with and those without a secret weigh the same in
@@ -190,7 +252,14 @@ def learn_tagger(docs: DataFrame, sample: int = 20_000, chains_kept: int = 5_000
     counted = texts.mapInPandas(examples, "example string, secret boolean, n long")
     counted = saved(counted.groupBy("secret", "example").agg(F.sum("n").alias("n")), "secret-examples")
     most = [counted.where(F.col("secret") == s).orderBy(F.desc("n"), "example").limit(chains_kept) for s in (True, False)]
-    return fit(Counter({literal_eval(row.example): row.n for part in most for row in part.collect()}))
+    learned = Counter({literal_eval(row.example): row.n for part in most for row in part.collect()})
+    written = written_examples()
+    for secret in (True, False):
+        own = [example for example in written if (BEGIN in example[1]) == secret]
+        total = sum(n for example, n in learned.items() if (BEGIN in example[1]) == secret)
+        for example in own:
+            learned[example] += max(1, round(total * SHARE / (1 - SHARE) / len(own)))
+    return fit(learned)
 
 
 def secret_spans(tagger: SecretTagger, text: str = "text") -> Column:

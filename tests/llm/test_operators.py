@@ -267,3 +267,19 @@ def test_toxicity_learns_rare_words_of_small_languages(spark):
     index = toxicity.learn_examples(docs.where("doc_id < 411").select("doc_id", label.alias("toxic")), docs)
     scored = docs.where("doc_id >= 411").select("doc_id", toxicity.toxicity(index)["score"].alias("score")).collect()
     assert all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scored)
+
+
+def test_secrets_of_any_letters_are_tagged_whole(spark):
+    rows = [(i, f'the day was token = "{random.Random(i).getrandbits(160):040x}" and more', None, None, None) for i in range(200)]
+    tagger = secret_scan.learn_tagger(spark.createDataFrame(rows, SCHEMA))
+
+    def cleaned(text):
+        return secret_scan.redact(text, tagger.spans(text))
+
+    # Credentials made up for the test.
+    assert cleaned('login_pass = "opensesame"') == 'login_pass = "[secret]"'
+    assert cleaned("and passphrase: bluebird then") == "and passphrase: [secret] then"
+    assert cleaned("root_password = S3cr@t! here") == "root_password = [secret] here"
+    assert cleaned('password = "abcdefg!hij klm"') == '[secret]"'
+    for plain in ("author = Miller", 'city: "New York"', "a password change page", "the token was lost"):
+        assert cleaned(plain) == plain
