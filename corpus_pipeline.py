@@ -16,7 +16,7 @@ from stratus.llm.queries import RANKS, table, tokenizer_file
 from stratus.llm.secret_scan import learn_tagger, redacted
 from stratus.llm.simhash import keep_one_per_group
 from stratus.llm.toxicity import learn_examples, toxicity
-from stratus.sources.storage import saved
+from stratus.sources.storage import new_run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -56,7 +56,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = table(spark, tables_dir, "documents")
+    """The packed sequences. ``texts`` is the Parquet folder of the cleaned documents whose
+    tokens the pieces count."""
+    docs, path = table(spark, tables_dir, "documents"), ""
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, tables_dir), f"corpus-{name}")
-    return docs
+        texts, path = path, new_run_dir(spark, f"corpus-{name}")
+        result = stage(spark, docs, tables_dir)
+        result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
+    return docs.withColumn("texts", F.lit(texts))
