@@ -8,37 +8,24 @@ the shortest permitted length that holds its contents.
 
 from __future__ import annotations
 
-import base64
-import os
-from functools import cache
-
 import pandas as pd
-import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.llm.rank_tokenizer import encoder
 from stratus.sources.storage import saved
 
-#: Split pattern of byte-level vocabularies that are stored as ranks.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LENGTHS = (2048, 4096, 8192)
 #: Pieces packed together, on average. Larger groups waste less room but take longer.
 GROUP = 20_000
 
 
-@cache
-def encoding(path: str) -> tiktoken.Encoding:
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
 def token_count(path: str, text: str = "text") -> Column:
     """Number of tokens of each whole text in the rank file ``path``; 0 for null."""
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        encode = encoding(path).encode_ordinary
+        encode = encoder(path)
         return pd.Series([len(encode(t or "")) for t in texts], dtype="int64")
 
     return count(F.col(f"`{text}`"))

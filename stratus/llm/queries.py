@@ -13,13 +13,15 @@ from stratus.llm.language_id import language, learn_profiles
 from stratus.llm.nearest_vectors import nearest, scaled
 from stratus.llm.packing import packed_sequences, token_count
 from stratus.llm.page_text import extract_pages
+from stratus.llm.quality_votes import quality
 from stratus.llm.secret_scan import learn_tagger, secret_spans
 from stratus.llm.simhash import near_duplicates
+from stratus.llm.token_alignment import aligned, count_links
 from stratus.llm.toxicity import learn_examples, toxicity
 from stratus.sources.tables import table_path
 
 #: Files in the folder that TOKENIZER_DIR names.
-TOKENIZER, RANKS = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
+TOKENIZER, RANKS, PIECES = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -107,3 +109,25 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded_sha256)``."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return round_trip(docs, tokenizer_file(TOKENIZER)).drop("text")
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of two vocabularies that end together in each document, and how often their ids
+    do so in all documents: ``(doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum,
+    groups_sha256)``. The digest is empty for a document without tokens."""
+    docs, files = table(spark, tables_dir, "documents"), (tokenizer_file(RANKS), tokenizer_file(PIECES))
+    rows = aligned(docs, *files, count_links(docs, *files))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return rows.withColumn("groups_sha256", digest).drop("groups")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document by rules that vote: ``(doc_id, n_words, word_chars, n_symbols,
+    n_dup_lines, n_repeat_words, base_failed, kept, quality, votes)``. Documents of fewer than
+    50 words, or with most of them in repeated runs, are not kept whatever the vote."""
+    judged = quality(table(spark, tables_dir, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality", "votes",
+    )

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from stratus.llm import queries
-from stratus.llm.packing import encoding
+from stratus.llm.rank_tokenizer import encoding
 
 
 @pytest.mark.parametrize("job", [
