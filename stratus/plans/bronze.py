@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.config import SILVER_COLUMNS
-from stratus.operators import aggregates, audit, fetch, landings
-from stratus.operators.gold import city_day_table
+from stratus.operators import aggregates, audit, extremes, fetch, landings, shifts
+from stratus.operators.dedup import latest_per_key
+from stratus.operators.gold import city_day_table, enrich
 from stratus.sources import tables
 from stratus.sources.reports import silver_from_reports
 from stratus.sources.snapshots import (
@@ -110,14 +111,18 @@ def approx_dedup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.approx_monthly_counts(_copies_silver(spark, tables_dir))
 
 
-def combined_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One city-day table from both channels: every silver row of the snapshots and
-    of the flat feed, newest file winning across them. Copies of a reply tie
-    completely under the newest-version rule, so they need no shuffle of their
-    own."""
+def combined_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest row of every place-day over both channels: every silver row of the
+    snapshots and of the flat feed, newest file winning across them. Copies of a reply tie
+    completely under the newest-version rule, so they need no shuffle of their own."""
     feed = silver_from_reports(tables.daily_reports(spark, tables_dir))
     snap = _copies_silver(spark, tables_dir).drop("pos")
-    return city_day_table(snap.unionByName(feed))
+    return latest_per_key(snap.unionByName(feed))
+
+
+def combined_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One city-day table from both channels."""
+    return enrich(combined_latest(spark, tables_dir))
 
 
 def out_of_order_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,3 +141,13 @@ def backfill_plan(spark: SparkSession, tables_dir: str, first: str = "2025-01-01
     """The archive requests that would fill every gap of the year's city-day table, over
     both channels."""
     return fetch.backfill_requests(tables.locations(spark, tables_dir), combined_gold(spark, tables_dir), first, last)
+
+
+def daily_range_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the level of a city's daily temperature range changed lastingly."""
+    return shifts.range_shifts(combined_gold(spark, tables_dir))
+
+
+def rain_return_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily rainfall to expect once in 10 and in 50 years, per city."""
+    return extremes.rain_return_levels(combined_gold(spark, tables_dir))

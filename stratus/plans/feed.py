@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import aggregates, approx, hypothesis, models, timeseries
+from stratus.operators import aggregates, approx, hypothesis, models, ranks, resampling, timeseries
 from stratus.operators.dedup import latest_per_key
 from stratus.operators.gold import city_day_table, enrich
 from stratus.sources import tables
@@ -164,3 +164,13 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, horizon: int = 7) ->
 def distinct_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cities of the city-day table, numbered in order of first appearance."""
     return aggregates.distinct_cities(feed_gold(spark, tables_dir))
+
+
+def rank_test_min_temp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do minimum temperatures differ between cities, whatever their distribution?"""
+    return ranks.kruskal_wallis(feed_gold(spark, tables_dir), "temp_min_celsius", "city")
+
+
+def weekend_effect_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's weekend effect on the minimum temperature with a 95 % interval."""
+    return resampling.weekend_effects(feed_gold(spark, tables_dir))

@@ -46,12 +46,14 @@ def _p(root: str, name: str) -> str:
 
 def store_bronze(replies: DataFrame, out_root: str) -> None:
     """Writes successful replies to ``bronze`` and the rest to ``fetch_errors``,
-    both partitioned by run stamp with dynamic overwrite, so re-running one run
-    replaces only that run's files and other runs stay as they were."""
+    both partitioned by run stamp. Re-running a run replaces all that it stored before,
+    also where a fetch now has the other outcome; other runs stay as they were."""
     bronze, errors = split_replies(replies)
+    runs = replies.select(F.date_format("run_ts", FILE_STAMP_FORMAT).alias("run_id")).distinct()
     for rows, name in ((bronze, "bronze"), (errors, "fetch_errors")):
         stamped = rows.withColumn("run_id", F.date_format("run_ts", FILE_STAMP_FORMAT))
-        storage.write_partitioned(storage.cluster_by(stamped, "run_id", "source_file", by_range=True), _p(out_root, name), "run_id")
+        ordered = storage.cluster_by(stamped, "run_id", "source_file", by_range=True)
+        storage.replace_partitions(ordered, _p(out_root, name), "run_id", runs)
 
 
 def read_bronze(spark: SparkSession, out_root: str) -> DataFrame:
@@ -173,15 +175,17 @@ def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_clean_runs(snapshots: DataFrame, out_root: str) -> DataFrame:
     """Loads silver run by run in strict mode and returns the verdict on every run.
 
-    A run with any faulty file writes nothing; its verdict names a file and the problem.
-    Silver is partitioned by run here, so loading a run again replaces its rows.
+    A run with any faulty file leaves nothing in silver, also if it was accepted before; its
+    verdict names a file and the problem. Silver is partitioned by run here, so loading a
+    run again replaces its rows.
     """
     verdicts = storage.saved(judge_runs(parse_payload(stored_copies(snapshots))), "run-verdicts")
     clean = snapshots.join(verdicts.where("accepted = 1"), "run_ts", "left_semi")
     rows = flatten_days(parse_payload(stored_files(clean)), "run_ts").select(
         *SILVER_COLUMNS, F.date_format("run_ts", FILE_STAMP_FORMAT).alias("run_id")
     )
-    storage.write_partitioned(storage.cluster_by(rows, "run_id", "source_file", by_range=True), _p(out_root, "silver"), "run_id")
+    runs = verdicts.select(F.date_format("run_ts", FILE_STAMP_FORMAT).alias("run_id"))
+    storage.replace_partitions(storage.cluster_by(rows, "run_id", "source_file", by_range=True), _p(out_root, "silver"), "run_id", runs)
     return verdicts
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratus.sources import storage
-from stratus.streaming import refresh
+from stratus.streaming import refresh, silences
 
 
 def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,3 +37,10 @@ def streaming_fetch_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attempts, successes and failures per ingest run."""
     store = refresh.monitor_fetches(landed(spark, tables_dir), storage.new_run_dir(spark, "stream"))
     return refresh.read_outcomes(spark, store)
+
+
+def silence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locations that stopped delivering for more than three days, and when they resumed."""
+    out = storage.new_run_dir(spark, "silences")
+    silences.store_alerts(landed(spark, tables_dir), out)
+    return silences.read_alerts(spark, out)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratus.config import DAILY_VARIABLES, EXPECTED_UNITS, MEASURE_COLUMNS
 from stratus.functions.parsing import city_from_file, coerce_measure, date_status, parse_iso_date
@@ -16,6 +17,8 @@ from stratus.sources.schemas import PAYLOAD
 
 # A payload is one JSON object, so it opens with '{' after optional JSON white space.
 _OBJECT_OPEN = r"^[ \t\r\n]*\{"
+_END = "end of the body"
+_LISTED = T.ArrayType(T.StructType([*PAYLOAD.fields, T.StructField(_END, T.StringType())]))
 
 
 def succeeded(status: Column | None = None) -> Column:
@@ -90,24 +93,24 @@ def stored_files(snapshots: DataFrame) -> DataFrame:
 def parse_payload(files: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Adds ``doc`` (the payload under the declared schema) and ``parsed`` (1 when
     the payload is one valid JSON object, else 0; then ``doc`` is NULL). A field of
-    another type than declared is NULL, the others keep their values.
+    another type than declared is NULL, the others keep their values; of equal keys the
+    last counts.
 
     The payload is parsed once; later columns read fields of ``doc``. Callers keep
     conditions on ``doc`` inside expressions (``when``, generators over a NULL
     array, aggregates that skip NULL) rather than in a ``where``: the optimizer
     pushes a filter below this projection and would repeat the parse in it.
     """
-    p = F.col(payload_col)
-    # In brackets, one valid object is an array of one element; text after it, a second
-    # object or a missing end make the array invalid or longer.
-    listed = F.try_parse_json(F.concat(F.lit("["), p, F.lit("]")))
-    ok = p.rlike(_OBJECT_OPEN) & listed.isNotNull() & F.try_variant_get(listed, "$[1]", "string").isNull()
-    doc = F.from_json(p, PAYLOAD)
+    # In a list before a closing mark, one valid object is the first of two elements; text after
+    # it, a second object or a missing end leave the mark elsewhere or out of reach.
+    body = F.col(payload_col)
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"{_END}":1}}]')), _LISTED, {"allowSingleQuotes": "false"})
+    whole = body.rlike(_OBJECT_OPEN) & (F.size("_listed") == 2) & F.get("_listed", F.lit(1))[_END].isNotNull()
     return (
-        files.withColumn("_doc", doc)
-        .withColumn("parsed", F.when(ok, F.lit(1)).otherwise(F.lit(0)))
-        .withColumn("doc", F.when(F.col("parsed") == 1, F.col("_doc")))
-        .drop("_doc")
+        files.withColumn("_listed", listed)
+        .withColumn("parsed", F.when(whole, F.lit(1)).otherwise(F.lit(0)))
+        .withColumn("doc", F.when(F.col("parsed") == 1, F.get("_listed", F.lit(0))))
+        .drop("_listed")
     )
 
 

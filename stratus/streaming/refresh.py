@@ -40,14 +40,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 def _read_partitions(spark: SparkSession, path: str, col: str, values: list, schema=None) -> DataFrame | None:
     """Reads only the partition folders ``col=<value>`` that exist, so a read of a
     few days never lists the whole table. Returns None when none exists."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    paths = []
-    for v in values:
-        p = f"{path}/{col}={_NULL_PARTITION if v is None else v}"
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        if hp.getFileSystem(conf).exists(hp):
-            paths.append(p)
+    folders = (f"{path}/{col}={_NULL_PARTITION if v is None else v}" for v in values)
+    paths = [folder for folder in folders if storage.exists(spark, folder)]
     if not paths:
         return None
     reader = spark.read.option("basePath", path)
