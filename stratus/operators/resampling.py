@@ -31,6 +31,7 @@ def weekend_effects(gold: DataFrame, seed: int = 1) -> DataFrame:
     Weather carries over from day to day, so whole weeks are resampled. Each week is reduced
     to its sums first, exact decimals that do not depend on the order of rows; a city then
     has one row per week. Each city draws from its own generator, seeded by its name.
+    Warmth carried over from one week to the next makes the intervals somewhat too wide.
     """
     dated = gold.where("date is not null and temp_min_celsius is not null")
     minimum, weekend = F.col("temp_min_celsius").cast("decimal(18,9)"), F.col("is_weekend") == 1

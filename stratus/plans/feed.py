@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from stratus.operators import aggregates, approx, hypothesis, models, ranks, resampling, timeseries
 from stratus.operators.dedup import latest_per_key
 from stratus.operators.gold import city_day_table, enrich
-from stratus.sources import tables
-from stratus.sources.reports import rejected, silver_from_reports, typed_reports
+from stratus.sources import storage, tables
+from stratus.sources.reports import accepted, rejected, silver_from_reports, typed_reports
 
 
 def feed_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,8 +27,11 @@ def feed_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed history rows of the feed; rows with malformed dates are left out."""
-    return feed_silver(spark, tables_dir)
+    """Typed history rows of the feed. Rows with malformed dates go to a quarantine that keeps
+    their text."""
+    typed = typed_reports(tables.daily_reports(spark, tables_dir))
+    rejected(typed).write.parquet(f"{storage.new_run_dir(spark, 'silver-scan')}/quarantine")
+    return accepted(typed)
 
 
 def malformed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -407,3 +407,99 @@ SELECT f.date, f.city, f.n_files::BIGINT AS n_files, f.source_file AS first_file
        l.temp_min_celsius - f.temp_min_celsius AS temp_min_change,
        l.temp_max_celsius - f.temp_max_celsius AS temp_max_change
 FROM r f JOIN r l ON f.date = l.date AND f.city = l.city AND f.a = 1 AND l.z = 1"""
+
+_MEASURES = "temp_max_celsius, temp_min_celsius, precipitation_mm, wind_speed_max_kmh"
+_GREATEST_MEASURES = ", ".join(f"r.{m} DESC NULLS LAST" for m in _MEASURES.split(", "))
+
+# For each time at which a file with the place-day landed, the newest row landed by then.
+_HISTORY = f"""WITH {FILES_CTE}, {SNAPSHOT_ROWS_CTE},
+landed AS (SELECT s.*, f.landed_at FROM snap_silver s JOIN files f USING (source_file)),
+times AS (SELECT DISTINCT date, city, landed_at FROM landed),
+newest AS (
+  SELECT t.date, t.city, t.landed_at, r.source_file, {', '.join('r.' + m for m in _MEASURES.split(', '))}
+  FROM times t JOIN landed r ON r.city = t.city AND r.date IS NOT DISTINCT FROM t.date AND r.landed_at <= t.landed_at
+  QUALIFY row_number() OVER (PARTITION BY t.date, t.city, t.landed_at ORDER BY r.source_file DESC, {_GREATEST_MEASURES}) = 1),
+changes AS (
+  SELECT * FROM newest
+  QUALIFY lag(source_file) OVER (PARTITION BY date, city ORDER BY landed_at) IS DISTINCT FROM source_file),
+history AS (
+  SELECT date, city, source_file, {_MEASURES}, landed_at AS valid_from,
+         lead(landed_at) OVER (PARTITION BY date, city ORDER BY landed_at) AS valid_to
+  FROM changes)"""
+
+CITY_DAY_HISTORY_SQL = f"{_HISTORY} SELECT * FROM history"
+
+POINT_IN_TIME_TRAINING_SQL = f"""{_HISTORY},
+evening AS (
+  SELECT d.city, d.date, {', '.join('d.' + m for m in _MEASURES.split(', '))}, n.temp_min_celsius AS label_min_celsius
+  FROM history d JOIN history n ON n.city = d.city AND n.date = d.date + 1 AND n.valid_to IS NULL
+  WHERE d.valid_from <= d.date + 1 AND (d.valid_to IS NULL OR d.date + 1 < d.valid_to) AND n.temp_min_celsius IS NOT NULL)
+SELECT e.city, e.date, {', '.join('e.' + m for m in _MEASURES.split(', '))}, p.temp_min_celsius AS previous_min_celsius, label_min_celsius
+FROM evening e LEFT JOIN history p ON p.city = e.city AND p.date = e.date - 1
+  AND p.valid_from <= e.date + 1 AND (p.valid_to IS NULL OR e.date + 1 < p.valid_to)"""
+
+# Exact counts; the job estimates the last two.
+ARCHIVE_GROWTH_SQL = f"""WITH {FILES_CTE}, {SNAPSHOT_ROWS_CTE},
+landed AS (SELECT date_trunc('month', f.landed_at)::DATE AS month, s.date, s.city
+           FROM snap_silver s JOIN files f USING (source_file) WHERE date IS NOT NULL)
+SELECT m.month, (SELECT count(*) FROM landed l WHERE l.month = m.month)::BIGINT AS new_rows,
+       (SELECT count(DISTINCT (date, city)) FROM landed l WHERE l.month <= m.month)::DOUBLE AS city_days_to_date,
+       (SELECT count(DISTINCT city) FROM landed l WHERE l.month <= m.month)::DOUBLE AS cities_to_date
+FROM (SELECT DISTINCT month FROM landed) m"""
+
+SILENCE_ALERTS_SQL = """
+WITH reports AS (
+  SELECT DISTINCT location_id, run_ts FROM snapshots WHERE http_status = 200 AND payload IS NOT NULL),
+following AS (
+  SELECT *, lead(run_ts) OVER (PARTITION BY location_id ORDER BY run_ts) AS resumed_at FROM reports)
+SELECT location_id, run_ts AS silent_since, run_ts + INTERVAL 72 HOUR AS alert_at, resumed_at FROM following
+WHERE coalesce(resumed_at, (SELECT max(run_ts) FROM snapshots)) > run_ts + INTERVAL 72 HOUR"""
+
+RAIN_RETURN_LEVELS_SQL = f"""{_COMBINED_GOLD},
+days AS (SELECT city, precipitation_mm - 10 AS x, is_heavy_rain FROM gold WHERE date IS NOT NULL AND precipitation_mm IS NOT NULL),
+counted AS (SELECT city, count(*)::BIGINT AS n_days, sum(is_heavy_rain)::BIGINT AS n_events FROM days GROUP BY city),
+sorted AS (SELECT city, x, row_number() OVER (PARTITION BY city ORDER BY x) AS j, count(*) OVER (PARTITION BY city) AS n
+           FROM days WHERE is_heavy_rain = 1),
+moments AS (SELECT city, avg(x) AS l1, 2 * sum((j - 1) / (n - 1) * x) / any_value(n) - avg(x) AS l2
+            FROM sorted WHERE n >= 10 GROUP BY city HAVING min(x) < max(x)),
+fitted AS (SELECT city, l1 / l2 - 2 AS shape, (l1 / l2 - 1) * l1 AS scale FROM moments),
+levels AS (SELECT *, 10 * 365.25 * n_events / n_days AS m10, 50 * 365.25 * n_events / n_days AS m50
+           FROM counted LEFT JOIN fitted USING (city))
+SELECT city, n_days, n_events, shape, scale,
+       CASE WHEN shape = 0 THEN 10 + scale * ln(m10) ELSE 10 + scale / shape * (1 - pow(m10, -shape)) END AS level_10y_mm,
+       CASE WHEN shape = 0 THEN 10 + scale * ln(m50) ELSE 10 + scale / shape * (1 - pow(m50, -shape)) END AS level_50y_mm
+FROM levels"""
+
+# The test statistic; DuckDB has no incomplete gamma function for the p-value.
+KRUSKAL_WALLIS_SQL = f"""{_GOLD_CHAIN},
+ranked AS (
+  SELECT city, rank() OVER (ORDER BY temp_min_celsius) + (count(*) OVER (PARTITION BY temp_min_celsius) - 1) / 2 AS r,
+         count(*) OVER (PARTITION BY temp_min_celsius) AS t, count(*) OVER () AS n
+  FROM gold WHERE temp_min_celsius IS NOT NULL),
+groups AS (SELECT sum(r) * sum(r) / count(*) AS part, sum(t * t - 1.0) AS tied, any_value(n)::DOUBLE AS n FROM ranked GROUP BY city)
+SELECT any_value(n)::BIGINT AS n_rows, count(*)::BIGINT AS n_groups,
+       (12 / (any_value(n) * (any_value(n) + 1)) * sum(part) - 3 * (any_value(n) + 1))
+         / (1 - sum(tied) / (pow(any_value(n), 3) - any_value(n))) AS h_statistic, count(*)::BIGINT - 1 AS df
+FROM groups"""
+
+_PLACES_CTE = """
+places AS (SELECT city, arg_max(latitude, date) AS lat, arg_max(longitude, date) AS lon FROM gold
+              WHERE date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY city),
+distances AS (
+  SELECT a.city, b.city AS other, 2 * 6371.0 * asin(sqrt(pow(sin((radians(b.lat) - radians(a.lat)) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin((radians(b.lon) - radians(a.lon)) / 2), 2))) AS km
+  FROM places a JOIN places b ON a.city <> b.city)"""
+
+GAP_FILLED_CITY_DAYS_SQL = f"""{_COMBINED_GOLD}, {_PLACES_CTE},
+known AS (SELECT city, date, temp_min_celsius AS t FROM gold WHERE date IS NOT NULL AND temp_min_celsius IS NOT NULL),
+means AS (SELECT city, avg(t) AS mean FROM known JOIN places USING (city) GROUP BY city),
+spans AS (SELECT city, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM gold
+          WHERE date IS NOT NULL GROUP BY city),
+gaps AS (SELECT s.city, s.date, mean FROM spans s JOIN means USING (city) ANTI JOIN known k ON k.city = s.city AND k.date = s.date),
+near AS (
+  SELECT g.city, g.date, km, k.t - m.mean AS departure
+  FROM gaps g JOIN distances d USING (city) JOIN known k ON k.city = d.other AND k.date = g.date JOIN means m ON m.city = k.city
+  QUALIFY row_number() OVER (PARTITION BY g.city, g.date ORDER BY km, d.other) <= 5)
+SELECT g.city, g.date, any_value(g.mean) + sum(departure / (1 + km)) / sum(1 / (1 + km)) AS temp_min_celsius,
+       count(km)::INTEGER AS n_neighbours, min(km) AS nearest_km
+FROM gaps g LEFT JOIN near n ON n.city = g.city AND n.date = g.date GROUP BY g.city, g.date"""

@@ -116,17 +116,17 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_col: str, touched: DataFrame) -> None:
-    """Makes ``rows`` all that the ``touched`` partitions (a table of their values, as text)
+    """Makes ``rows`` all that the ``touched`` partitions (a table of their values)
     hold: those without rows are emptied, all others stay as they are."""
     spark, gone = rows.sparkSession, []
     if exists(spark, path):
-        stored = spark.read.parquet(path).select(F.col(partition_col).cast("string")).distinct()
+        stored = spark.read.schema(rows.schema).parquet(path).select(partition_col).distinct()
         stale = stored.join(touched, partition_col, "left_semi").join(rows.select(partition_col), partition_col, "left_anti")
         gone = [row[0] for row in stale.collect()]
     write_partitioned(rows, path, partition_col)
     for value in gone:
         partition = f"{path}/{partition_col}={value}"
-        spark.read.parquet(partition).limit(0).write.mode("overwrite").parquet(partition)
+        spark.createDataFrame([], rows.drop(partition_col).schema).write.mode("overwrite").parquet(partition)
 
 
 def nulls_last(*cols: str) -> list:

@@ -162,3 +162,32 @@ def test_unit_repair_changes_odd_files_only_and_once(spark, tmp_path):
         gold = {(r.city, r.date): r for r in layers.read_gold(spark, out).collect()}
         assert len(gold) == 24 and gold["brinmouth", repaired[1].date].is_cold_day == 0
         assert gold["alderby", repaired[1].date].temp_min_celsius == -4.5
+
+
+def test_a_rerun_replaces_all_of_its_run(spark, tmp_path):
+    """Made-up replies: the first location fails, then succeeds; the second the other way."""
+    run, other = dt.datetime(2026, 1, 12, 7), dt.datetime(2026, 1, 13, 7)
+
+    def reply(name, at, ok):
+        return (f"{name}_weather_{at:%Y-%m-%dT%H-%M-%S}.json", 1, name, at, 200 if ok else 503, None if ok else "down", "{}" if ok else None)
+
+    columns = "source_file string, location_id long, city string, run_ts timestamp_ntz, http_status int, error string, payload string"
+    for rows in ([reply("a", run, False), reply("a", other, False)], [reply("a", run, True)]):
+        layers.store_bronze(spark.createDataFrame(rows, columns), str(tmp_path))
+    errors = spark.read.parquet(f"{tmp_path}/fetch_errors")
+    assert [r.run_ts for r in layers.read_bronze(spark, str(tmp_path)).collect()] == [run]
+    assert [r.run_ts for r in errors.collect()] == [other]
+    layers.store_bronze(spark.createDataFrame([reply("a", run, False)], columns), str(tmp_path))
+    assert layers.read_bronze(spark, str(tmp_path)).count() == 0
+
+
+def test_a_run_refused_on_reload_leaves_silver(spark, tmp_path):
+    # A made-up truncated reply arrives for a run that was clean before.
+    rows = sample.snapshot_rows()
+    broken = list(rows[0])
+    broken[0] = broken[0].replace("_weather_", "-north_weather_")
+    broken[8] = broken[8][:40]
+    for landed in (rows, [*rows, tuple(broken)]):
+        layers.load_clean_runs(spark.createDataFrame(landed, schemas.SNAPSHOTS), str(tmp_path))
+    left = {r.source_file for r in layers.read_silver(spark, str(tmp_path)).collect()}
+    assert left == {r[0] for r in rows if r[2] != rows[0][2]}

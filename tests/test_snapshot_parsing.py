@@ -123,6 +123,9 @@ def test_mistyped_fields_lose_only_themselves(spark):
         body.replace("3600", "3600.0"): (1, 1.5, 3600, 1, [1.0]),
         body.replace("[4]", "4"): (1, 1.5, 3600, 1, [1.0]),
         '{"latitude": 1.5, "daily": []}': (1, 1.5, None, None, []),
+        '{"latitude": 9, "daily": 1, ' + body[1:]: (1, 1.5, 3600, 1, [1.0]),
+        f"{body}]": (0, None, None, None, []),
+        f"{body}] {{}}": (0, None, None, None, []),
         f"{body} {body}": (0, None, None, None, []),
         f"{body},{body}": (0, None, None, None, []),
         body[:40]: (0, None, None, None, []),
