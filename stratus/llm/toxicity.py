@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -21,26 +20,29 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"[^\W_]+")
 #: Weight of a word whose use tells nothing about the label.
 LEAST = 1e-6
+#: Examples in a block of the inverted index.
+BLOCK = 64
+#: Sums over the inverted index are this exact at least.
+SLACK = 1e-5
 
 
 def word_counts(text: str | None) -> Counter:
     return Counter(WORD.findall((text or "").lower()))
 
 
-@dataclass(frozen=True)
-class Postings:
-    """One value per example that holds a word, word after word."""
-
-    values: np.ndarray
-    starts: np.ndarray
-
-    def __getitem__(self, word: int) -> np.ndarray:
-        return self.values[self.starts[word] : self.starts[word + 1]]
+def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places of all ranges, one range after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
 class ExampleIndex:
     """``vectors`` gives each example's counts of the words numbered by ``words``, ``idf``
-    the weight of each word."""
+    the weight of each word.
+
+    The inverted index lists, for each word, the examples that hold it, those with the
+    greatest weight first, in blocks that know their greatest weight. Next to it stand the
+    vectors themselves.
+    """
 
     def __init__(self, words: dict[str, int], idf: np.ndarray, vectors: Iterable[dict[int, int]],
                  ids: np.ndarray, toxic: np.ndarray, rate_without_words: float):
@@ -48,12 +50,20 @@ class ExampleIndex:
         self.ids, self.toxic = ids, toxic
         self.rate = float(toxic.mean()) if len(ids) else rate_without_words
         weighted = [self._weights(counts) for counts in vectors]
-        held = np.concatenate([np.empty(0, np.int64), *(own for own, _ in weighted)])
-        order = np.argsort(held, kind="stable")
-        starts = np.searchsorted(held[order], np.arange(len(words) + 1))
-        places = np.repeat(np.arange(len(weighted)), [len(own) for own, _ in weighted])
-        self.places = Postings(places[order], starts)
-        self.weights = Postings(np.concatenate([np.empty(0), *(w for _, w in weighted)])[order], starts)
+        self.sizes = np.array([len(own) for own, _ in weighted], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.held = np.concatenate([np.empty(0, np.int64), *(own for own, _ in weighted)]).astype(np.int32)
+        self.weights = np.concatenate([np.empty(0), *(w for _, w in weighted)])
+        order = np.lexsort([-self.weights, self.held])
+        self.places = np.repeat(np.arange(len(weighted), dtype=np.int32), self.sizes)[order]
+        self.listed = self.weights[order].astype(np.float32)
+        postings = np.bincount(self.held, minlength=len(words))
+        self.n_blocks = -(-postings // BLOCK)
+        self.first_block = np.cumsum(self.n_blocks) - self.n_blocks
+        ends = np.repeat(np.cumsum(postings), self.n_blocks)
+        within = np.arange(len(ends)) - np.repeat(self.first_block, self.n_blocks)
+        self.block_starts = np.repeat(np.cumsum(postings) - postings, self.n_blocks) + within * BLOCK
+        self.block_sizes = np.minimum(BLOCK, ends - self.block_starts)
 
     def _weights(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """Words and their TF-IDF weights, scaled to a vector of length one."""
@@ -61,16 +71,45 @@ class ExampleIndex:
         weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[words]
         return words, weights / np.linalg.norm(weights)
 
+    def _possible(self, words: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+        """Examples that may be among the ``k`` most similar ones.
+
+        Blocks are read in the order of the most that they can add. What the next unread block
+        of each word can add bounds what any example still lacks; once that leaves few
+        examples that can reach the k-th best, the other blocks are skipped.
+        """
+        counts = self.n_blocks[words]
+        blocks, weight = spread(self.first_block[words], counts), np.repeat(weights, counts)
+        most = weight * self.listed[self.block_starts[blocks]]
+        following = np.append(most[1:], 0)
+        following[np.cumsum(counts) - 1] = 0
+        order = np.argsort(-most, kind="stable")
+        lacking = np.maximum(np.cumsum((most - following)[order][::-1])[::-1] - (most - following)[order], 0)
+        sums, read = np.zeros(len(self.ids)), 0
+        for share in (0.1, 0.03, 0.01, 0.003, 0):
+            until = min(np.searchsorted(-lacking, -share * lacking[0]) + 1, len(order)) if share else len(order)
+            new = order[read:until]
+            sizes = self.block_sizes[blocks[new]]
+            at = spread(self.block_starts[blocks[new]], sizes)
+            sums += np.bincount(self.places[at], self.listed[at] * np.repeat(weight[new], sizes), len(sums))
+            read = max(read, until)
+            kth = np.partition(sums, -k)[-k] if k < len(sums) else 0
+            possible = np.flatnonzero((sums + lacking[read - 1] >= kth - SLACK) & ((sums > 0) | (read < len(order))))
+            if len(possible) <= 4 * k:
+                break
+        return possible
+
     def nearest(self, counts: dict[int, int], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` most similar examples, ties to the smaller id."""
         words, weights = self._weights(counts)
-        places = np.concatenate([self.places[word] for word in words])
-        parts = np.concatenate([self.weights[word] * weight for word, weight in zip(words, weights)])
-        cosines = np.bincount(places, parts, len(self.ids))
-        least = np.partition(cosines, -k)[-k] - 1e-11 if k < len(cosines) else 0
-        found = np.flatnonzero((cosines > 0) & (cosines >= least))
-        best = found[np.lexsort([self.ids[found], -cosines[found].round(12)])[:k]]
-        return best, cosines[best]
+        found = self._possible(words, weights, k)
+        query = np.zeros(len(self.words))
+        query[words] = weights
+        at = spread(self.starts[found], self.sizes[found])
+        parts = self.weights[at] * query[self.held[at]]
+        cosines = np.bincount(np.repeat(np.arange(len(found)), self.sizes[found]), parts, len(found))
+        best = np.lexsort([self.ids[found], -cosines.round(12)])[:k]
+        return found[best], cosines[best]
 
     def score(self, text: str | None, k: int) -> tuple[float, list[int]]:
         """Chance that the text is toxic, and the ids of the toxic examples that say so.

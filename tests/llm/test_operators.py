@@ -124,8 +124,9 @@ def test_block_max_search_is_exact():
     ids = picks.permutation(700)
     index = toxicity.ExampleIndex({str(w): w for w in range(30)}, picks.uniform(0.5, 3, 30), vectors, ids, ids % 2.0, 0.1)
     dense = np.zeros((30, 700))
-    for word in range(30):
-        dense[word, index.places[word]] = index.weights[word]
+    for place, counts in enumerate(vectors):
+        words, weights = index._weights(counts)
+        dense[words, place] = weights
     for query in vectors[:100]:
         words, weights = index._weights(query)
         cosines = (weights @ dense[words]).round(12)
@@ -133,6 +134,20 @@ def test_block_max_search_is_exact():
         assert index.nearest(query, 25)[0].tolist() == expected
 
 
+def test_toxicity_scores_are_calibrated(spark):
+    """Made-up texts: rude ones are toxic seven times in ten, the others once in ten."""
+    picks, rows = random.Random(8), []
+    for id in range(3000):
+        rude = picks.random() < 0.4
+        words = picks.choices([f"w{i}" for i in range(60)], k=20) + ["rude"] * rude
+        rows.append((id, " ".join(words), None, float(picks.random() < (0.7 if rude else 0.1)), str(rude)))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    index = toxicity.learn_examples(docs.where("doc_id < 2000").selectExpr("doc_id", "int(score) as toxic"), docs)
+    scored = docs.where("doc_id >= 2000").withColumn("chance", toxicity.toxicity(index)["score"])
+    for r in scored.groupBy("component_id").agg(F.avg("chance").alias("said"), F.avg("score").alias("true")).collect():
+        assert abs(r.said - r.true) < 0.08
+
+
 def test_languages_are_told_apart(spark, odd, empty):
     picks = random.Random(7)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "ein", "ber"], "cc": ["eau", "oux", "tre", "ille"]}
