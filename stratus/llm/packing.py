@@ -1,9 +1,9 @@
 """Packing documents into training sequences of several permitted lengths.
 
 Documents are placed longest first, each into the open sequence with the least room
-that still holds it. Which length a new sequence opens with is settled by trying each
-permitted one and keeping the cheapest outcome; in the end every sequence shrinks to
-the shortest permitted length that holds its contents.
+that still holds it. If none does, a new sequence opens with the length that promises the
+least cost per token, given the pieces still to come; in the end every sequence shrinks
+to the shortest permitted length that holds its contents.
 """
 
 from __future__ import annotations
@@ -31,21 +31,48 @@ def token_count(path: str, text: str = "text") -> Column:
     return count(F.col(f"`{text}`"))
 
 
-def best_fit(sizes: list[int], lengths: list[int], opened: int) -> list[tuple[int, list[int]]]:
+def cheapest_opening(size: int, costs: dict[int, float], left: list[int], present: int) -> int:
+    """The length that a piece of ``size`` best opens: each permitted one is filled up with
+    the largest pieces that fit, and the least cost per token wins. ``left`` counts the pieces
+    still to come by size; bit n of ``present`` is set if there are any of size n."""
+
+    def cost_per_token(length: int) -> tuple[float, int]:
+        room, sizes = length - size, present
+        while fitting := sizes & ((2 << room) - 2):
+            largest = fitting.bit_length() - 1
+            room -= largest * min(left[largest], room // largest)
+            sizes = fitting ^ (1 << largest)
+        used = length - room
+        return min(costs[n] for n in costs if n >= used) / max(used, 1), length
+
+    return min(cost_per_token(length) for length in costs if length >= size)[1]
+
+
+def best_fit(sizes: list[int], costs: dict[int, float], opened: int | None = None) -> list[tuple[int, list[int]]]:
     """Sequences as ``(length, places of their pieces)``. ``sizes`` descend and fit the
-    longest of the ascending ``lengths``; a new sequence has ``opened`` tokens, or the
-    next permitted length that holds the piece."""
+    longest of the lengths in ``costs``. New sequences open with the length that promises
+    the least cost, or with ``opened`` tokens wherever the piece fits in."""
+    lengths = sorted(costs)
     bins: list[tuple[int, list[int]]] = []
     with_room: list[list[int]] = [[] for _ in range(lengths[-1] + 1)]
     rooms = 0  # bit r is set if an open sequence has room for exactly r tokens
+    left = [0] * (lengths[-1] + 1)
+    for size in sizes:
+        left[size] += 1
+    present = sum(1 << size for size, count in enumerate(left) if count)
     for place, size in enumerate(sizes):
+        left[size] -= 1
+        present ^= 0 if left[size] else 1 << size
         fitting = rooms >> size
         if fitting:
             room = size + (fitting & -fitting).bit_length() - 1
             number = with_room[room].pop()
             rooms ^= 0 if with_room[room] else 1 << room
         else:
-            room = next(n for n in lengths if n >= max(size, opened))
+            if opened is None:
+                room = cheapest_opening(size, costs, left, present)
+            else:
+                room = next(n for n in lengths if n >= max(size, opened))
             number = len(bins)
             bins.append((room, []))
         bins[number][1].append(place)
@@ -56,10 +83,9 @@ def best_fit(sizes: list[int], lengths: list[int], opened: int) -> list[tuple[in
 
 
 def pack(sizes: list[int], costs: dict[int, float]) -> list[tuple[int, list[int]]]:
-    """The cheapest of the packings that open each permitted length; on ties the one with
-    fewer sequences."""
-    lengths = sorted(costs)
-    packings = [best_fit(sizes, lengths, opened) for opened in lengths]
+    """Lengths chosen sequence by sequence, or one opening length for all where that happens to
+    be cheaper; on ties the packing with fewer sequences."""
+    packings = [best_fit(sizes, costs, opened) for opened in (None, *sorted(costs))]
     return min(packings, key=lambda bins: (sum(costs[length] for length, _ in bins), len(bins)))
 
 

@@ -29,11 +29,14 @@ from stratus.sources.storage import saved
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<(?:svg|iframe|template|noscript|select|button|textarea)\b[^<>]*/>"
     r"|<(script|style|noscript|template|textarea|svg|iframe|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
     r"|</?[a-z!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
+#: What may begin a tag; one that never ends is no text.
+TAG_START = re.compile("<[a-z/!?]", re.IGNORECASE)
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
     "span strike strong sub sup time tt u var wbr".split()
@@ -50,7 +53,14 @@ FURNITURE_WORDS = frozenset(
     "related replies search share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 HEADER = frozenset(("header", "masthead"))
-NAMES = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)|\bhidden\b", re.IGNORECASE)
+#: Words that only say where or what kind of box an element is. An id that says more, such as
+#: "related-work", names what the text is about.
+LAYOUT_WORDS = frozenset(
+    "area aside bar block bottom box container content div global inner left list main outer page panel primary "
+    "right secondary section site sticky top widget wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
 #: A slot is mostly links from this share of its text on, and constant if it has at most this
 #: share of distinct texts per different page that holds it, or a single text on several.
 LINKED, CONSTANT = 0.6, 0.2
@@ -64,10 +74,17 @@ DEPTH = 64
 @lru_cache(1 << 14)
 def element(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
     """An element's name in paths, and whether it is furniture, a header or an article."""
-    found = list(NAMES.finditer(attributes))
-    values = " ".join(m[2] for m in found if m[1]).lower()
+    found: dict[str, str] = {}
+    for attribute in ATTRIBUTE.finditer(attributes):
+        found.setdefault(attribute[1].lower(), (attribute[2] or "").lower())
+    values = " ".join(found.get(name, "") for name in ("class", "id", "role", "itemprop"))
     words = set() if tag in ("html", "body") else set(re.findall("[a-z]+", values))
-    furniture = tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS) or any(not m[1] for m in found)
+    about = set(re.findall("[a-z]+", found.get("id", "")))
+    if tag in HEADINGS or about - FURNITURE_WORDS - HEADER - LAYOUT_WORDS:
+        named = set(re.findall("[a-z]+", f"{found.get('class', '')} {found.get('role', '')}"))
+    else:
+        named = words
+    furniture = tag in FURNITURE_TAGS or bool(words and named & FURNITURE_WORDS) or "hidden" in found
     article = tag in ("article", "main") or "articlebody" in words or "main" in words
     names = sorted(set(re.findall("[a-z][a-z0-9]*", values))) if words else []
     return ".".join([tag, *names]), furniture, tag == "header" or bool(words & HEADER), article
@@ -83,6 +100,8 @@ class Place(NamedTuple):
 def read(html: str) -> Iterator[tuple[Place, str | None, bool]]:
     """A page's tokens in order as ``(place, text, linked)``. An element that begins has no
     text; an empty text ends a block."""
+    unfinished = TAG_START.search(html, html.rfind(">") + 1)
+    html = html[: unfinished.start()] if unfinished else html
     stack = [Place("", "", False, "")]
     at, linked = 0, False
     for markup in MARKUP.finditer(html):

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.byte_pair import round_trip
+from stratus.llm.chat_pairs import split_pairs
 from stratus.llm.language_id import language, learn_profiles
 from stratus.llm.nearest_vectors import nearest, scaled
 from stratus.llm.packing import packed_sequences, token_count
@@ -18,6 +19,7 @@ from stratus.llm.secret_scan import learn_tagger, secret_spans
 from stratus.llm.simhash import near_duplicates
 from stratus.llm.token_alignment import aligned, count_links
 from stratus.llm.toxicity import learn_examples, toxicity
+from stratus.sources.storage import new_run_dir
 from stratus.sources.tables import table_path
 
 #: Files in the folder that TOKENIZER_DIR names.
@@ -131,3 +133,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality", "votes",
     )
+
+
+def preference_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Preference pairs as ``(pair_id, prompt, chosen, rejected)`` texts; the rejects are stored
+    with their reason."""
+    texts, rejects = split_pairs(table(spark, tables_dir, "preference_pairs"))
+    rejects.write.parquet(f"{new_run_dir(spark, 'preference-texts')}/rejects")
+    return texts
