@@ -39,7 +39,7 @@ CANDIDATE = re.compile(rf"(?<!{TOKEN})(?=[A-Za-z+/_-]*[0-9]|{TOKEN}{{16}}){TOKEN
 VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\s"']*\w[^\s"']*))"""
 ASSIGNED, NEXT = re.compile(rf"[:=]>?[ \t]*{VALUE}"), re.compile(VALUE)
 CREDENTIAL = re.compile(
-    r"pass(?:w|phrase|code|key|\b|_)|pwd|secret|token|credential|(?:api|access|private)_?key", re.IGNORECASE
+    r"pass(?:w|phrase|code|key)|(?<![a-z])pass(?:\b|_)|pwd|secret|token|credential|(?:api|access|private)_?key", re.IGNORECASE
 )
 REST = re.compile(r"\w*[\"']?")
 #: Tokens read after a credential word.

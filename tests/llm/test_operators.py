@@ -298,3 +298,10 @@ def test_secrets_of_any_letters_are_tagged_whole(spark):
     assert cleaned('password = "abcdefg!hij klm"') == '[secret]"'
     for plain in ("author = Miller", 'city: "New York"', "a password change page", "the token was lost"):
         assert cleaned(plain) == plain
+
+
+def test_credential_words_stand_alone():
+    """Made-up lines; a word that only ends like a credential is none."""
+    near = secret_scan.CREDENTIAL.search
+    assert not near("a compass: north") and not near("bypass: the old road")
+    assert all(map(near, ("pass: x", "client_pass = x", "dbpassword: x", "PASS_PHRASE x")))
