@@ -147,14 +147,18 @@ def fit_accuracies(patterns: np.ndarray, texts: np.ndarray, strictness: float =
 
     Texts fail in different ways, and rules that catch the same fault vote alike. So there
     is one class of faulty texts per rule, which starts as those that this rule catches, and
-    the rounds find out which other rules catch them too. A rule faults at most the share
-    ``strictness`` of good texts and never fewer of the faulty ones, so that a vote against a
-    text cannot speak for it. A few added votes keep chances off 0 and 1.
+    the rounds find out which other rules catch them too. Its own rule always catches half
+    of them at least, so that no class fills up with texts that nothing speaks against.
+
+    A rule faults at most the share ``strictness`` of good texts and never fewer of the faulty
+    ones, so that a vote against a text cannot speak for it. A few added votes keep chances
+    off 0 and 1.
     """
     for_it, against = (patterns == 1).astype(float), (patterns == -1).astype(float)
     rules = patterns.shape[1]
     shares = np.append(0.8, np.full(rules, 0.2 / rules))
     chances = np.vstack([np.full(rules, strictness), np.where(np.eye(rules) == 1, 0.9, 0.1)])
+    own = np.vstack([np.zeros(rules), 0.5 * np.eye(rules)])
     for _ in range(rounds):
         fit = np.log(shares) + for_it @ np.log(1 - chances).T + against @ np.log(chances).T
         members = np.exp(fit - fit.max(axis=1, keepdims=True))
@@ -162,7 +166,7 @@ def fit_accuracies(patterns: np.ndarray, texts: np.ndarray, strictness: float =
         shares = (members.sum(axis=0) + 1) / (texts.sum() + rules + 1)
         chances = (members.T @ against + 0.1) / (members.T @ (for_it + against) + 1)
         chances[0] = np.minimum(chances[0], strictness)
-        chances = np.maximum(chances, chances[0])
+        chances = np.maximum(np.maximum(chances, chances[0]), own)
     return RuleAccuracies(shares, chances)
 
 
