@@ -12,7 +12,7 @@ from stratus.streaming import refresh, silences
 def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table as a stream of its files. A pattern matches a table of one file as well
     as a folder of many."""
-    return refresh.snapshot_stream(spark, f"{tables_dir}/snapshots*.parquet", files_per_batch=100)
+    return refresh.snapshot_stream(spark, f"{tables_dir}/snapshots.parque[t]", files_per_batch=100)
 
 
 def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -122,5 +122,5 @@ OUTCOMES = T.StructType([
     T.StructField("succeeded", T.LongType()),
     T.StructField("failed", T.LongType()),
     T.StructField("locations", T.LongType()),
-    T.StructField("run_day", T.DateType()),
+    T.StructField("run_month", T.DateType()),
 ])

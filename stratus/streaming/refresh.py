@@ -2,15 +2,16 @@
 
 The newest-version rule is a maximum over a total order (source file, then the
 measures), so it can be applied incrementally: the new winner of a place-day is
-the greater of the stored winner and the batch's rows. The stored ``latest``
-table (silver columns of each place-day's winning row, partitioned by day) is
-the state. Each micro-batch, in ``foreachBatch``:
+the greater of the stored winner and the batch's rows. The stored gold table
+(partitioned by day) is the state: beside its own columns it keeps those of the
+winning silver row. Each micro-batch, in ``foreachBatch``:
 
-1. drops attempts already applied (a ledger of files, partitioned by run day so
-   the lookup reads only the days the batch's files belong to);
+1. drops attempts already applied (a ledger of files, partitioned by run month so
+   the lookup reads only the months the batch's files belong to) and writes the
+   remaining bodies once, for the steps that read them;
 2. writes the batch's new silver rows and quarantine under ``batch_id=<id>``;
 3. merges the batch's rows with the stored winners of the days it touches and
-   rewrites only those days of ``latest``, ``gold`` and ``summary``.
+   rewrites only those days of ``gold`` and ``summary``.
 
 Every write of a batch replaces a folder named by its batch id or the days it
 touches, so replaying a batch after a failure changes nothing; the streaming
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratus.config import GOLD_COLUMNS, SILVER_COLUMNS, SUMMARY_COLUMNS
 from stratus.operators import aggregates
@@ -33,8 +35,9 @@ from stratus.plans.layers import store_silver
 from stratus.sources import schemas, storage
 from stratus.sources.snapshots import fetch_attempts, stored_files
 
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+#: The silver columns of stored city-days, all of which the gold table keeps.
+_WINNERS = T.StructType([schemas.SILVER[c] for c in SILVER_COLUMNS])
 
 
 def _read_partitions(spark: SparkSession, path: str, col: str, values: list, schema=None) -> DataFrame | None:
@@ -50,9 +53,9 @@ def _read_partitions(spark: SparkSession, path: str, col: str, values: list, sch
     return reader.parquet(*paths)
 
 
-def _days_of(df: DataFrame, col: str) -> list:
-    """Distinct days of a batch. Days come from a bounded calendar (one per
-    observed day), so the list is small whatever the batch size."""
+def _values_of(df: DataFrame, col: str) -> list:
+    """Distinct days or months of a batch. They come from a bounded calendar, so the
+    list is small whatever the batch size."""
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
@@ -70,34 +73,31 @@ class LayerStore:
         return self.path("_checkpoint")
 
 
-def _new_files(spark: SparkSession, store: LayerStore, files: DataFrame, batch_id: int) -> DataFrame:
-    """Files of the batch not applied by an earlier batch, using the ledger
-    partitions of the batch's run days only. ``files`` is expected persisted."""
-    seen = _read_partitions(spark, store.path("files"), "run_day", _days_of(files, "run_day"))
-    if seen is None:
-        return files
-    seen = seen.where(F.col("batch_id") != batch_id).select("source_file")
-    return files.join(seen, "source_file", "left_anti")
+def _new_files(spark: SparkSession, store: LayerStore, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Files of the batch not applied by an earlier batch, written once and read back.
+    The lookup reads the ledger of the batch's run months only."""
+    run_month = F.trunc("run_ts", "month").alias("run_month")
+    seen = _read_partitions(spark, store.path("files"), "run_month", _values_of(batch.select(run_month), "run_month"))
+    files = stored_files(batch).select("*", run_month)
+    if seen is not None:
+        files = files.join(seen.where(F.col("batch_id") != batch_id).select("source_file"), "source_file", "left_anti")
+    path = store.path(f"_staging/files/batch_id={batch_id}")
+    files.write.mode("overwrite").parquet(path)
+    return spark.read.schema(files.schema).parquet(path)
 
 
-def _record(df: DataFrame, path: str, partitions: list) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+def _record(df: DataFrame, path: str, batch_id: int) -> None:
+    """Adds a batch's rows to a ledger partitioned by run month and batch."""
+    rows = storage.cluster_by(df.withColumn("batch_id", F.lit(batch_id)), "run_month")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_month", "batch_id").parquet(path)
 
 
 def apply_snapshot_batch(batch: DataFrame, batch_id: int, store: LayerStore, update_gold: bool = True) -> None:
-    """One micro-batch of landed snapshot rows into silver, latest, gold and summary.
-
-    The batch's files are persisted for the ledger lookup and the writes that
-    read them; a lost cache block is recomputed from the landed files.
-    """
+    """One micro-batch of landed snapshot rows into silver, gold and summary."""
     spark = batch.sparkSession
-    landed = stored_files(batch).withColumn("run_day", F.to_date("run_ts")).persist()
-    try:
-        files = _new_files(spark, store, landed, batch_id).withColumn("batch_id", F.lit(batch_id))
-        _record(files.select("source_file", "run_day", "batch_id"), store.path("files"), ["run_day", "batch_id"])
-        store_silver(files, store.path(f"silver/batch_id={batch_id}"), store.path(f"quarantine/batch_id={batch_id}"))
-    finally:
-        landed.unpersist()
+    files = _new_files(spark, store, batch, batch_id)
+    _record(files.select("source_file", "run_month"), store.path("files"), batch_id)
+    store_silver(files, store.path(f"silver/batch_id={batch_id}"), store.path(f"quarantine/batch_id={batch_id}"))
     if update_gold:
         rows = spark.read.schema(schemas.SILVER).parquet(store.path(f"silver/batch_id={batch_id}"))
         merge_latest(spark, store, rows, batch_id)
@@ -105,19 +105,17 @@ def apply_snapshot_batch(batch: DataFrame, batch_id: int, store: LayerStore, upd
 
 def merge_latest(spark: SparkSession, store: LayerStore, rows: DataFrame, batch_id: int) -> None:
     """Merges silver rows into the stored winners and rewrites the touched days."""
-    days = _days_of(rows, "date")
+    days = _values_of(rows, "date")
     if not days:
         return
     candidates = rows.select(*SILVER_COLUMNS)
-    latest_path = store.path("latest")
-    stored = _read_partitions(spark, latest_path, "date", days, schemas.SILVER)
+    stored = _read_partitions(spark, store.path("gold"), "date", days, _WINNERS)
     if stored is not None:
         candidates = candidates.unionByName(stored.select(*SILVER_COLUMNS))
     merged_path = store.path(f"_staging/latest/batch_id={batch_id}")
     latest_per_key(candidates).write.mode("overwrite").parquet(merged_path)
     merged = spark.read.schema(schemas.SILVER).parquet(merged_path)
-    storage.write_partitioned(storage.cluster_by(merged, "date", "city", by_range=True), latest_path, "date")
-    gold = enrich(merged)
+    gold = enrich(merged, "timezone", "source_file")
     storage.write_partitioned(storage.cluster_by(gold, "date", "city", by_range=True), store.path("gold"), "date")
     summary = aggregates.daily_summary(gold)
     storage.write_partitioned(storage.cluster_by(summary, "date", by_range=True), store.path("summary"), "date")
@@ -125,24 +123,20 @@ def merge_latest(spark: SparkSession, store: LayerStore, rows: DataFrame, batch_
 
 def apply_attempt_batch(batch: DataFrame, batch_id: int, store: LayerStore) -> None:
     """One micro-batch of landed attempts into the attempt ledger and the per-run
-    outcome table; only the run days the batch touches are recomputed."""
+    outcome table; only the run months the batch touches are recomputed."""
     spark = batch.sparkSession
-    attempts = fetch_attempts(batch).withColumn("run_day", F.to_date("run_ts"))
+    attempts = fetch_attempts(batch).withColumn("run_month", F.trunc("run_ts", "month"))
     ledger = store.path("attempts")
-    days = _days_of(attempts, "run_day")
-    if not days:
+    months = _values_of(attempts, "run_month")
+    if not months:
         return
-    seen = _read_partitions(spark, ledger, "run_day", days)
+    seen = _read_partitions(spark, ledger, "run_month", months)
     if seen is not None:
         attempts = attempts.join(seen.where(F.col("batch_id") != batch_id).select("source_file"), "source_file", "left_anti")
-    _record(
-        attempts.select("source_file", "location_id", "run_ts", "http_status", "run_day", F.lit(batch_id).alias("batch_id")),
-        ledger,
-        ["run_day", "batch_id"],
-    )
-    touched = _read_partitions(spark, ledger, "run_day", days)
-    outcomes = outcomes_by_run(touched).withColumn("run_day", F.to_date("run_ts"))
-    storage.write_partitioned(storage.cluster_by(outcomes, "run_day"), store.path("outcomes"), "run_day")
+    _record(attempts.select("source_file", "location_id", "run_ts", "http_status", "run_month"), ledger, batch_id)
+    touched = _read_partitions(spark, ledger, "run_month", months)
+    outcomes = outcomes_by_run(touched).withColumn("run_month", F.trunc("run_ts", "month"))
+    storage.write_partitioned(storage.cluster_by(outcomes, "run_month"), store.path("outcomes"), "run_month")
 
 
 def _run(stream: DataFrame, store: LayerStore, handler, name: str) -> None:

@@ -109,6 +109,26 @@ def test_coercion_audit_counts_every_position(dirty):
         assert r.numbers + r.numeric_text + r.junk_text + r.nulls + r.missing == 6 + 7 + 1
 
 
+def test_every_quality_metric(dirty, spark):
+    failed = spark.createDataFrame([(1,), (2,)], "attempt int")
+    rows = audit.quality_metrics(flatten_days(dirty), dirty, failed, as_of="2025-05-10").collect()
+    # Stored rows: 6 of "mixed", 4 of "dates" (3 more are malformed) and 1 of "units".
+    # "nodaily" names no units, "units" names others.
+    assert {(r.metric, r.subject): r.value for r in rows} == {
+        ("null_fraction", "temp_max_celsius"): 4 / 11,
+        ("null_fraction", "temp_min_celsius"): 0.0,
+        ("null_fraction", "precipitation_mm"): 4 / 11,
+        ("null_fraction", "wind_speed_max_kmh"): 0.0,
+        **{("nonstandard_units", m): 2.0 for m in (
+            "temperature_2m_max", "temperature_2m_min", "precipitation_sum", "wind_speed_10m_max")},
+        ("rejected_rows", "all"): 3.0,
+        ("unparsable_files", "all"): 1.0,
+        ("failed_fetches", "all"): 2.0,
+        ("days_behind", "all"): 10.0,
+    }
+    assert len(rows) == 12
+
+
 def test_sample_replies_parse_cleanly(spark):
     files = parse_payload(stored_files(spark.createDataFrame(sample.snapshot_rows(), schemas.SNAPSHOTS)))
     assert audit.validation_problems(files).count() == 0
