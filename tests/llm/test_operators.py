@@ -1,10 +1,12 @@
 """Each text operator against a brute-force version, an exact round trip or held-out
 accuracy, on small rows built here. All texts, credentials included, are made up."""
 
+import itertools
 import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -305,3 +307,59 @@ def test_credential_words_stand_alone():
     near = secret_scan.CREDENTIAL.search
     assert not near("a compass: north") and not near("bypass: the old road")
     assert all(map(near, ("pass: x", "client_pass = x", "dbpassword: x", "PASS_PHRASE x")))
+
+
+def test_labels_equal_a_search_over_all_sequences():
+    picks = np.random.default_rng(4)
+    for spread in (0.3, 3.0):
+        transitions = picks.normal(0, 1, (3, 3))
+        transitions[secret_scan.OUTSIDE, secret_scan.INSIDE] = -np.inf
+        tagger = secret_scan.SecretTagger({}, transitions)
+        for _ in range(60):
+            emissions = picks.normal(0, spread, (6, 3)) + [0, 0, spread]
+            padded = [[2, *labels, 2] for labels in itertools.product(range(3), repeat=6)]
+            scores = [
+                sum(emissions[range(6), p[1:-1]]) + sum(transitions[a, b] for a, b in zip(p, p[1:])) for p in padded
+            ]
+            assert tagger.labels(emissions).tolist() == padded[int(np.argmax(scores))][1:-1]
+
+
+def test_every_token_is_tagged_whole(spark):
+    """Credentials made up for the test."""
+    rows = [(i, f'the day was token = "{random.Random(i).getrandbits(160):040x}" and more', None, None, None) for i in range(200)]
+    tagger = secret_scan.learn_tagger(spark.createDataFrame(rows, SCHEMA))
+    long = "qR!7" * 2_000
+    assert secret_scan.redact(f"password: {long} end", tagger.spans(f"password: {long} end")) == "password: [secret] end"
+    for plain in ("a compass: north", "=" * 200_000, "a=" * 100_000, "it's a key point", "İ: " * 50):
+        assert secret_scan.redact(plain, tagger.spans(plain)) == plain
+    # The features summed for decoding are those that the field learns from.
+    text = "user's token: 'abc d' x9=1\nİ next"
+    found = secret_scan.tokens(text)
+    named = [sum(tagger.weights.get(f, np.zeros(3)) for f in found.features(i)) for i in range(len(found.words))]
+    assert np.allclose(tagger.emissions(found), named)
+
+
+def test_long_texts_in_many_letters_are_bound_in_parts(monkeypatch):
+    picks = random.Random(8)
+    texts = pd.Series(["".join(chr(picks.randrange(0x4E00, 0x9000)) for _ in range(3_000)), "plain words here", None, "42"])
+    whole = language_id.text_vectors(texts)
+    monkeypatch.setattr(language_id, "BOUND", 100)
+    assert np.allclose(language_id.text_vectors(texts), whole, atol=1e-5)
+    # The plain profile: letter vectors turned by place, multiplied and summed.
+    letters = [0, *map(ord, "plain"), 0, *map(ord, "words"), 0, *map(ord, "here"), 0]
+    plain = sum(
+        np.prod([np.roll(language_id.letter_vector(c), 2 - i) for i, c in enumerate(letters[at : at + 3])], axis=0)
+        for at in range(len(letters) - 2)
+    )
+    assert np.allclose(whole[1], plain / np.linalg.norm(plain), atol=1e-5) and not whole[2:].any()
+
+
+def test_nearest_with_repeated_rows_and_short_vectors(spark):
+    rows = [(i, [i % 7, 1, i]) for i in range(40)] + [(3, [3, 1, 3])] * 4 + [(50, [9]), (51, [2, 2])]
+    table = spark.createDataFrame(rows, "id long, vector array<long>")
+    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in nearest(table, table.where("id in (3, 50)"), 5).collect()}
+    vectors = {i: np.array([*v, 0, 0][:3]) for i, v in rows}
+    for query in (3, 50):
+        scores = sorted((-int(v @ vectors[query]), i) for i, v in vectors.items() if i != query)[:5]
+        assert [found[query, rank] for rank in range(1, 6)] == [(i, -score) for score, i in scores]
+    assert len(found) == 10
