@@ -10,7 +10,7 @@ greatest cosine with it.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DIMENSIONS, NGRAM = 512, 3
-#: Texts whose distinct n-grams are bound together at once.
-TEXTS = 64
+#: Texts whose distinct n-grams are gathered, and n-grams bound together at once.
+TEXTS, BOUND = 64, 1 << 15
 #: Bits of a code point in an n-gram's integer code.
 BITS = 21
 UNDETERMINED = "und"
@@ -30,7 +30,7 @@ def _is_letter() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
-@cache
+@lru_cache(1 << 13)
 def letter_vector(code: int) -> np.ndarray:
     return np.random.default_rng(code).choice(np.array([-1, 1], np.float32), DIMENSIONS)
 
@@ -67,11 +67,12 @@ def text_vectors(texts: pd.Series) -> np.ndarray:
     for start in range(0, len(texts), TEXTS):
         counted = [ngram_counts(t) for t in texts.iloc[start : start + TEXTS]]
         ngrams = np.unique(np.concatenate([c[0] for c in counted]))
-        if not len(ngrams):
-            continue
-        bound = ngram_vectors(ngrams)
-        for i, (own, counts) in enumerate(counted, start):
-            rows[i] = counts.astype(np.float32) @ bound[np.searchsorted(ngrams, own)]
+        for first in range(0, len(ngrams), BOUND):
+            part = ngrams[first : first + BOUND]
+            bound = ngram_vectors(part)
+            for i, (own, counts) in enumerate(counted, start):
+                here = slice(*np.searchsorted(own, [part[0], part[-1] + 1]))
+                rows[i] += counts[here].astype(np.float32) @ bound[np.searchsorted(part, own[here])]
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
