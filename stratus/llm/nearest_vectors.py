@@ -34,8 +34,8 @@ def scaled(vector: str, scale: int) -> Column:
 
 def _blocks(rows: DataFrame, count: int, name: str, *columns: str) -> DataFrame:
     """Rows gathered into ``count`` blocks of about equal size: one array of each
-    column, vectors laid end to end."""
-    block = F.sort_array(F.collect_list(F.struct("id", "vector", *columns)))
+    column, vectors laid end to end. Repeated rows count once."""
+    block = F.sort_array(F.collect_set(F.struct("id", "vector", *columns)))
     return (
         rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(count)).cast("int").alias(f"{name}_block"))
         .agg(block.alias("rows"))
@@ -99,14 +99,19 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     product with each query, all if there are fewer; ties go to the smaller id and a
     row never answers a query of the same id.
 
-    Both tables hold ``id`` (long) and ``vector`` (array of long, one length); rows
-    with a null in either take no part. Scores must fit a long.
+    Both tables hold ``id`` (long) and ``vector`` (array of long); rows with a null in
+    either take no part. Repeated rows count once, so an id must not stand for two
+    vectors. Shorter vectors count as filled up with zeros. Scores must fit a long.
     """
     rows, queries = (t.select("id", "vector").where("id is not null and vector is not null") for t in (rows, queries))
     size = F.max(F.array_max(F.transform("vector", F.abs)))
     n_rows, largest, length = rows.agg(F.count("*"), size, F.max(F.size("vector"))).first()
-    n_queries, largest_query = queries.agg(F.count("*"), size).first()
-    bound = (length or 0) * (largest or 0) * (largest_query or 0)
+    n_queries, largest_query, query_length = queries.agg(F.count("*"), size, F.max(F.size("vector"))).first()
+    length = max(length or 0, query_length or 0)
+    bound = length * (largest or 0) * (largest_query or 0)
+    zeros = F.array_repeat(F.lit(0).cast("long"), F.lit(length) - F.size("vector"))
+    filled = F.when(F.size("vector") == length, F.col("vector")).otherwise(F.concat("vector", zeros))
+    rows, queries = (t.withColumn("vector", filled) for t in (rows, queries))
     exact_floats = bound < 1 << 53
     row_blocks, query_blocks = -(-n_rows // ROWS) or 1, -(-n_queries // QUERY_ROWS) or 1
     candidates = saved(_blocks(rows, row_blocks, "row"), "vector-blocks")
@@ -119,7 +124,8 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     width = 1
     while width * BINS <= 2 * bound:
         width *= BINS
-    found = queries.select("id", F.lit(-bound).cast("long").alias("low"), F.lit(0).cast("long").alias("better"))
+    start = F.lit(-bound).cast("long").alias("low"), F.lit(0).cast("long").alias("better")
+    found = queries.select("id").distinct().select("id", *start)
     while width:
         counts = paired(found.select("id", "low")).mapInPandas(
             lambda batches, width=width: _histogram(batches, k, width, exact_floats), "id long, bin long, n long"
