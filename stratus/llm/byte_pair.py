@@ -13,7 +13,8 @@ import hashlib
 import heapq
 import json
 import re
-from functools import cache, lru_cache
+from collections.abc import Callable
+from functools import cache
 from itertools import chain
 
 import pandas as pd
@@ -31,10 +32,14 @@ CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 PIECE = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+"
 )
-CACHED_WORDS = 1 << 19
+#: Room of one half of a memory of encoded words, counted as one per character and token and a
+#: fixed part per word, all of about eight bytes.
+REMEMBERED, PER_WORD = 1 << 24, 32
 #: Room for an id or a position beside another number in one integer.
-PAIR_BITS = 40
+PAIR_BITS = 32
 POSITION = (1 << PAIR_BITS) - 1
+#: Above the rank of any merge.
+NO_MERGE = 1 << 59
 
 
 def byte_symbols() -> list[str]:
@@ -45,6 +50,28 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in own else next(others)) for b in range(256)]
 
 
+class Remembered(dict):
+    """Ids by word, encoded when first asked for. A full memory becomes the older half and a new
+    one starts; words asked for again move over, the others go with the next change. Words that
+    take over a hundredth of the room are never stored, so the size is bounded for any text."""
+
+    def __init__(self, encode: Callable[[str], tuple[int, ...]], room: int = REMEMBERED):
+        self.encode, self.room, self.free, self.older = encode, room, room, {}
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.encode(word)
+        size = len(word) + len(ids) + PER_WORD
+        if 100 * size <= self.room:
+            if size > self.free:
+                self.older, self.free = dict(self), self.room
+                self.clear()
+            self.free -= size
+            self[word] = ids
+        return ids
+
+
 class BytePairTokenizer:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -60,50 +87,52 @@ class BytePairTokenizer:
         byte_of = {c: b for b, c in enumerate(symbols)}
         self.byte_ids = [vocab[c] for c in symbols]
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        # Each mergeable pair of ids, as one integer, to its rank and the merged id.
-        self.merges = {
-            vocab[a] << PAIR_BITS | vocab[b]: (rank << PAIR_BITS, vocab[a + b])
-            for rank, (a, b) in enumerate(pairs)
-        }
+        # Each mergeable pair of ids, as one integer, to its rank; the merged id by rank.
+        self.merges: dict[int, int] = {}
+        self.merged: list[int] = []
+        for rank, (a, b) in enumerate(pairs):
+            self.merges[vocab[a] << PAIR_BITS | vocab[b]] = rank << PAIR_BITS
+            self.merged.append(vocab[a + b])
         self.strings = {i: bytes(byte_of[c] for c in token) for token, i in vocab.items() if token not in added}
         self.special = {content: t["id"] for content, t in added.items()}
         self.strings |= {i: content.encode() for content, i in self.special.items()}
         names = sorted(map(re.escape, self.special), key=len, reverse=True)
         self.special_pattern = re.compile(f"({'|'.join(names)})") if names else None
-        self.chunk_ids = lru_cache(CACHED_WORDS)(self._chunk_ids)
-        self.piece_ids = lru_cache(CACHED_WORDS)(self._piece_ids)
+        self.piece_ids = Remembered(self._piece_ids).__getitem__
+        self.chunk_ids = Remembered(self._chunk_ids).__getitem__
 
     def _piece_ids(self, piece: str) -> tuple[int, ...]:
         """Merge one piece's bytes. A queue entry is a rank and the position of the
         pair's left symbol in one integer, so entries sort by rank, then position."""
-        merges, none = self.merges, (-1, -1)
+        rank, merged = self.merges.get, self.merged
         symbols = [self.byte_ids[b] for b in piece.encode()]
         end = len(symbols)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        queue = [
-            merges[pair][0] | i
-            for i, pair in enumerate([a << PAIR_BITS | b for a, b in zip(symbols, symbols[1:])])
-            if pair in merges
-        ]
+        # The entry of the pair that now begins at each position.
+        current = [rank(a << PAIR_BITS | b, NO_MERGE) + i for i, (a, b) in enumerate(zip(symbols, symbols[1:]))]
+        current.append(NO_MERGE)
+        queue = [entry for entry in current if entry < NO_MERGE]
         heapq.heapify(queue)
         while queue:
             entry = heapq.heappop(queue)
             i = entry & POSITION
-            j = after[i]
-            if j >= end or symbols[i] < 0:
-                continue
-            rank, merged = merges.get(symbols[i] << PAIR_BITS | symbols[j], none)
-            if rank != entry - i:
+            if current[i] != entry:
                 continue  # stale: one of the two symbols has been merged already
-            symbols[i], symbols[j] = merged, -1
+            j = after[i]
+            symbols[i] = symbol = merged[entry >> PAIR_BITS]
+            symbols[j], current[j] = -1, NO_MERGE
             after[i] = k = after[j]
+            current[i] = NO_MERGE
             if k < end:
                 before[k] = i
-                if (pair := merged << PAIR_BITS | symbols[k]) in merges:
-                    heapq.heappush(queue, merges[pair][0] | i)
+                current[i] = entry = rank(symbol << PAIR_BITS | symbols[k], NO_MERGE) + i
+                if entry < NO_MERGE:
+                    heapq.heappush(queue, entry)
             h = before[i]
-            if h >= 0 and (pair := symbols[h] << PAIR_BITS | merged) in merges:
-                heapq.heappush(queue, merges[pair][0] | h)
+            if h >= 0:
+                current[h] = entry = rank(symbols[h] << PAIR_BITS | symbol, NO_MERGE) + h
+                if entry < NO_MERGE:
+                    heapq.heappush(queue, entry)
         return tuple([s for s in symbols if s >= 0])
 
     def _chunk_ids(self, chunk: str) -> tuple[int, ...]:
