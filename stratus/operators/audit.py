@@ -8,12 +8,13 @@ results are aggregated.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.config import DAILY_VARIABLES, EXPECTED_UNITS
-from stratus.functions.parsing import NUMERAL_PATTERN, coerce_measure, date_status
+from stratus.config import DAILY_VARIABLES, EXPECTED_UNITS, MEASURE_COLUMNS
+from stratus.functions.parsing import NUMERAL_PATTERN, coerce_measure, date_status, parse_iso_date
 from stratus.sources.snapshots import succeeded, units_ok
 
 PROBLEMS = (
@@ -240,51 +241,54 @@ def approx_monthly_counts(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def quality_metrics(
-    silver_rows: DataFrame,
-    parsed_files: DataFrame,
-    failed_attempts: DataFrame,
-    as_of: str | dt.date = "2026-01-01",
+    parsed_files: DataFrame, failed_attempts: DataFrame, as_of: str | dt.date = "2026-01-01"
 ) -> DataFrame:
     """Completeness, unit consistency, rejects and timeliness as (metric, subject, value).
 
-    ``silver_rows`` are the flattened rows with their ``date_status`` and ``pos``;
-    rejected rows count toward ``rejected_rows`` only. Inputs may hold copies of a
-    file: rows are made unique by (file, position) and files by name after being
-    narrowed to the few columns the metrics need, so no body is shuffled.
+    Days with a malformed date count toward ``rejected_rows`` only. Every file is reduced to
+    its counts where it is parsed; ``parsed_files`` may hold copies, which are removed from
+    these narrow rows, so neither bodies nor days are shuffled.
     """
-    accepted = F.col("date_status") != "malformed"
-    measures = ("temp_max_celsius", "temp_min_celsius", "precipitation_mm", "wind_speed_max_kmh")
-    silver_rows = silver_rows.select("source_file", "pos", "date_status", "date", *measures).dropDuplicates(
-        ["source_file", "pos"]
-    )
-    row_metrics = silver_rows.agg(
-        F.count_if(accepted).alias("_rows"),
-        *[F.count_if(accepted & F.col(c).isNull()).alias(f"_null_{c}") for c in
-          ("temp_max_celsius", "temp_min_celsius", "precipitation_mm", "wind_speed_max_kmh")],
-        F.count_if(~accepted).alias("_rejected"),
-        F.max(F.when(accepted, F.col("date"))).alias("_max_date"),
+    daily, units = F.col("doc")["daily"], F.col("doc")["daily_units"]
+
+    def day(text: Column, i: Column) -> Column:
+        missing = [coerce_measure(F.get(daily[m], i)).isNull().alias(c) for m, c in MEASURE_COLUMNS.items()]
+        return F.struct(
+            (date_status(text) != "malformed").alias("accepted"), parse_iso_date(text).alias("date"), *missing
+        )
+
+    def number(test: Callable[[Column], Column]) -> Column:
+        return F.when(F.col("_days").isNotNull(), F.size(F.filter("_days", test)))
+
+    def missing(measure: str) -> Column:
+        return number(lambda d: d["accepted"] & d[measure])
+
+    odd_unit = {m: (F.col("parsed") == 1) & ~F.coalesce(units[m] == F.lit(u), F.lit(False)) for m, u in EXPECTED_UNITS.items()}
+    # The days are built in a step of their own, so that each cell is read once.
+    files = parsed_files.select(
+        "source_file", "parsed", *[odd.alias(f"_units_{m}") for m, odd in odd_unit.items()],
+        F.transform(daily["time"], day).alias("_days"),
     )
-    units = F.col("doc")["daily_units"]
-    per_file = parsed_files.select(
-        "source_file",
-        F.col("parsed"),
-        *[((F.col("parsed") == 1) & ~F.coalesce(units[m] == F.lit(u), F.lit(False))).alias(f"_odd_{m}")
-          for m, u in EXPECTED_UNITS.items()],
+    files = files.select(
+        "source_file", "parsed", *[f"_units_{m}" for m in EXPECTED_UNITS],
+        number(lambda d: d["accepted"]).alias("_rows"),
+        number(lambda d: ~d["accepted"]).alias("_rejected"),
+        *[missing(c).alias(f"_null_{c}") for c in MEASURE_COLUMNS.values()],
+        F.array_max(F.transform("_days", lambda d: d["date"])).alias("_max_date"),
     ).dropDuplicates(["source_file"])
-    file_metrics = per_file.agg(
+    totals = files.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_rows", "_rejected", *(f"_null_{c}" for c in MEASURE_COLUMNS.values()))],
+        F.max("_max_date").alias("_max_date"),
         F.count_if(F.col("parsed") == 0).alias("_unparsable"),
-        *[F.count_if(F.col(f"_odd_{m}")).alias(f"_units_{m}") for m in EXPECTED_UNITS],
+        *[F.count_if(f"_units_{m}").alias(f"_units_{m}") for m in EXPECTED_UNITS],
     )
-    # One scalar subquery carries every file-level figure, so the files are read once.
-    files = file_metrics.select(F.struct(*file_metrics.columns)).scalar()
     failed = failed_attempts.select(F.count(F.lit(1))).scalar()
-    as_of_day = F.lit(str(as_of)).cast("date")
-    one = row_metrics.select(
-        *[F.try_divide(F.col(f"_null_{c}"), F.col("_rows")).alias(f"null_fraction|{c}") for c in measures],
+    one = totals.select(
+        *[F.try_divide(F.col(f"_null_{c}"), F.col("_rows")).alias(f"null_fraction|{c}") for c in MEASURE_COLUMNS.values()],
         F.col("_rejected").cast("double").alias("rejected_rows|all"),
-        F.datediff(as_of_day, F.col("_max_date")).cast("double").alias("days_behind|all"),
-        *[files[f"_units_{m}"].cast("double").alias(f"nonstandard_units|{m}") for m in EXPECTED_UNITS],
-        files["_unparsable"].cast("double").alias("unparsable_files|all"),
+        F.datediff(F.lit(str(as_of)).cast("date"), F.col("_max_date")).cast("double").alias("days_behind|all"),
+        *[F.col(f"_units_{m}").cast("double").alias(f"nonstandard_units|{m}") for m in EXPECTED_UNITS],
+        F.col("_unparsable").cast("double").alias("unparsable_files|all"),
         failed.cast("double").alias("failed_fetches|all"),
     )
     pairs = ", ".join(f"'{c}', `{c}`" for c in one.columns)

@@ -90,11 +90,8 @@ def validate_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-01") -> DataFrame:
-    snaps = tables.snapshots(spark, tables_dir)
-    files = parse_payload(stored_copies(snaps))
-    return audit.quality_metrics(
-        flatten_days(files), files, audit.failed(fetch_attempts(snaps)), as_of
-    )
+    failed = audit.failed(fetch_attempts(tables.snapshots(spark, tables_dir)))
+    return audit.quality_metrics(parsed_copies(spark, tables_dir), failed, as_of)
 
 
 def snapshot_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,7 +111,7 @@ def test_coercion_audit_counts_every_position(dirty):
 
 def test_every_quality_metric(dirty, spark):
     failed = spark.createDataFrame([(1,), (2,)], "attempt int")
-    rows = audit.quality_metrics(flatten_days(dirty), dirty, failed, as_of="2025-05-10").collect()
+    rows = audit.quality_metrics(dirty, failed, as_of="2025-05-10").collect()
     # Stored rows: 6 of "mixed", 4 of "dates" (3 more are malformed) and 1 of "units".
     # "nodaily" names no units, "units" names others.
     assert {(r.metric, r.subject): r.value for r in rows} == {
