@@ -74,6 +74,27 @@ def test_same_place_links_equal_a_comparison_of_all_pairs(spark):
     assert found == expected and expected
 
 
+def test_name_variants_are_not_sent_whole_to_every_task(spark):
+    table = spark.createDataFrame([("alderby", 50.0, 8.0), ("alderbey", 50.0, 8.0)], "city string, latitude double, longitude double")
+    links = places.same_place_links(table)
+    assert [tuple(r) for r in links.collect()] == [("alderbey", "alderby")]
+    assert "BroadcastHashJoin" not in links._jdf.queryExecution().executedPlan().toString()
+
+
+def test_nearest_places_of_each_day(spark):
+    rng = random.Random(4)
+    at = {f"c{i}": (rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(60)}
+    days = {day: rng.sample(sorted(at), n) for day, n in enumerate((3, 20, 60))}
+    schema = "city string, day int, latitude double, longitude double"
+    seeking = spark.createDataFrame([(c, day, *at[c]) for day in days for c in ("c0", "c1")], schema)
+    reporting = spark.createDataFrame([(c, day, *at[c]) for day, own in days.items() for c in own], schema)
+    found = {(r.city, r.day, r.neighbour) for r in places.nearest_among(seeking, reporting, 5, "day").collect()}
+    assert found == {
+        (c, day, other) for c in ("c0", "c1") for day, own in days.items()
+        for other in sorted(set(own) - {c}, key=lambda o: km(at[c], at[o]))[:5]
+    }
+
+
 def test_links_lead_on_to_one_place(spark):
     """A made-up chain of forty cities, a pair, and a triangle."""
     chain = [(f"c{i:02}", f"c{i + 1:02}") for i in range(39)]
