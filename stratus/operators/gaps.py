@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.operators.places import city_positions, nearest_cities, union_all
+from stratus.operators.places import city_positions, nearest_among, nearest_cities, union_all
 from stratus.sources.storage import saved
 
-#: Near cities looked through at first. Days on which too few of them reported look further.
+#: Near cities looked through at first. Days on which too few of them reported have a search of their own.
 LOOK_AT = 32
 
 
@@ -42,27 +42,26 @@ def estimate(days: DataFrame, known: DataFrame, positions: DataFrame, neighbours
     departures = known.join(means, "city").select(
         F.col("city").alias("neighbour"), "date", (F.col("temp_min_celsius") - F.col("mean")).alias("departure")
     )
-    open_, found, n_places, k = saved(days.join(means, "city"), "gap-days"), [], places.count(), LOOK_AT
-    while True:
-        near = nearest_cities(open_.select("city").distinct(), places, k)
-        reported = open_.join(near, "city").join(departures, ["neighbour", "date"])
+    days = saved(days.join(means, "city"), "gap-days")
+
+    def drawn(days: DataFrame, near: DataFrame, *on: str) -> DataFrame:
+        reported = days.join(near, ["city", *on]).join(departures, ["neighbour", "date"])
         order = Window.partitionBy("city", "date").orderBy("km", "neighbour")
         used = reported.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= neighbours)
         weight = 1 / (1 + F.col("km"))
-        drawn = used.groupBy("city", "date").agg(
+        shifts = used.groupBy("city", "date").agg(
             (F.sum(weight * F.col("departure")) / F.sum(weight)).alias("shift"),
             F.count("*").cast("int").alias("n_neighbours"), F.min("km").alias("nearest_km"),
         )
-        result = saved(open_.join(drawn, ["city", "date"], "left").fillna({"n_neighbours": 0}), "gap-estimates")
-        if k >= n_places - 1:
-            found.append(result)
-            break
-        enough = F.col("n_neighbours") >= neighbours
-        found.append(result.where(enough))
-        open_ = result.where(~enough).select(*open_.columns)
-        if open_.isEmpty():
-            break
-        k *= 16
+        return saved(days.join(shifts, ["city", "date"], "left").fillna({"n_neighbours": 0}), "gap-estimates")
+
+    first = drawn(days, nearest_cities(days.select("city").distinct(), places, LOOK_AT))
+    enough = F.col("n_neighbours") >= neighbours
+    # On the other days each city looks through the places that reported on that very day.
+    open_ = first.where(~enough).select(*days.columns)
+    reporting = departures.join(open_.select("date").distinct(), "date", "left_semi").select(F.col("neighbour").alias("city"), "date")
+    near = nearest_among(*(t.select("city", "date").join(places, "city") for t in (open_, reporting)), neighbours, "date")
+    found = [first.where(enough), drawn(open_, near, "date")]
     return union_all(found).select(
         "city", "date", (F.col("mean") + F.col("shift")).alias("temp_min_celsius"), "n_neighbours", "nearest_km"
     )
