@@ -191,3 +191,24 @@ def test_a_run_refused_on_reload_leaves_silver(spark, tmp_path):
         layers.load_clean_runs(spark.createDataFrame(landed, schemas.SNAPSHOTS), str(tmp_path))
     left = {r.source_file for r in layers.read_silver(spark, str(tmp_path)).collect()}
     assert left == {r[0] for r in rows if r[2] != rows[0][2]}
+
+
+def test_bodies_are_parsed_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(body):
+        read.add(1)
+        return body
+
+    files = stored_files(spark.createDataFrame(sample.snapshot_rows(), schemas.SNAPSHOTS))
+    layers.store_silver(files.withColumn("payload", counted("payload")), f"{tmp_path}/silver", f"{tmp_path}/quarantine")
+    assert read.value == 6 and layers.read_silver(spark, str(tmp_path)).count() == 48
+
+
+def test_runs_of_a_day_share_a_folder(spark, tmp_path):
+    rows = sample.snapshot_rows()
+    for landed in (rows, rows[:3]):  # loading the first run again leaves the other as it was
+        layers.load_clean_runs(spark.createDataFrame(landed, schemas.SNAPSHOTS), str(tmp_path))
+        assert layers.read_silver(spark, str(tmp_path)).count() == 48
+    assert [p.name for p in tmp_path.glob("silver/*=*")] == ["run_day=2026-01-12"]
