@@ -25,6 +25,8 @@ SAMPLE = 4096
 LEAF, QUERIES = 2048, 1024
 #: Hits that a task holds before it passes them on.
 HELD = 1_000_000
+#: Rows are compared in so many parts at least, and in more once a part has so many numbers.
+PARTS, PART = 32, 1 << 24
 
 _BLOCK = ("ids", "labels", "vectors")
 
@@ -65,11 +67,13 @@ class Guide:
 
 @dataclass(frozen=True)
 class LabelledIndex:
-    """``rows`` holds ``(id, label, vector, leaf)``, ``blocks`` the same rows packed by leaf."""
+    """``rows`` holds ``(id, label, vector, leaf)``, ``blocks`` the same rows packed by leaf and
+    dealt to ``parts`` parts."""
 
     guide: Guide
     rows: DataFrame
     blocks: DataFrame
+    parts: int
 
 
 def build_index(rows: DataFrame) -> LabelledIndex:
@@ -85,7 +89,7 @@ def build_index(rows: DataFrame) -> LabelledIndex:
     count, size, longest = single.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
     padded = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(size or 0) - F.size("vector")))
     single = single.withColumn("vector", padded)
-    sample = single.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
+    sample = single.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow().to_pandas()
     tree = SplitTree(_matrix(sample["vector"]), longest or 0.0, min(1, LEAF / max(count, 1)))
 
     @F.pandas_udf("int")
@@ -108,15 +112,17 @@ def build_index(rows: DataFrame) -> LabelledIndex:
 
     placed = saved(single.withColumn("leaf", leaf("vector")), "vector-leaves")
     measured = placed.select("vector").mapInPandas(ranges, "place long, nearest double, farthest double")
-    found = measured.groupBy("place").agg(F.min("nearest").alias("nearest"), F.max("farthest").alias("farthest")).toPandas()
+    found = measured.groupBy("place").agg(F.min("nearest").alias("nearest"), F.max("farthest").alias("farthest")).toArrow().to_pandas()
     for name in ("nearest", "farthest"):
         getattr(tree, name).flat[found["place"].to_numpy()] = found[name].to_numpy()
     by_leaf = placed.repartitionByRange("leaf", "id").sortWithinPartitions("leaf")
-    blocks = saved(by_leaf.mapInPandas(packed, "leaf int, ids binary, labels binary, vectors binary"), "leaf-blocks")
+    blocks = by_leaf.mapInPandas(packed, "leaf int, ids binary, labels binary, vectors binary")
+    parts = max(PARTS, -(-(count * (size or 0)) // PART))
+    blocks = saved(blocks.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts))), "leaf-blocks")
     # Floats hold whole numbers exactly below 2**53 and multiply faster.
     number = np.float64 if (longest or 0) < 1 << 53 else np.int64
     guide = Guide(tree, sample["id"].to_numpy(np.int64), sample["label"].to_numpy(np.int64), number)
-    return LabelledIndex(guide, placed, blocks)
+    return LabelledIndex(guide, placed, blocks, parts)
 
 
 def search(index: LabelledIndex, queries: DataFrame, k: int, same: bool) -> DataFrame:
@@ -167,7 +173,10 @@ def search(index: LabelledIndex, queries: DataFrame, k: int, same: bool) -> Data
 
     near = queries.repartitionByRange("leaf", "id").select("id", "label", "vector", *ends)
     blocks = near.mapInPandas(aimed, "leaves array<int>, " + ", ".join(f"query_{name} binary" for name in names))
-    pairs = blocks.withColumn("leaf", F.explode("leaves")).drop("leaves").join(index.blocks, "leaf").drop("leaf")
+    # A block of queries goes once to each part, not once to each leaf. Spark doesn't see how these
+    # copies grow and would send them all to every task.
+    dealt = blocks.withColumn("part", F.explode(F.sequence(*(F.lit(n).cast("long") for n in (0, index.parts - 1)))))
+    pairs = dealt.hint("merge").join(index.blocks, "part").where("array_contains(leaves, leaf)").drop("part", "leaf", "leaves")
     hits = pairs.mapInPandas(compared, "query_id long, tag long, id long, score long")
     order = Window.partitionBy("query_id", "tag").orderBy(F.desc("score"), "id")
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -63,3 +63,12 @@ def test_odd_rows(spark):
     single = {0: (1, [5, 5]), 1: (1, [4, 4]), 2: (2, [4, 0]), 6: (2, [3, 3]), 50: (3, [1, 1]), 100: (4, [1, 0]), 101: (4, [-1, 0])}
     assert set(map(tuple, found)) == plain(single, [0, 50, 100]) and found
     assert hard_negatives(table.limit(0), "id % 50 = 0").count() == 0
+
+
+def test_queries_are_not_sent_whole_to_every_task(spark):
+    rows = [(i, label, vector) for i, (label, vector) in made_up("random").items()]
+    index = module.build_index(spark.createDataFrame(rows, "id long, label long, vector array<long>"))
+    ends = "-10000000L as low", "10000000L as high", "0L as tag"
+    found = module.search(index, index.rows.where("id % 50 = 0").selectExpr("*", *ends), 5, same=True)
+    assert len(found.collect()) == 90
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
