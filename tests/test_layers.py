@@ -33,6 +33,23 @@ def test_json_folder_names_cities_from_file_names(spark):
         "new york_weather_2026-01-12T07-00-00.json"
 
 
+def test_json_folder_is_listed_outside_the_plan(spark, tmp_path):
+    # Made-up replies; a subfolder and names that begin with "_" or hold % or quotes.
+    folder = tmp_path / "some replies"
+    (folder / "older.json").mkdir(parents=True)
+    names = ["_first_weather_x.json", "50%25_weather_x.json", "it's \u00e9_weather_x.json", "new york_weather_x.json"]
+    for name in names:
+        (folder / name).write_bytes(b'{"timezone":\r\n"' + name.encode() + b'"}')
+    files = read_json_folder(spark, str(folder))
+    # Spark's own file reader would keep the status of every file on its driver.
+    assert files.inputFiles() == []
+    got = {r.source_file: r for r in parse_payload(files).collect()}
+    assert sorted(got) == sorted(names)
+    for name, row in got.items():
+        assert row.payload == f'{{"timezone":\r\n"{name}"}}' and row.doc.timezone == name
+        assert row.city == name.removesuffix("_weather_x.json")
+
+
 def test_strict_mode_fails_on_quarantined_input(spark):
     # A made-up truncated reply for the test.
     rows = sample.snapshot_rows()[:2]
