@@ -32,11 +32,12 @@ def test_coerce_measure(spark):
 
 
 def test_parse_iso_date_and_status(spark):
-    values = ["2025-02-28", "2025-02-30", "2025/03/04", "junk", "31-12-2025", "", None, "2024-02-29", " 2025-01-01"]
+    values = ["2025-02-28", "2025-02-30", "2025/03/04", "junk", "31-12-2025", "", None, "2024-02-29", " 2025-01-01",
+              "2025-01-01\n"]
     assert one_col(spark, values, parse_iso_date) == [
-        dt.date(2025, 2, 28), None, None, None, None, None, None, dt.date(2024, 2, 29), None]
+        dt.date(2025, 2, 28), None, None, None, None, None, None, dt.date(2024, 2, 29), None, None]
     assert one_col(spark, values, date_status) == [
-        "ok", "malformed", "malformed", "malformed", "malformed", "missing", "missing", "ok", "malformed"]
+        "ok", "malformed", "malformed", "malformed", "malformed", "missing", "missing", "ok", "malformed", "malformed"]
 
 
 def test_city_from_file(spark):

@@ -1,6 +1,9 @@
 """Physical plans: partial limits and aggregates before shuffles, pushdown, no Python."""
 
 from stratus.plans import bronze, feed
+from stratus.sources import schemas
+from stratus.sources.snapshots import flatten_days, parse_payload, stored_copies
+from tests import sample
 
 
 def plan_of(df):
@@ -34,6 +37,12 @@ def test_flatten_parses_each_payload_once(spark, small_dir):
     assert plan.count("from_json(") == 1
 
 
+def test_the_place_of_a_file_is_read_once_not_per_day(spark):
+    files = stored_copies(spark.createDataFrame(sample.snapshot_rows(), schemas.SNAPSHOTS))
+    per_day, per_file = plan_of(flatten_days(parse_payload(files))).split("Generate inline")
+    assert "RLIKE(doc" in per_file and "_extract_latitude" not in per_day and "doc" not in per_day
+
+
 def test_fetch_filters_reach_the_scan(spark, small_dir):
     plan = plan_of(bronze.bronze_scan(spark, small_dir))
     assert "PushedFilters: [IsNotNull(payload)]" in plan
