@@ -43,6 +43,12 @@ def test_the_place_of_a_file_is_read_once_not_per_day(spark):
     assert "RLIKE(doc" in per_file and "_extract_latitude" not in per_day and "doc" not in per_day
 
 
+def test_texts_are_screened_by_file_not_by_day(spark):
+    files = stored_copies(spark.createDataFrame(sample.snapshot_rows(), schemas.SNAPSHOTS))
+    per_day, per_file = plan_of(flatten_days(parse_payload(files))).split("Generate inline")
+    assert "RLIKE" in per_file and "RLIKE" not in per_day and "cast(" not in per_day
+
+
 def test_fetch_filters_reach_the_scan(spark, small_dir):
     plan = plan_of(bronze.bronze_scan(spark, small_dir))
     assert "PushedFilters: [IsNotNull(payload)]" in plan

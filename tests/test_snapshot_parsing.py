@@ -159,3 +159,36 @@ def test_mistyped_fields_lose_only_themselves(spark):
     for i, expected in enumerate(bodies.values()):
         r = seen[str(i)]
         assert (r.parsed, r.latitude, r.utc_offset_seconds, r.n_days, minima.get(str(i), [])) == expected, i
+
+
+def test_one_odd_text_changes_no_other_value_of_its_file(spark):
+    """Made-up replies: the same days once with plain texts only and once beside odd ones."""
+    plain = ["1.5", " 2 ", "-0.0", "1e999", "", None, "1,5", ".", "+.5", "7.", "3\n", "1 2"]
+    odd = ["1d", "0x1p3", "NaN", "Infinity", "−1", "4f", "\u00015"]
+    days = ["2025-04-01", "", None, "2025-04-01,2025-04-02", "2025-02-30", "2025-04-01,"]
+    loose = ["2025-4-1", "2025", " 2025-04-01", "2025-04-01T00", "2025-04-01\n"]
+    files = {
+        "plain": {"time": (days * 2), "temperature_2m_max": plain},
+        "odd": {"time": days * 2 + loose + ["2025-04-03"] * 2, "temperature_2m_max": plain + odd + ["9"]},
+        "short": {"time": ["2025-04-01", "2025-04-02"], "temperature_2m_max": ["1"], "precipitation_sum": [1, 2, 3]},
+        "none": {"time": [], "temperature_2m_max": [1]},
+    }
+    parsed = parse_payload(stored_files(snap(spark, [(f"{n}_weather_x.json", doc(d)) for n, d in files.items()])))
+    found = {}
+    for r in flatten_days(parsed).orderBy("source_file", "pos").collect():
+        found.setdefault(r.city, []).append((r.date and str(r.date), r.date_status, r.temp_max_celsius, r.precipitation_mm))
+    numbers = [1.5, 2.0, -0.0, None, None, None, None, None, 0.5, 7.0, 3.0, None]
+    dates = [("2025-04-01", "ok"), (None, "missing"), (None, "missing")] + [(None, "malformed")] * 3
+    same = [(*date, number, None) for date, number in zip(dates * 2, numbers)]
+    assert found["plain"] == same and str(found["plain"][2][2]) == "-0.0"
+    assert found["odd"][:12] == same
+    assert found["odd"][12:] == [(None, "malformed", None, None)] * 5 + [("2025-04-03", "ok", None, None)] * 2
+    assert found["short"] == [("2025-04-01", "ok", 1.0, 1.0), ("2025-04-02", "ok", None, 2.0)]
+    assert "none" not in found
+    assert [r.pos for r in flatten_days(parsed, every_file=True).where("city = 'none'").collect()] == [None]
+
+
+def test_a_long_file_is_flattened_whole(spark):
+    days = {"time": ["2025-04-01"] * 50_000, "temperature_2m_max": [1.5] * 50_000}
+    rows = flatten_days(parse_payload(stored_files(snap(spark, [("long_weather_x.json", doc(days))]))))
+    assert rows.where("date_status = 'ok' and temp_max_celsius = 1.5").select("pos").distinct().count() == 50_000
